@@ -22,6 +22,10 @@ CLAIMS_FEEDS = ("medical_claim", "pharmacy_claim")
 # A reference table above this many rows is joined without a broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Size checks already made, per application and table path: a reference
+# table is counted once per session, not once per job.
+_SIZE_CHECKS: dict[tuple[str, str], bool] = {}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet`` with the table's declared schema."""
@@ -76,8 +80,11 @@ class Inputs:
         """A reference table, hinted for broadcast once its size is checked."""
         df = self.table(name)
         if name not in self._small:
-            n = df.limit(MAX_BROADCAST_ROWS + 1).count()
-            self._small[name] = n <= MAX_BROADCAST_ROWS
+            key = (self.spark.sparkContext.applicationId, os.path.join(self.root, name))
+            if key not in _SIZE_CHECKS:
+                n = df.limit(MAX_BROADCAST_ROWS + 1).count()
+                _SIZE_CHECKS[key] = n <= MAX_BROADCAST_ROWS
+            self._small[name] = _SIZE_CHECKS[key]
         return F.broadcast(df) if self._small[name] else df
 
     def __getattr__(self, name: str) -> DataFrame:
