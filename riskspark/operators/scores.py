@@ -95,6 +95,13 @@ def at_latest_cutoff(df: DataFrame, payment_year: int) -> DataFrame:
             .where(F.col("collection_end_date") == F.col("_latest")).drop("_latest"))
 
 
+def at_latest_cutoff_per_year(df: DataFrame) -> DataFrame:
+    """Rows at each member's own latest cutoff in each payment year."""
+    w = Window.partitionBy(*MEMBER, "payment_year")
+    return (df.withColumn("_latest", F.max("collection_end_date").over(w))
+            .where(F.col("collection_end_date") == F.col("_latest")).drop("_latest"))
+
+
 ANNUAL_OUTPUT = [*MEMBER, "payment_year", *SCORE_COLUMNS, "member_months"]
 
 
