@@ -81,10 +81,11 @@ def demographic_coefficients(coef: DataFrame) -> DataFrame:
         .where(F.col("_branch").isNotNull())
 
 
-def demographic_rows(segments: DataFrame, coef: DataFrame) -> DataFrame:
+def demographic_rows(segments: DataFrame, demo_coef: DataFrame) -> DataFrame:
     """Demographic match per member, version and cutoff, keeping segment columns.
 
-    Version 24 is not used from payment year 2026.
+    ``demo_coef`` is ``demographic_coefficients(coef)``. Version 24 is not
+    used from payment year 2026.
     """
     new_orec = F.when(F.col("originally_disabled") == "Yes", "Disabled").otherwise("Aged")
     members = segments.withColumn(
@@ -93,7 +94,7 @@ def demographic_rows(segments: DataFrame, coef: DataFrame) -> DataFrame:
                              F.col("medicaid_status"), F.col("dual_status"), F.col("orec"),
                              F.col("institutional_status"), new_orec)
     members = members.select("*", *keys)
-    matched = members.join(F.broadcast(demographic_coefficients(coef)), DEMO_KEYS)
+    matched = members.join(F.broadcast(demo_coef), DEMO_KEYS)
     matched = matched.where(~((F.col("model_version") == V24) & (F.col("payment_year") >= 2026)))
     return matched.drop(*DEMO_KEYS)
 
@@ -191,70 +192,70 @@ def factor_lookup(coef: DataFrame) -> DataFrame:
     return out
 
 
-_REQUEST = ("named_struct('family', {fam}, 'k_status', {st}, 'k_inst', {inst}, "
-            "'k_medicaid', {med}, 'k_dual', {dual}, 'k_orec', {orec}, 'k_code', {code}, "
-            "'k_gender', {gender})")
-_SEG = dict(st="enrollment_status", inst="institutional_status",
-            med="CASE WHEN institutional_status = 'Yes' THEN '*' ELSE medicaid_status END",
-            dual="CASE WHEN institutional_status = 'Yes' THEN '*' ELSE dual_status END",
-            orec="CASE WHEN institutional_status = 'Yes' THEN '*' ELSE orec END")
-_AGED = ", ".join(f"'{a}'" for a in AGED_AGE_GROUPS)
-_EMPTY = "CAST(array() AS array<struct<family:string,k_status:string,k_inst:string,"\
-         "k_medicaid:string,k_dual:string,k_orec:string,k_code:string,k_gender:string>>)"
-
-
-def _requests_expr() -> str:
-    def per_hcc(fam, **kw):
-        body = _REQUEST.format(fam=f"'{fam}'", code="h", gender="'*'", **kw)
-        return f"transform(hccs, h -> {body})"
-
-    disease = per_hcc("disease", **_SEG)
-    pairs = per_hcc("disease_interaction", **_SEG)
-    count = "array(" + _REQUEST.format(
-        fam="'payment_hcc_count'", code="CASE WHEN size(hccs) >= 10 THEN '>=10' "
-        "ELSE CAST(size(hccs) AS STRING) END", gender="'*'", **_SEG) + ")"
-    disabled = per_hcc("disabled_interaction", st="enrollment_status",
-                       inst="institutional_status", med="'*'", dual="'*'", orec="'*'")
-    orig = "array(" + _REQUEST.format(
-        fam="'originally_disabled'", st="enrollment_status", inst="institutional_status",
-        med="medicaid_status", dual="dual_status", orec="'*'", code="'*'",
-        gender="gender") + ")"
-    inst_med = "array(" + _REQUEST.format(
-        fam="'institutional_medicaid'", st="enrollment_status", inst="institutional_status",
-        med="'*'", dual="'*'", orec="'*'", code="'*'", gender="'*'") + ")"
-    demo = "array(" + _REQUEST.format(
-        fam="'demographic'", st="NULL", inst="NULL", med="NULL", dual="NULL", orec="NULL",
-        code="NULL", gender="NULL") + ")"
-    not_new = "enrollment_status <> 'New'"
-    parts = [
-        demo,
-        f"CASE WHEN {not_new} THEN {disease} ELSE {_EMPTY} END",
-        f"CASE WHEN {not_new} THEN {pairs} ELSE {_EMPTY} END",
-        f"CASE WHEN {not_new} AND size(hccs) > 0 THEN {count} ELSE {_EMPTY} END",
-        f"CASE WHEN orec <> 'Aged' AND NOT age_group IN ({_AGED}) THEN {disabled} "
-        f"ELSE {_EMPTY} END",
-        f"CASE WHEN originally_disabled = 'Yes' AND institutional_status = 'No' THEN {orig} "
-        f"ELSE {_EMPTY} END",
-        f"CASE WHEN institutional_status = 'Yes' AND medicaid_status = 'Yes' THEN {inst_med} "
-        f"ELSE {_EMPTY} END",
-    ]
-    return "concat(" + ", ".join(f"coalesce({p}, {_EMPTY})" for p in parts) + ")"
+def _request(family, status, inst, medicaid, dual, orec, code, gender):
+    return F.struct(F.lit(family).alias("family"), status.alias("k_status"),
+                    inst.alias("k_inst"), medicaid.alias("k_medicaid"), dual.alias("k_dual"),
+                    orec.alias("k_orec"), code.alias("k_code"), gender.alias("k_gender"))
+
 
+def _requests(first: Column, h: Column) -> Column:
+    """The lookup keys one (scored row, held HCC) pair asks for.
 
-def factor_rows(scored: DataFrame, coef: DataFrame) -> DataFrame:
+    Row-level requests (demographic, count, enrollment interactions) come
+    with the row's first HCC, or alone when it holds none; per-HCC requests
+    come with every HCC. Inapplicable entries are null and dropped after the
+    explode. Only built-in expressions, so the whole step compiles.
+    """
+    star = _any()
+    null = F.lit(None).cast("string")
+    st, inst = F.col("enrollment_status"), F.col("institutional_status")
+    is_inst = inst == "Yes"
+    med = F.when(is_inst, star).otherwise(F.col("medicaid_status"))
+    dual = F.when(is_inst, star).otherwise(F.col("dual_status"))
+    orec = F.when(is_inst, star).otherwise(F.col("orec"))
+    not_new = st != "New"
+    n = F.size("hccs")
+    count = F.when(n >= 10, F.lit(">=10")).otherwise(n.cast("string"))
+    disabled = (F.col("orec") != "Aged") & ~F.col("age_group").isin(*AGED_AGE_GROUPS)
+    has = h.isNotNull()
+
+    def when(cond, req):
+        return F.when(F.coalesce(cond, F.lit(False)), req)
+
+    return F.array(
+        when(first, _request("demographic", null, null, null, null, null, null, null)),
+        when(first & not_new & (n > 0),
+             _request("payment_hcc_count", st, inst, med, dual, orec, count, star)),
+        when(first & (F.col("originally_disabled") == "Yes") & (inst == "No"),
+             _request("originally_disabled", st, inst, F.col("medicaid_status"),
+                      F.col("dual_status"), star, star, F.col("gender"))),
+        when(first & is_inst & (F.col("medicaid_status") == "Yes"),
+             _request("institutional_medicaid", st, inst, star, star, star, star, star)),
+        when(has & not_new, _request("disease", st, inst, med, dual, orec, h, star)),
+        when(has & not_new, _request("disease_interaction", st, inst, med, dual, orec, h, star)),
+        when(has & disabled,
+             _request("disabled_interaction", st, inst, star, star, star, h, star)),
+    )
+
+
+def factor_rows(scored: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every factor row of every family, from one explode and one broadcast join.
 
-    The demographic request matches nothing in the lookup and keeps the
+    ``lookup`` is ``factor_lookup(coef)``. The demographic request matches
+    nothing in the lookup and keeps the
     coefficient of its demographic row; other requests keep only matches, and
     pair requests only pairs whose second HCC the member also holds.
     """
-    exploded = scored.select(
-        *BASE_COLUMNS, "factor_type", "coefficient", "gender", "age_group", "medicaid_status",
-        "dual_status", "orec", "institutional_status", "hccs",
-        F.explode(F.expr(_requests_expr())).alias("r"))
+    cols = [*BASE_COLUMNS, "factor_type", "coefficient", "gender", "age_group",
+            "medicaid_status", "dual_status", "orec", "institutional_status", "hccs"]
+    per_hcc = scored.select(*cols, "originally_disabled",
+                            F.posexplode_outer("hccs").alias("_pos", "_h"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    exploded = per_hcc.select(*cols, F.explode(_requests(first, F.col("_h"))).alias("r")) \
+        .where(F.col("r").isNotNull())
     exploded = exploded.select("*", *[F.col(f"r.{k}").alias(k) for k in LOOKUP_KEYS[1:]]) \
         .drop("r")
-    joined = exploded.join(F.broadcast(factor_lookup(coef)), LOOKUP_KEYS, "left")
+    joined = exploded.join(F.broadcast(lookup), LOOKUP_KEYS, "left")
     demographic = F.col("family") == "demographic"
     keep = demographic | (F.col("l_coefficient").isNotNull() & (
         (F.col("family") != "disease_interaction")

@@ -34,7 +34,10 @@ class Scoring:
     # -- periods and members -------------------------------------------------
     @cached_property
     def periods(self) -> DataFrame:
-        return mb.collection_periods(self.inputs.medical_claim)
+        """Collection periods, computed once per job: at most twelve rows a year."""
+        periods = mb.collection_periods(self.inputs.medical_claim).persist()
+        periods.count()
+        return periods
 
     @cached_property
     def medicare_eligibility(self) -> DataFrame:
@@ -59,7 +62,8 @@ class Scoring:
     # -- claims and HCCs -----------------------------------------------------
     @cached_property
     def cpt(self) -> DataFrame:
-        return dx.cpt_by_year(self.inputs.reference("code_lists"))
+        return self.inputs.derived(
+            "cpt_by_year", lambda i: dx.cpt_by_year(i.reference("code_lists")))
 
     @cached_property
     def eligible_lines(self) -> DataFrame:
@@ -71,11 +75,12 @@ class Scoring:
 
     @cached_property
     def hcc_map(self) -> DataFrame:
-        return dx.hcc_map(self.inputs.reference("icd_hcc_map"))
+        return self.inputs.derived("hcc_map", lambda i: dx.hcc_map(i.reference("icd_hcc_map")))
 
     @cached_property
     def excludes(self) -> DataFrame:
-        return dx.exclusion_maps(self.inputs.reference("hcc_catalog"))
+        return self.inputs.derived(
+            "exclusion_maps", lambda i: dx.exclusion_maps(i.reference("hcc_catalog")))
 
     @cached_property
     def year_hccs(self) -> DataFrame:
@@ -97,9 +102,20 @@ class Scoring:
     def rates(self) -> DataFrame:
         return self._rates if self._rates is not None else adjustment_rates(self.spark)
 
+    @cached_property
+    def demographic_coefficients(self) -> DataFrame:
+        return self.inputs.derived(
+            "demographic_coefficients",
+            lambda i: fx.demographic_coefficients(i.reference("hcc_coefficients")))
+
+    @cached_property
+    def factor_lookup(self) -> DataFrame:
+        return self.inputs.derived(
+            "factor_lookup", lambda i: fx.factor_lookup(i.reference("hcc_coefficients")))
+
     @cached_property
     def demographic(self) -> DataFrame:
-        return fx.demographic_rows(self.segments, self.coefficients)
+        return fx.demographic_rows(self.segments, self.demographic_coefficients)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -107,7 +123,7 @@ class Scoring:
 
     @cached_property
     def factor_rows(self) -> DataFrame:
-        return fx.factor_rows(self.scored, self.coefficients)
+        return fx.factor_rows(self.scored, self.factor_lookup)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -129,11 +145,51 @@ class Scoring:
     def monthly(self) -> DataFrame:
         return sc.scores_monthly(self.by_factor_type)
 
+    # -- annual path -----------------------------------------------------------
+    #
+    # Annual tables need only each member's latest cutoff of the payment year.
+    # Demographic rows are cheap (one per member, version and cutoff), so the
+    # latest cutoff is found there and the claims side, factors and scores are
+    # computed for that one cutoff instead of all twelve.
+
+    def latest_demographic(self, payment_year: int, require_rate: bool = True) -> DataFrame:
+        """Demographic rows at each member's latest cutoff of the payment year.
+
+        With ``require_rate`` only versions with an adjustment rate count, as
+        for scores; without it every demographic row counts, as for the
+        factor ledger.
+        """
+        demo = self.demographic.where(F.col("payment_year") == payment_year)
+        if require_rate:
+            demo = demo.join(F.broadcast(self.rates.select("model_version", "payment_year")),
+                             ["model_version", "payment_year"], "left_semi")
+        return sc.at_latest_cutoff(demo, payment_year)
+
+    def ledger_for(self, demo: DataFrame) -> DataFrame:
+        scored = fx.scored_rows(demo, self.year_hccs, self.excludes)
+        return fx.risk_factor_ledger(fx.factor_rows(scored, self.factor_lookup))
+
+    def monthly_for(self, demo: DataFrame) -> DataFrame:
+        raw = sc.raw_risk_scores(self.ledger_for(demo))
+        return sc.scores_monthly(sc.scores_by_factor_type(
+            sc.adjusted_risk_scores(raw, self.rates), self.member_months))
+
     def annual(self, payment_year: int = DEFAULT_PAYMENT_YEAR) -> DataFrame:
-        return sc.scores_annual(self.monthly, payment_year)
+        """Annual scores: the monthly scores at each member's latest cutoff."""
+        return self.monthly_for(self.latest_demographic(payment_year)).select(*sc.ANNUAL_OUTPUT)
 
     def annual_factors(self, payment_year: int = DEFAULT_PAYMENT_YEAR) -> DataFrame:
-        return sc.risk_factors_annual(self.ledger, payment_year)
+        """The factor ledger at each member's latest cutoff of the payment year."""
+        demo = self.latest_demographic(payment_year, require_rate=False)
+        return self.ledger_for(demo).select(*sc.FACTORS_ANNUAL_OUTPUT)
+
+    def annual_hccs(self, payment_year: int = DEFAULT_PAYMENT_YEAR):
+        """Hierarchical HCCs of scored members at their latest cutoff of the year."""
+        latest = self.latest_demographic(payment_year).select(
+            *fx.MEMBER, "payment_year", "collection_start_date", "collection_end_date").distinct()
+        rows = latest.join(self.year_hccs, [*fx.MEMBER, "payment_year"])
+        sets = dx.hcc_sets(rows, self.excludes)
+        return dx.hierarchical_hccs(sets), latest
 
 
 def scoring(spark: SparkSession, root: str, **kw) -> Scoring:

@@ -39,7 +39,7 @@ class Suspecting:
 
     @cached_property
     def conditions_with_hcc(self) -> DataFrame:
-        hmap = dx.hcc_map(self.inputs.reference("icd_hcc_map"))
+        hmap = self.inputs.derived("hcc_map", lambda i: dx.hcc_map(i.reference("icd_hcc_map")))
         return su.conditions_with_hcc(self.conditions, hmap, self.catalog)
 
     @cached_property

@@ -26,6 +26,12 @@ MAX_BROADCAST_ROWS = 2_000_000
 # table is counted once per session, not once per job.
 _SIZE_CHECKS: dict[tuple[str, str], bool] = {}
 
+# Small tables derived from reference tables only (code lists carried
+# forward, the HCC map unpivoted, coefficient lookups), built once per
+# application and folder and kept in memory. They depend on no member data,
+# so every job of a session can share them.
+_DERIVED: dict[tuple[str, str, str], DataFrame] = {}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet`` with the table's declared schema."""
@@ -87,6 +93,20 @@ class Inputs:
             self._small[name] = _SIZE_CHECKS[key]
         return F.broadcast(df) if self._small[name] else df
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A small table built from reference tables only, materialized once per session.
+
+        ``build`` receives this ``Inputs``. The result is cached in memory
+        (recomputed from its lineage if an executor is lost) and hinted for
+        broadcast when its source tables passed the size check.
+        """
+        key = (self.spark.sparkContext.applicationId, self.root, name)
+        if key not in _DERIVED:
+            df = build(self).persist()
+            df.count()
+            _DERIVED[key] = df
+        return _DERIVED[key]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             return self.table(name)
