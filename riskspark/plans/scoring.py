@@ -53,7 +53,12 @@ class Scoring:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return mb.member_segments(self.member_years, self.inputs.patient, self.periods)
+        """Member segments per cutoff, kept for every later use in the job.
+
+        Persisting here is also a plan boundary: the segment expressions are
+        computed once instead of being inlined into every key built on them.
+        """
+        return mb.member_segments(self.member_years, self.inputs.patient, self.periods).persist()
 
     @cached_property
     def member_months(self) -> DataFrame:
@@ -87,7 +92,7 @@ class Scoring:
         lines = dx.eligible_claim_lines(self.inputs.medical_claim, self.cpt, self.periods,
                                         distinct=False)
         firsts = dx.hcc_first_dates(lines, self.inputs.conditions, self.hcc_map)
-        return dx.member_year_hccs(firsts)
+        return dx.member_year_hccs(firsts).persist()
 
     @cached_property
     def hcc_sets_by_cutoff(self) -> DataFrame:
@@ -115,7 +120,7 @@ class Scoring:
 
     @cached_property
     def demographic(self) -> DataFrame:
-        return fx.demographic_rows(self.segments, self.demographic_coefficients)
+        return fx.demographic_rows(self.segments, self.demographic_coefficients).persist()
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -35,16 +35,16 @@ class Suspecting:
 
     @cached_property
     def conditions(self) -> DataFrame:
-        return su.suspect_conditions(self.inputs.conditions, self.code_lists)
+        return su.suspect_conditions(self.inputs.conditions, self.code_lists).persist()
 
     @cached_property
     def conditions_with_hcc(self) -> DataFrame:
         hmap = self.inputs.derived("hcc_map", lambda i: dx.hcc_map(i.reference("icd_hcc_map")))
-        return su.conditions_with_hcc(self.conditions, hmap, self.catalog)
+        return su.conditions_with_hcc(self.conditions, hmap, self.catalog).persist()
 
     @cached_property
     def history(self) -> DataFrame:
-        return su.hcc_coding_history(self.conditions_with_hcc, self.as_of_date)
+        return su.hcc_coding_history(self.conditions_with_hcc, self.as_of_date).persist()
 
     @cached_property
     def prior(self) -> DataFrame:
