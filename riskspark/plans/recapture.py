@@ -3,8 +3,10 @@
 Recapture reads members, demographic factors and eligible claims from
 scoring and the coding history and suspect list from suspecting. The
 enriched evidence and the resolved gaps are each used several times, so they
-are checkpointed to the session's checkpoint folder: that computes them
-once, survives lost executors, and keeps the later plans small.
+are kept once computed: by default persisted (memory, spilling to disk, and
+recomputed from lineage if an executor is lost), or, with
+``cut="checkpoint"``, written to the session's checkpoint folder, which also
+cuts the lineage for very long runs.
 """
 
 from __future__ import annotations
@@ -26,19 +28,21 @@ class Recapture:
 
     def __init__(self, inputs: Inputs, as_of_date: str = DEFAULT_AS_OF,
                  chronic_override: DataFrame | None = None,
-                 external_suspects: DataFrame | None = None, checkpoint: bool = True):
+                 external_suspects: DataFrame | None = None, cut: str = "persist"):
         self.inputs = inputs
         self.scoring = Scoring(inputs)
         self.suspecting = Suspecting(inputs, as_of_date)
         self.chronic_override = chronic_override
         self.external_suspects = external_suspects
-        self.use_checkpoint = checkpoint
+        self.cut = cut
 
     def _cut(self, df: DataFrame) -> DataFrame:
-        if not self.use_checkpoint:
-            return df
-        ensure_checkpoint_dir(self.inputs.spark)
-        return df.checkpoint(eager=True)
+        if self.cut == "checkpoint":
+            ensure_checkpoint_dir(self.inputs.spark)
+            return df.checkpoint(eager=True)
+        if self.cut == "persist":
+            return df.persist()
+        return df
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -118,32 +122,32 @@ def recapture(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF,
 # -- published jobs -------------------------------------------------------------
 
 def chronic_hccs(spark: SparkSession, root: str) -> DataFrame:
-    return recapture(spark, root, checkpoint=False).chronic
+    return recapture(spark, root, cut="none").chronic
 
 
 def coefficient_hierarchy(spark: SparkSession, root: str) -> DataFrame:
-    return recapture(spark, root, checkpoint=False).coefficient_hierarchy
+    return recapture(spark, root, cut="none").coefficient_hierarchy
 
 
 def equivalent_coefficient_hccs(spark: SparkSession, root: str) -> DataFrame:
     return rc.equivalent_coefficient_hccs(
-        recapture(spark, root, checkpoint=False).coefficient_hierarchy)
+        recapture(spark, root, cut="none").coefficient_hierarchy)
 
 
 def eligible_beneficiaries(spark: SparkSession, root: str) -> DataFrame:
-    return recapture(spark, root, checkpoint=False).beneficiaries
+    return recapture(spark, root, cut="none").beneficiaries
 
 
 def coded_hccs(spark: SparkSession, root: str) -> DataFrame:
-    return recapture(spark, root, checkpoint=False).coded
+    return recapture(spark, root, cut="none").coded
 
 
 def suspect_hcc_evidence(spark: SparkSession, root: str) -> DataFrame:
-    return recapture(spark, root, checkpoint=False).suspects
+    return recapture(spark, root, cut="none").suspects
 
 
 def recapture_evidence(spark: SparkSession, root: str) -> DataFrame:
-    return recapture(spark, root, checkpoint=False).evidence
+    return recapture(spark, root, cut="none").evidence
 
 
 def recapturable_hccs(spark: SparkSession, root: str) -> DataFrame:
