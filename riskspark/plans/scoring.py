@@ -26,15 +26,19 @@ DEFAULT_PAYMENT_YEAR = 2026
 class Scoring:
     """The scoring mart over one set of inputs."""
 
-    def __init__(self, inputs: Inputs, rates: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, rates: DataFrame | None = None,
+                 periods: DataFrame | None = None):
         self.inputs = inputs
         self.spark = inputs.spark
         self._rates = rates
+        self._periods = periods
 
     # -- periods and members -------------------------------------------------
     @cached_property
     def periods(self) -> DataFrame:
         """Collection periods, computed once per job: at most twelve rows a year."""
+        if self._periods is not None:
+            return self._periods
         periods = mb.collection_periods(self.inputs.medical_claim).persist()
         periods.count()
         return periods

@@ -58,7 +58,8 @@ class Inputs:
     ``clinical_enabled`` switches the lab, observation and clinical
     medication feeds; ``claims_enabled`` the medical and pharmacy claims.
     ``medication_root`` names a folder holding ``medication.parquet``; with
-    none the clinical medication feed is empty.
+    none the clinical medication feed is empty. ``overrides`` maps table names
+    to DataFrames used instead of the files (for example a filtered feed).
     """
 
     spark: SparkSession
@@ -66,12 +67,15 @@ class Inputs:
     clinical_enabled: bool = True
     claims_enabled: bool = True
     medication_root: str | None = None
+    overrides: dict | None = None
     _cache: dict = field(default_factory=dict, repr=False)
     _small: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            if name == "medication":
+            if self.overrides and name in self.overrides:
+                df = self.overrides[name]
+            elif name == "medication":
                 df = feed_or_empty(self.spark, self.medication_root, name, self.clinical_enabled)
             elif name in CLINICAL_FEEDS:
                 df = feed_or_empty(self.spark, self.root, name, self.clinical_enabled)
