@@ -3,10 +3,10 @@
 Recapture reads members, demographic factors and eligible claims from
 scoring and the coding history and suspect list from suspecting. The
 enriched evidence and the resolved gaps are each used several times, so they
-are kept once computed: by default persisted (memory, spilling to disk, and
-recomputed from lineage if an executor is lost), or, with
-``cut="checkpoint"``, written to the session's checkpoint folder, which also
-cuts the lineage for very long runs.
+are computed once and written to the session's checkpoint folder
+(``cut="checkpoint"``, the default): that cuts the long lineage, so later
+plans stay shallow and cheap to analyse, and survives lost executors.
+``cut="persist"`` keeps them in memory and on local disk instead.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ class Recapture:
 
     def __init__(self, inputs: Inputs, as_of_date: str = DEFAULT_AS_OF,
                  chronic_override: DataFrame | None = None,
-                 external_suspects: DataFrame | None = None, cut: str = "persist"):
+                 external_suspects: DataFrame | None = None, cut: str = "checkpoint"):
         self.inputs = inputs
         self.scoring = Scoring(inputs)
         self.suspecting = Suspecting(inputs, as_of_date)
