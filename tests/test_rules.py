@@ -276,3 +276,28 @@ def test_medication_feed_off_is_empty_table(spark, sf0001):
     assert s.inputs.lab_result.count() == 0
     assert set(s.list_all.select("reason").distinct().toPandas()["reason"]) <= {
         "Prior coding history", "Comorbidity suspect", "Medication suspect"}
+
+
+def test_adjustment_rate_audit_finds_each_problem(spark):
+    from riskspark.sources.value_sets import ADJUSTMENT_RATES
+
+    published = adjustment_rates(spark)
+    rows = [r for r in ADJUSTMENT_RATES if r[1] != 2019]          # 2019 V24 missing
+    rows = [(v, y, "1.100" if (v, y) == ("HCC-V24", 2020) else n, c, w)
+            for v, y, n, c, w in rows]                             # 2020 V24 changed
+    rows += [r for r in ADJUSTMENT_RATES if r[1] == 2021]          # 2021 V24 repeated
+    rows += [("HCC-V28", 2030, "1.100", "0.059", "1.00")]          # unexpected year
+    got = {(r["model_version"], r["payment_year"]): r["problem"]
+           for r in qa.audit_adjustment_rates(adjustment_rates(spark, rows), published).collect()}
+    assert got == {("HCC-V24", 2019): "missing", ("HCC-V24", 2020): "changed",
+                   ("HCC-V24", 2021): "duplicate", ("HCC-V28", 2030): "unexpected"}
+
+
+def test_reconcile_labels_both_sides(spark):
+    schema = "person_id string, payment_risk_score decimal(28,6)"
+    actual = spark.createDataFrame([("a", Decimal("1.000")), ("b", Decimal("2.000"))], schema)
+    expected = spark.createDataFrame([("a", Decimal("1.000")), ("b", Decimal("2.100")),
+                                      ("c", Decimal("0.500"))], schema)
+    got = sorted((r["person_id"], r["difference"])
+                 for r in qa.reconcile(actual, expected, "score").collect())
+    assert got == [("b", "score missing"), ("b", "score not expected"), ("c", "score missing")]
