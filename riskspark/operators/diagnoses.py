@@ -48,16 +48,32 @@ def cpt_by_year(code_lists: DataFrame) -> DataFrame:
     return carry_forward(base, "collection_year").distinct()
 
 
+def in_service_year(year: int):
+    """Lines whose service date falls in ``year``, as a predicate Parquet can push down.
+
+    Written as ranges on the two date columns (rather than ``year(...)``), so
+    row groups outside the year are skipped by their min/max statistics.
+    """
+    lo = F.lit(f"{year}-01-01").cast("date")
+    hi = F.lit(f"{year}-12-31").cast("date")
+    end, start = F.col("claim_end_date"), F.col("claim_start_date")
+    return (((end >= lo) & (end <= hi))
+            | (end.isNull() & (start >= lo) & (start <= hi)))
+
+
 def eligible_claim_lines(medical_claim: DataFrame, cpt: DataFrame, periods: DataFrame,
-                         distinct: bool = True) -> DataFrame:
+                         distinct: bool = True, collection_year: int | None = None) -> DataFrame:
     """Claim lines whose diagnoses may count for risk scoring.
 
     Professional lines need an eligible procedure code; institutional lines
     are inpatient by bill type, or outpatient by bill type plus procedure
-    code. ``cpt`` and ``periods`` are small and broadcast.
+    code. ``cpt`` and ``periods`` are small and broadcast. With
+    ``collection_year`` only that year's lines are read.
     """
     years = F.broadcast(periods.select("collection_year").distinct())
     sd = F.coalesce("claim_end_date", "claim_start_date")
+    if collection_year is not None:
+        medical_claim = medical_claim.where(in_service_year(collection_year))
     lines = (medical_claim
              .select("claim_id", "claim_line_number", "person_id", "payer", "data_source",
                      "claim_type", "bill_type_code", "hcpcs_code",

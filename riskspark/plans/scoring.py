@@ -174,29 +174,38 @@ class Scoring:
                              ["model_version", "payment_year"], "left_semi")
         return sc.at_latest_cutoff(demo, payment_year)
 
-    def ledger_for(self, demo: DataFrame) -> DataFrame:
-        scored = fx.scored_rows(demo, self.year_hccs, self.excludes)
+    def year_hccs_for(self, payment_year: int) -> DataFrame:
+        """HCC first dates of one payment year, reading only its collection year's claims."""
+        lines = dx.eligible_claim_lines(self.inputs.medical_claim, self.cpt, self.periods,
+                                        distinct=False, collection_year=payment_year - 1)
+        firsts = dx.hcc_first_dates(lines, self.inputs.conditions, self.hcc_map)
+        return dx.member_year_hccs(firsts)
+
+    def ledger_for(self, demo: DataFrame, payment_year: int | None = None) -> DataFrame:
+        hccs = self.year_hccs if payment_year is None else self.year_hccs_for(payment_year)
+        scored = fx.scored_rows(demo, hccs, self.excludes)
         return fx.risk_factor_ledger(fx.factor_rows(scored, self.factor_lookup))
 
-    def monthly_for(self, demo: DataFrame) -> DataFrame:
-        raw = sc.raw_risk_scores(self.ledger_for(demo))
+    def monthly_for(self, demo: DataFrame, payment_year: int | None = None) -> DataFrame:
+        raw = sc.raw_risk_scores(self.ledger_for(demo, payment_year))
         return sc.scores_monthly(sc.scores_by_factor_type(
             sc.adjusted_risk_scores(raw, self.rates), self.member_months))
 
     def annual(self, payment_year: int = DEFAULT_PAYMENT_YEAR) -> DataFrame:
         """Annual scores: the monthly scores at each member's latest cutoff."""
-        return self.monthly_for(self.latest_demographic(payment_year)).select(*sc.ANNUAL_OUTPUT)
+        return self.monthly_for(self.latest_demographic(payment_year), payment_year) \
+            .select(*sc.ANNUAL_OUTPUT)
 
     def annual_factors(self, payment_year: int = DEFAULT_PAYMENT_YEAR) -> DataFrame:
         """The factor ledger at each member's latest cutoff of the payment year."""
         demo = self.latest_demographic(payment_year, require_rate=False)
-        return self.ledger_for(demo).select(*sc.FACTORS_ANNUAL_OUTPUT)
+        return self.ledger_for(demo, payment_year).select(*sc.FACTORS_ANNUAL_OUTPUT)
 
     def annual_hccs(self, payment_year: int = DEFAULT_PAYMENT_YEAR):
         """Hierarchical HCCs of scored members at their latest cutoff of the year."""
         latest = self.latest_demographic(payment_year).select(
             *fx.MEMBER, "payment_year", "collection_start_date", "collection_end_date").distinct()
-        rows = latest.join(self.year_hccs, [*fx.MEMBER, "payment_year"])
+        rows = latest.join(self.year_hccs_for(payment_year), [*fx.MEMBER, "payment_year"])
         sets = dx.hcc_sets(rows, self.excludes)
         return dx.hierarchical_hccs(sets), latest
 
