@@ -1,13 +1,15 @@
 """Recapture: were last year's chronic conditions documented again?
 
 Evidence (billed HCCs and suspects) is enriched once, ranked within its
-hierarchy group with windows instead of aggregate-and-join-back, and
-expected gaps meet documented HCCs in one full outer join. Evidence is
+hierarchy group, and expected gaps meet documented HCCs in one full outer
+join. Picks over raw evidence (best rank, latest model code, earliest row)
+are aggregations combined map-side, not windows, because one member can hold
+a large share of all evidence and a window would put it in one task. Evidence is
 projected to the columns gap logic reads and made distinct before the gap
 joins, so a member with thousands of claims for one HCC contributes one row
 per HCC, version and year to them. Keys follow the member rule: a null payer
-never matches an equi-join, so windows that replace joins are guarded to
-give the same answer.
+never matches an equi-join, and windows over small distinct sets are guarded
+to give the same answer.
 """
 
 from __future__ import annotations
@@ -146,14 +148,20 @@ def recapture_evidence(evidence: DataFrame, flat: DataFrame, chronic: DataFrame,
 
 
 def recapturable_hccs(evidence: DataFrame) -> DataFrame:
-    """Recapturable rows, flagged when a better rank of the group was documented that year."""
-    w = Window.partitionBy(*MEMBER, "collection_year", "model_version", "hcc_hierarchy_group",
-                           "suspect_hcc_flag", "hcc_chronic_flag")
+    """Recapturable rows, flagged when a better rank of the group was documented that year.
+
+    The best rank per group is an aggregation (combined map-side, so a
+    member with a huge share of the evidence is reduced before the shuffle)
+    joined back on its key; a null payer never matches, so such rows are
+    flagged.
+    """
+    keys = [*MEMBER, "collection_year", "model_version", "hcc_hierarchy_group",
+            "suspect_hcc_flag", "hcc_chronic_flag"]
     rows = evidence.where(F.col("recapturable_flag") == 1)
-    best = F.min("hcc_hierarchy_group_rank").over(w)
-    flagged = F.when(F.col("payer").isNull() | (F.col("hcc_hierarchy_group_rank") != best), 1) \
-        .otherwise(0)
-    return rows.withColumn("filtered_by_hierarchy_flag", flagged)
+    best = rows.groupBy(*keys).agg(F.min("hcc_hierarchy_group_rank").alias("_best"))
+    j = rows.join(best, keys, "left")
+    flagged = F.when(F.col("hcc_hierarchy_group_rank") == F.col("_best"), 0).otherwise(1)
+    return j.select(*rows.columns, flagged.alias("filtered_by_hierarchy_flag"))
 
 
 GAP_COLUMNS = [*MEMBER, "collection_year", "model_version", "hcc_code", "hcc_hierarchy_group",
@@ -330,16 +338,27 @@ def hcc_status(evidence: DataFrame, recapturable: DataFrame, resolved: DataFrame
     j = j.join(gap, on_g, "left")
     py = F.coalesce(F.col("gp_payment_year"), F.year("recorded_date") + 1).cast("int")
     j = j.withColumn("_py", py)
-    w = Window.partitionBy(*MEMBER, "_py", "model_version").orderBy(
-        F.col("recorded_date").desc_nulls_last(), F.col("risk_model_code").asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The model code of the latest evidence per member, payment year and
+    # version: an aggregation rather than a window, so a member with most of
+    # the evidence is combined map-side. Null dates sort last, ties go to the
+    # smallest code.
+    latest_key = F.struct(F.col("recorded_date").isNull(),
+                          -F.datediff("recorded_date", F.lit("1970-01-01").cast("date")),
+                          F.col("risk_model_code").isNull(), F.col("risk_model_code"))
+    codes = j.groupBy(*[F.col(c).alias(f"lc_{c}") for c in [*MEMBER, "_py", "model_version"]]) \
+        .agg(F.min_by("risk_model_code", latest_key).alias("_latest_code"))
+    on_c = None
+    for c in [*MEMBER, "_py", "model_version"]:
+        part = F.col(c).eqNullSafe(F.col(f"lc_{c}"))
+        on_c = part if on_c is None else on_c & part
+    j = j.join(codes, on_c, "left")
     return j.select(
         *MEMBER, F.col("_py").alias("payment_year"), "recorded_date", "claim_id",
         "rendering_npi", "model_version", "hcc_code", "hcc_description", "hcc_hierarchy_group",
         "hcc_hierarchy_group_rank",
         F.coalesce("gp_suspect_hcc_flag", "suspect_hcc_flag").cast("int")
         .alias("suspect_hcc_flag"), "reason",
-        F.first("risk_model_code").over(w).alias("risk_model_code"), "hcc_type", "hcc_source",
+        F.col("_latest_code").alias("risk_model_code"), "hcc_type", "hcc_source",
         F.coalesce("gp_gap_status", F.lit(INELIGIBLE)).alias("gap_status"),
         F.col("hcc_chronic_flag").cast("int").alias("hcc_chronic_flag"),
         F.col("recapturable_flag").cast("int").alias("recapturable_flag"),
@@ -364,10 +383,17 @@ def recapture_rates_monthly(status: DataFrame) -> DataFrame:
                         & (F.col("filtered_by_hierarchy_flag") == 0))
     rows = rows.withColumn("payment_year_month",
                            F.make_date("payment_year", F.month("recorded_date"), F.lit(1)))
-    w = Window.partitionBy(*MEMBER, "payment_year", "model_version", "hcc_code").orderBy(
-        F.col("recorded_date").asc_nulls_last(), F.col("gap_status").asc_nulls_last(),
-        F.col("suspect_hcc_flag").asc_nulls_last())
-    first = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    # Earliest evidence per member, year, version and HCC, as an aggregation
+    # (combined map-side) instead of a window over a possibly huge member.
+    order = F.struct(F.col("recorded_date").isNull(), F.col("recorded_date"),
+                     F.col("gap_status").isNull(), F.col("gap_status"),
+                     F.col("suspect_hcc_flag").isNull(), F.col("suspect_hcc_flag"))
+    pick = F.struct("payment_year_month", "gap_status", "suspect_hcc_flag")
+    first = (rows.groupBy(*MEMBER, "payment_year", "model_version", "hcc_code")
+             .agg(F.min_by(pick, order).alias("_e"))
+             .select(*MEMBER, "payment_year", F.col("_e.payment_year_month").alias(
+                 "payment_year_month"), F.col("_e.gap_status").alias("gap_status"),
+                 F.col("_e.suspect_hcc_flag").alias("suspect_hcc_flag")))
     closed = F.when(F.lower("gap_status").contains("closed"), 1).otherwise(0)
     opened = F.when(F.col("gap_status") == "open", 1).otherwise(0)
     no_sus = F.col("suspect_hcc_flag") == 0
