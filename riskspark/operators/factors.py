@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from ..functions.columns import MEMBER, coefficient, risk_model_code
 from ..sources.value_sets import AGED_AGE_GROUPS, V24
 
+
 def _any():
+    """The wildcard placed in key parts a matching rule does not use."""
     return F.lit("*")
+
+
 DEMO_KEYS = ["_branch", "_status", "_gender", "_age", "_medicaid", "_dual", "_orec", "_inst"]
 SEG_PARTS = ["_seg_status", "_seg_inst", "_seg_medicaid", "_seg_dual", "_seg_orec"]
 SEGMENT_KEYS = ["model_version", *SEG_PARTS]
@@ -144,9 +148,6 @@ def scored_rows(demo: DataFrame, year_hccs: DataFrame, excludes: DataFrame) -> D
 
 LOOKUP_KEYS = ["model_version", "family", "k_status", "k_inst", "k_medicaid", "k_dual",
                "k_orec", "k_code", "k_gender"]
-DETAIL_COLUMNS = ["factor_type", "coefficient", "description", "short_name", "hcc_code",
-                  "hcc_code_1", "hcc_code_2", "payment_hcc_count"]
-
 
 def _lookup_slice(coef: DataFrame, factor_set: str, family: str, status, inst, medicaid, dual,
                   orec, code, gender) -> DataFrame:

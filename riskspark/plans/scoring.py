@@ -358,5 +358,3 @@ def patient_risk_factors(spark: SparkSession, root: str,
     """The factor ledger at each member's latest cutoff of the payment year."""
     return scoring(spark, root).annual_factors(payment_year)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F",)]
