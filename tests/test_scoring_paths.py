@@ -36,3 +36,10 @@ def test_scores_do_not_depend_on_partitioning(spark, sf0001):
         assert _rows(a) == _rows(b)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_annual_scoring_pushes_the_year_to_the_claim_scan(spark, sf0001):
+    s = scoring.scoring(spark, sf0001)
+    plan = s.annual(2026)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(claim_end_date,2025-01-01)" in plan
+    assert "LessThanOrEqual(claim_end_date,2025-12-31)" in plan
