@@ -148,8 +148,11 @@ def _nearest(members: DataFrame, percent: int, every: bool) -> DataFrame:
     return dealt.select("list", "node", "size", "component", "bits").mapInArrow(pairs, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Return the pairs whose whole sets are similar enough."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = _whole_sets(docs, ends, words).checkpoint()
+
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -183,23 +186,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                .where("node is not null").checkpoint())
 
     able = classes.where("prefix is not null").withColumn("group", F.xxhash64("prefix", "size"))
-    groups = able.groupBy("group").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
-    index = groups.select("group", "members", F.explode("prefix").alias("list"))
-    shared = index.groupBy("list").agg(F.sum("members").alias("n")).where("n > 1")
+    groups = able.groupBy("group").agg(F.first("prefix").alias("prefix"), F.first("size").alias("size"), F.count("*").alias("members"))
+    index = groups.select("group", "size", "members", F.explode("prefix").alias("list"))
+    # most lists hold two classes, and those of unlike sizes end here
+    shared = (index.groupBy("list").agg(F.sum("members").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
+              .where("n > 1").where((F.col("n") > 2) | (100 * F.col("low") >= percent * F.col("high"))))
     lists = index.join(shared, "list").select("list", "group", "n")
     members = lists.join(able.select("group", "node", "size", "bits"), "group").drop("group").checkpoint()
 
     block = F.pmod(F.xxhash64("node", "list"), F.ceil(F.col("n") / BLOCK))
     first = _nearest(members.withColumns({"list": F.xxhash64("list", block), "component": F.col("node")}), percent, every=False).checkpoint()
-    sets = _whole_sets(docs, members.select("node").distinct(), words).checkpoint()
-    links = _verified(first, sets, percent).checkpoint()
+    links = _verified(first, docs, words, percent).checkpoint()
     joined = connected_components(links)
 
     apart = _still_apart(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     second = _nearest(apart, percent, every=True).join(first, ["a", "b"], "left_anti")
-    more = _verified(second, sets, percent).checkpoint()
-    if not more.isEmpty():
-        joined = connected_components(links.unionByName(more))
+    second = second.checkpoint()
+    if not second.isEmpty():
+        joined = connected_components(links.unionByName(_verified(second, docs, words, percent)))
 
     named = classes.join(joined, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
     return sketches.join(named, key, "left").select(

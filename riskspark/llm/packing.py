@@ -10,6 +10,7 @@ of a shard is not full, and that one is cut into windows whose lengths are power
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -52,6 +53,10 @@ class WordTokens(dict):
         if not apart:
             raise ValueError("packing needs a tokenizer that drops white space")
         self.marks = {m for m in MARKS if self._encode("a" + m) == self._encode("a") + self._encode(m)}
+        letters = string.ascii_lowercase
+        self.folds = self._encode(letters.upper()) == self._encode(letters)
+        # a run of these letters then is one piece, which the merges alone take apart
+        self.whole = [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letters)] == [letters]
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -64,6 +69,10 @@ class WordTokens(dict):
         if found is None:
             if len(word) > 1 and word[-1] in self.marks and word[-2].isalpha():
                 found = self[word[:-1]] + self[word[-1]]
+            elif self.folds and word.isascii() and word != word.lower():
+                found = self[word.lower()]
+            elif self.whole and word.isascii() and word.isalpha() and word.islower():
+                found = np.array([x.id for x in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
             else:
                 found = self._encode(word)
         self[word] = found

@@ -75,9 +75,9 @@ def _binned(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return out
 
 
-def _descend(gradient, size: int, steps: int = 600, rate: float = 0.05) -> np.ndarray:
+def _descend(gradient, size: int, steps: int = 400, rate: float = 0.05) -> np.ndarray:
     """Minimise by Adam from zero."""
-    w, m, v = np.zeros(size), np.zeros(size), np.zeros(size)
+    w, m, v = np.zeros((3, size), np.float32)  # like the bins, which a product then needs not convert
     for t in range(1, steps + 1):
         g = gradient(w)
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g

@@ -107,9 +107,9 @@ def _learn(labelled: DataFrame, before: dict) -> dict:
                     continue
                 raw = body.encode("utf-8", "surrogatepass")
                 classes[name] = classes.get(name, 0) + _classes(raw)
-                words.setdefault(name, Counter()).update([w for w in raw.lower().split() if len(w) <= COMMON_BYTES and _is_word(w)])
+                words.setdefault(name, Counter()).update([w for w in raw.lower().split() if len(w) <= COMMON_BYTES])
         rows = [(k, "class", c, int(n)) for k, v in classes.items() for c, n in zip(CLASSES, v, strict=True)]
-        rows += [(k, "word", w.decode("utf-8", "replace"), n) for k, v in words.items() for w, n in v.items()]
+        rows += [(k, "word", w.decode("utf-8", "replace"), n) for k, v in words.items() for w, n in v.items() if _is_word(w)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.string(), pa.int64()))],
             names=["lang", "kind", "key", "n"])
