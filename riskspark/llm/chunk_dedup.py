@@ -54,7 +54,7 @@ def _chunks(texts: list[str | None]) -> list[list]:
     for text in texts:
         raw = (text or "").encode("utf-8", "surrogatepass")
         starts = chunk_starts(raw).tolist()
-        ends = starts[1:] + [len(raw)]
+        ends = (starts + [len(raw)])[1:]
         # white space at the end belongs to the gap, not to the passage
         digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(raw[a:b].rstrip()) for a, b in zip(starts, ends, strict=True)]), np.int64)
         found.append([{"start": a, "h1": x, "h2": y} for a, x, y in zip(starts, digests[::2].tolist(), digests[1::2].tolist(), strict=True)])

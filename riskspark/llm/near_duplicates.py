@@ -6,7 +6,7 @@ first in a common order (their prefixes), which puts frequent shingles last:
 
 1. Documents with equal sets become one class, and classes with equal prefixes
    and sizes one group; only groups are indexed by the shingles of their prefixes.
-2. Groups that share one are expanded to their classes. These are compared by size and by a 1024-bit
+2. Groups that share one are expanded to their classes. These are compared by size and by a 512-bit
    parity sketch, whose distance never exceeds the number of shingles in which
    two sets differ, so it drops no pair that links.
 3. The pairs left are verified on their whole sets.
@@ -89,7 +89,7 @@ def _sketches(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
             if n > needed:  # else only an equal set is similar enough
                 order = (levels[found >> np.uint64(44)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
                 prefix = np.sort(order)[:n - needed + 1].astype(np.int64)
-                bits = np.packbits(np.bincount((found & np.uint64(1023)).astype(np.int64), minlength=1024) & 1 == 1).tobytes()
+                bits = np.packbits(np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512) & 1 == 1).tobytes()
             rows.append((n, _digest(found, 1), _digest(found, 2), prefix, bits))
         return list(zip(*rows, strict=True))
 
@@ -106,7 +106,7 @@ def _nearest(members: DataFrame, percent: int, every: bool) -> DataFrame:
         held = None
         for batch in batches:
             lists, node, size, component = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
-            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(-1, 16)
+            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(-1, 8)
             now = [lists, node, size, component, bits]
             old = 0
             if held is not None:
@@ -192,15 +192,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = (index.groupBy("list").agg(F.sum("members").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
               .where("n > 1").where((F.col("n") > 2) | (100 * F.col("low") >= percent * F.col("high"))))
     lists = index.join(shared, "list").select("list", "group", "n")
-    members = lists.join(able.select("group", "node", "size", "bits"), "group").drop("group").checkpoint()
+    members = lists.join(able.select("group", "node"), "group").drop("group").checkpoint()
+    traits = able.select("node", "size", "bits")
 
     block = F.pmod(F.xxhash64("node", "list"), F.ceil(F.col("n") / BLOCK))
-    first = _nearest(members.withColumns({"list": F.xxhash64("list", block), "component": F.col("node")}), percent, every=False).checkpoint()
+    blocks = members.select(F.xxhash64("list", block).alias("list"), "node", F.col("node").alias("component"))
+    first = _nearest(blocks.join(traits, "node"), percent, every=False).checkpoint()
     links = _verified(first, docs, words, percent).checkpoint()
     joined = connected_components(links)
 
     apart = _still_apart(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    second = _nearest(apart, percent, every=True).join(first, ["a", "b"], "left_anti")
+    second = _nearest(apart.join(traits, "node"), percent, every=True).join(first, ["a", "b"], "left_anti")
     second = second.checkpoint()
     if not second.isEmpty():
         joined = connected_components(links.unionByName(_verified(second, docs, words, percent)))
@@ -247,4 +249,4 @@ def _still_apart(members: DataFrame) -> DataFrame:
     others = (rows.where((F.col("component") != F.col("main")) & (F.col("m") > BLOCK))
               .withColumn("block", each(blocks)).withColumn("part", F.pmod(place, parts)))
     return (everyone.unionByName(others)
-            .select(F.xxhash64("list", "block", "part").alias("list"), "node", "size", "component", "bits").distinct())
+            .select(F.xxhash64("list", "block", "part").alias("list"), "node", "component").distinct())
