@@ -80,7 +80,7 @@ def eligible_claim_lines(medical_claim: DataFrame, cpt: DataFrame, periods: Data
                      sd.alias("service_date"))
              .withColumn("collection_year", F.year("service_date").cast("int"))
              .join(years, "collection_year", "left_semi"))
-    listed = F.broadcast(cpt.withColumn("_listed", F.lit(True)))
+    listed = cpt.withColumn("_listed", F.lit(True))
     lines = lines.join(listed, ["collection_year", "hcpcs_code"], "left")
     on_list = F.coalesce(F.col("_listed"), F.lit(False))
     prefix = F.substring("bill_type_code", 1, 2)
@@ -160,7 +160,7 @@ def hcc_first_dates(lines: DataFrame, conditions: DataFrame, hmap: DataFrame) ->
     diags = claim_dates(lines).join(icd_diagnoses(conditions), [*MEMBER, "claim_id"])
     coded = diags.select(*MEMBER, "diagnosis_code", "service_date",
                          (F.col("collection_year") + 1).cast("int").alias("payment_year"))
-    mapped = coded.join(F.broadcast(hmap), ["payment_year", "diagnosis_code"])
+    mapped = coded.join(hmap, ["payment_year", "diagnosis_code"])
     return (mapped.groupBy(*MEMBER, "payment_year", "model_version", "hcc_code")
             .agg(F.min("service_date").alias("first_date")))
 
@@ -206,7 +206,7 @@ def hcc_sets(rows: DataFrame, excludes: DataFrame) -> DataFrame:
     ``hcc_firsts``. The per-version exclusion map is two rows and is
     broadcast.
     """
-    with_map = rows.join(F.broadcast(excludes), "model_version", "left")
+    with_map = rows.join(excludes, "model_version", "left")
     return (with_map
             .withColumn("held", F.expr(HELD_AT_CUTOFF))
             .withColumn("hccs_raw", F.expr(HEART_FAILURE_RULE))

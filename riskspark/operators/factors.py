@@ -98,7 +98,7 @@ def demographic_rows(segments: DataFrame, demo_coef: DataFrame) -> DataFrame:
                              F.col("medicaid_status"), F.col("dual_status"), F.col("orec"),
                              F.col("institutional_status"), new_orec)
     members = members.select("*", *keys)
-    matched = members.join(F.broadcast(demo_coef), DEMO_KEYS)
+    matched = members.join(demo_coef, DEMO_KEYS)
     matched = matched.where(~((F.col("model_version") == V24) & (F.col("payment_year") >= 2026)))
     return matched.drop(*DEMO_KEYS)
 
@@ -256,7 +256,7 @@ def factor_rows(scored: DataFrame, lookup: DataFrame) -> DataFrame:
         .where(F.col("r").isNotNull())
     exploded = exploded.select("*", *[F.col(f"r.{k}").alias(k) for k in LOOKUP_KEYS[1:]]) \
         .drop("r")
-    joined = exploded.join(F.broadcast(lookup), LOOKUP_KEYS, "left")
+    joined = exploded.join(lookup, LOOKUP_KEYS, "left")
     demographic = F.col("family") == "demographic"
     keep = demographic | (F.col("l_coefficient").isNotNull() & (
         (F.col("family") != "disease_interaction")

@@ -56,7 +56,7 @@ def coefficient_hierarchy(coef: DataFrame, hcc_catalog: DataFrame) -> DataFrame:
         "model_version", "hcc_code", coefficient().alias("coefficient"),
         risk_model_code("medicaid_status", "dual_status", "orec", "institutional_status")
         .alias("risk_model_code"))
-    j = disease.join(F.broadcast(hierarchy_flat(hcc_catalog)), ["model_version", "hcc_code"],
+    j = disease.join(hierarchy_flat(hcc_catalog), ["model_version", "hcc_code"],
                      "left")
     return j.select("model_version", "hcc_code", "risk_model_code", "coefficient",
                     F.coalesce("hcc_hierarchy_group", F.lit(NO_HIERARCHY))
@@ -125,8 +125,8 @@ def recapture_evidence(evidence: DataFrame, flat: DataFrame, chronic: DataFrame,
     ev = evidence.where(F.col("hcc_code").isNotNull()).withColumn(
         "collection_year", F.year("recorded_date").cast("int"))
     ev = ev.where(~((F.col("collection_year") >= 2025) & (F.col("model_version") == V24)))
-    ev = ev.join(F.broadcast(flat), ["model_version", "hcc_code"], "left")
-    ev = ev.join(F.broadcast(chronic.withColumnRenamed("chronic_flag", "hcc_chronic_flag")),
+    ev = ev.join(flat, ["model_version", "hcc_code"], "left")
+    ev = ev.join(chronic.withColumnRenamed("chronic_flag", "hcc_chronic_flag"),
                  ["model_version", "hcc_code"], "left")
     codes = model_codes.withColumn("collection_year",
                                    (F.col("payment_year") - 1).cast("int")).drop("payment_year")
@@ -178,76 +178,46 @@ def expected_gaps(recapturable: DataFrame) -> DataFrame:
             .withColumn("collection_year", year).select(*GAP_COLUMNS).distinct())
 
 
-def classified_gaps(recapturable: DataFrame, gaps: DataFrame,
-                    coef_hier: DataFrame) -> DataFrame:
-    """Expected gaps matched to documented HCCs and classed by status."""
-    kept = recapturable.where(F.col("filtered_by_hierarchy_flag") == 0)
-    base = kept.where(F.col("hcc_type").isin("coded", "captured")).select(*GAP_COLUMNS).distinct()
-    b = base.select(*[F.col(c).alias(f"b_{c}") for c in GAP_COLUMNS])
-    g = gaps.select(*[F.col(c).alias(f"g_{c}") for c in GAP_COLUMNS])
-    on = None
-    for c in [*MEMBER, "collection_year", "model_version", "hcc_code"]:
-        part = F.col(f"b_{c}") == F.col(f"g_{c}")
-        on = part if on is None else on & part
-    j = b.join(g, on, "full_outer")
-
-    equiv = coef_hier.alias("x").join(
-        coef_hier.alias("y"),
-        (F.col("x.hcc_hierarchy_group") == F.col("y.hcc_hierarchy_group"))
-        & (F.col("x.risk_model_code") == F.col("y.risk_model_code"))
-        & (F.col("x.coefficient") == F.col("y.coefficient"))
-        & (F.col("x.model_version") == F.col("y.model_version"))
-        & (F.col("x.hcc_code") != F.col("y.hcc_code"))).select(
-        F.col("x.model_version").alias("e_model_version"),
-        F.col("x.hcc_hierarchy_group").alias("e_group"),
-        F.col("x.hcc_code").alias("e_hcc_code"),
-        F.col("x.risk_model_code").alias("e_risk_model_code")).distinct()
-    j = j.join(F.broadcast(equiv), (F.col("b_model_version") == F.col("e_model_version"))
-               & (F.col("b_hcc_hierarchy_group") == F.col("e_group"))
-               & (F.col("b_hcc_code") == F.col("e_hcc_code"))
-               & (F.col("b_risk_model_code") == F.col("e_risk_model_code")), "left")
-
-    ranked = kept.where(F.col("hcc_type").isin("coded", "captured")
-                        & (F.col("hcc_hierarchy_group") != NO_HIERARCHY))
-    wg = Window.partitionBy(*MEMBER, "collection_year", "model_version", "hcc_hierarchy_group")
-    best = (ranked.select(*MEMBER, "collection_year", "model_version", "hcc_code",
-                          "hcc_hierarchy_group", "hcc_hierarchy_group_rank").distinct()
-            .withColumn("best_hcc_rank", F.min("hcc_hierarchy_group_rank").over(wg))
-            .where(F.col("hcc_hierarchy_group_rank") == F.col("best_hcc_rank"))
-            .where(F.col("payer").isNotNull())
-            .select(*[F.col(c).alias(f"r_{c}") for c in
-                      [*MEMBER, "collection_year", "model_version", "hcc_hierarchy_group",
-                       "hcc_code"]], "best_hcc_rank"))
-    on_r = None
-    for c in [*MEMBER, "collection_year", "model_version", "hcc_hierarchy_group"]:
-        part = F.col(f"g_{c}") == F.col(f"r_{c}")
-        on_r = part if on_r is None else on_r & part
-    j = j.join(best, on_r, "left")
-
-    bh, gh = F.col("b_hcc_code"), F.col("g_hcc_code")
-    grank = F.col("g_hcc_hierarchy_group_rank")
-    status = (F.when(gh.isNotNull() & bh.isNotNull() & (gh != bh)
-                     & F.col("e_risk_model_code").isNotNull(), CLOSED_EQUIVALENT)
-              .when(F.col("r_hcc_hierarchy_group").isNotNull()
-                    & (grank > F.col("best_hcc_rank")), CLOSED_HIGHER)
-              .when(gh.isNotNull() & bh.isNotNull(), "closed")
-              .when(F.col("r_hcc_hierarchy_group").isNotNull()
-                    & (grank < F.col("best_hcc_rank")), CLOSED_LOWER)
-              .when(gh.isNotNull() & bh.isNull(), "open")
-              .when(gh.isNull() & bh.isNotNull(), "new"))
-
-    def both(c):
-        return F.coalesce(F.col(f"b_{c}"), F.col(f"g_{c}")).alias(c)
+def classified_gaps(recapturable: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Say of each expected gap how the year's documented categories bear on it.
 
-    return j.select(
-        both("payer"), both("person_id"), both("data_source"), both("risk_model_code"),
-        both("eligible_bene_flag"), both("hcc_code"), bh.alias("closing_hcc_code"),
-        gh.alias("gap_hcc_code"), F.col("r_hcc_code").alias("best_current_year_hcc_code"),
-        F.greatest(F.coalesce("b_suspect_hcc_flag", F.lit(0)),
-                   F.coalesce("g_suspect_hcc_flag", F.lit(0))).alias("suspect_hcc_flag"),
-        both("model_version"), both("collection_year"), both("hcc_hierarchy_group"),
-        both("hcc_hierarchy_group_rank"), both("recapturable_flag"), both("hcc_type"),
-        both("hcc_source"), status.alias("gap_status")).distinct()
+    All of a member's categories of one year and model version are gathered into one
+    row: a few hundred at most, however many claims stand behind them. Each expected
+    category then looks into that list for itself and for the best-ranked
+    category of its hierarchy group. A better one closes it from above; else it is closed if it
+    was documented itself, closed from below by a worse one, or open. Documented
+    categories that nothing expected are new. Without a payer, records cannot be
+    matched, and each stands for itself.
+    """
+    scope = [*MEMBER, "collection_year", "model_version"]
+    record = F.struct(*[c for c in GAP_COLUMNS if c not in scope])
+    documented = recapturable.where((F.col("filtered_by_hierarchy_flag") == 0) & F.col("hcc_type").isin("coded", "captured"))
+    years = (documented.select(*scope, record.alias("found"), F.lit(None).cast(gaps.select(record).schema[0].dataType).alias("due"))
+             .unionByName(gaps.select(*scope, record.alias("due")), allowMissingColumns=True)
+             .groupBy(*scope).agg(F.collect_set("found").alias("found"), F.collect_set("due").alias("due"))
+             .withColumn("matched", F.when(F.col("payer").isNotNull(), F.col("found")).otherwise(F.slice("found", 1, 0))))
+
+    due = years.select(*scope, "matched", F.explode("due").alias("gap"))
+    rivals = F.filter("matched", lambda x: (x["hcc_hierarchy_group"] == F.col("gap.hcc_hierarchy_group"))
+                      & (x["hcc_hierarchy_group"] != NO_HIERARCHY) & x["hcc_hierarchy_group_rank"].isNotNull())
+    best = F.array_min(F.transform(rivals, lambda x: F.struct(x["hcc_hierarchy_group_rank"], x["hcc_code"])))
+    itself = F.filter("matched", lambda x: x["hcc_code"] == F.col("gap.hcc_code"))
+    judged = due.select(*scope, "gap", best.alias("best"), F.explode_outer(itself).alias("closing"))
+    rank = F.col("gap.hcc_hierarchy_group_rank")
+    status = (F.when(rank > F.col("best.hcc_hierarchy_group_rank"), CLOSED_HIGHER).when(F.col("closing").isNotNull(), "closed")
+              .when(rank < F.col("best.hcc_hierarchy_group_rank"), CLOSED_LOWER).otherwise("open"))
+
+    expected = F.col("due.hcc_code")
+    surprising = F.filter("found", lambda x: F.col("payer").isNull() | ~F.array_contains(expected, x["hcc_code"]))
+    new = years.select(*scope, F.explode(surprising).alias("closing"))
+    rows = judged.withColumn("gap_status", status).unionByName(new.withColumn("gap_status", F.lit("new")), allowMissingColumns=True)
+
+    # what the documented record lacks, such as a model code, comes from the expected one
+    return rows.select(
+        *scope, *[F.coalesce(f"closing.{c}", f"gap.{c}").alias(c) for c in GAP_COLUMNS if c not in [*scope, "suspect_hcc_flag"]],
+        F.greatest(F.coalesce("closing.suspect_hcc_flag", F.lit(0)), F.coalesce("gap.suspect_hcc_flag", F.lit(0))).alias("suspect_hcc_flag"),
+        F.col("closing.hcc_code").alias("closing_hcc_code"), F.col("gap.hcc_code").alias("gap_hcc_code"),
+        F.col("best.hcc_code").alias("best_current_year_hcc_code"), "gap_status").distinct()
 
 
 _STATUS_RANK = {CLOSED_EQUIVALENT: 1, CLOSED_HIGHER: 2, "closed": 3, CLOSED_LOWER: 4,

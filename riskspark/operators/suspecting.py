@@ -60,7 +60,7 @@ def suspect_conditions(conditions: DataFrame, code_lists: DataFrame) -> DataFram
                              F.col("normalized_code").alias("code"))
     snomed = F.col("code_type") == "snomed-ct"
     keyed = base.withColumn("_lookup", F.when(snomed, F.col("code")))
-    joined = keyed.join(F.broadcast(snomed_map(code_lists)),
+    joined = keyed.join(snomed_map(code_lists),
                         F.col("_lookup") == F.col("_snomed"), "left")
     keep = F.col("code_type").isNotNull() & (~snomed | F.col("_target").isNotNull())
     return joined.where(keep).select(
@@ -109,7 +109,7 @@ def concept_codes(code_lists: DataFrame, *concepts: str) -> DataFrame:
 
 def _in_concepts(df: DataFrame, concepts: DataFrame, system="code_type", code="code",
                  how="inner") -> DataFrame:
-    return df.join(F.broadcast(concepts),
+    return df.join(concepts,
                    (F.col(system) == F.col("_system")) & (F.col(code) == F.col("_code")), how) \
         .drop("_system", "_code")
 
@@ -129,9 +129,9 @@ def conditions_with_hcc(suspect_conds: DataFrame, hmap: DataFrame,
         "payment_year", (F.year("recorded_date") + 1).cast("int"))
     m = hmap.select(F.col("payment_year").alias("_py"), "diagnosis_code", "model_version",
                     "hcc_code")
-    mapped = icd.join(F.broadcast(m), (F.col("code") == F.col("diagnosis_code"))
+    mapped = icd.join(m, (F.col("code") == F.col("diagnosis_code"))
                       & (F.col("payment_year") == F.col("_py")))
-    described = mapped.join(F.broadcast(v28_descriptions(hcc_catalog)),
+    described = mapped.join(v28_descriptions(hcc_catalog),
                             ["model_version", "hcc_code"], "left")
     return described.select(*MEMBER, "claim_id", "recorded_date", "condition_type",
                             F.col("code").alias("icd_10_cm_code"), "model_version", "hcc_code",
@@ -154,10 +154,13 @@ def hcc_coding_history(cwh: DataFrame, as_of_date: str) -> DataFrame:
 
 
 def prior_coding_suspects(cwh: DataFrame, history: DataFrame) -> DataFrame:
-    """One suspect row per distinct coded diagnosis, dated by its history."""
+    """One suspect row per distinct coded diagnosis, dated by its history.
+
+    A diagnosis without a payer finds no history; it stays, without a date.
+    """
     h = history.select(*MEMBER, "model_version", "hcc_code", "last_billed", "last_recorded",
                        "current_year_billed")
-    j = cwh.join(h, [*MEMBER, "model_version", "hcc_code"])
+    j = cwh.join(h, [*MEMBER, "model_version", "hcc_code"], "left")
     icd = F.col("icd_10_cm_code")
     text = (F.when(F.col("last_billed").isNotNull(),
                    F.concat(icd, F.lit(" last billed on "), date_text("last_billed")))
@@ -177,7 +180,7 @@ def _v28_only(rows: DataFrame, hcc_catalog: DataFrame) -> DataFrame:
     """Emit V28 rows only for HCCs that have a V28 description."""
     desc = v28_descriptions(hcc_catalog).where(F.col("hcc_description").isNotNull())
     return rows.withColumn("model_version", F.lit(V28)).join(
-        F.broadcast(desc), ["model_version", "hcc_code"])
+        desc, ["model_version", "hcc_code"])
 
 
 def _with_billed(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:

@@ -87,7 +87,7 @@ class Recapture:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return rc.classified_gaps(self.recapturable, self.expected, self.coefficient_hierarchy)
+        return rc.classified_gaps(self.recapturable, self.expected)
 
     @cached_property
     def resolved(self) -> DataFrame:

@@ -70,9 +70,11 @@ def rescore_late_claims(spark: SparkSession, root: str, late_claims: DataFrame,
     """
     full = Inputs(spark, root, overrides=overrides)
     periods = mb.collection_periods(full.medical_claim)
-    if _period_range_changed(full.medical_claim, late_claims, payment_year):
-        # Late lines moved the cutoffs of the year, so every member's latest
-        # cutoff moved with them: the whole year is rescored.
+    stored = sinks.read_published(spark, output_root(spark, out), "patient_risk_scores")
+    old = None if stored is None else stored.where(F.col("payment_year") == payment_year).drop("run_at")
+    if old is None or old.isEmpty() or _period_range_changed(full.medical_claim, late_claims, payment_year):
+        # Nothing is stored for the year, or late lines moved its cutoffs and every
+        # member's latest cutoff with them: the whole year is rescored.
         return materialize(Scoring(full, periods=periods).annual(payment_year),
                            "patient_risk_scores", out, year=payment_year)
     touched = touched_members(late_claims).where(F.col("payment_year") == payment_year) \
@@ -84,12 +86,6 @@ def rescore_late_claims(spark: SparkSession, root: str, late_claims: DataFrame,
     fresh = s.annual(payment_year)
     fresh = fresh.join(touched, _null_safe(fresh, touched, MEMBER), "left_semi")
 
-    stored = sinks.current_path(spark, output_root(spark, out), "patient_risk_scores",
-                                payment_year)
-    if stored is None:
-        kept = fresh.limit(0)
-    else:
-        old = spark.read.parquet(stored).drop("run_at")
-        kept = old.join(touched, _null_safe(old, touched, MEMBER), "left_anti")
+    kept = old.join(touched, _null_safe(old, touched, MEMBER), "left_anti")
     merged = kept.select(*sc.ANNUAL_OUTPUT).unionByName(fresh.select(*sc.ANNUAL_OUTPUT))
     return materialize(merged, "patient_risk_scores", out, year=payment_year)

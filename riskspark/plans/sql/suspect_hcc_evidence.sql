@@ -96,7 +96,7 @@ SELECT DISTINCT c.person_id, c.payer, c.data_source, c.model_version, c.hcc_code
             ELSE c.icd_10_cm_code || ' (missing recorded and billing dates) ' END
          AS contributing_factor,
        coalesce(h.last_billed, h.last_recorded) AS suspect_date, h.current_year_billed
-FROM cwh c JOIN hist h ON h.person_id = c.person_id AND h.payer = c.payer
+FROM cwh c LEFT JOIN hist h ON h.person_id = c.person_id AND h.payer = c.payer
  AND h.data_source = c.data_source AND h.model_version = c.model_version AND h.hcc_code = c.hcc_code
 
 ),

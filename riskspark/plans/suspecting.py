@@ -7,13 +7,17 @@ clinical medications as empty typed tables (claims-only runs), and
 
 from __future__ import annotations
 
-from functools import cached_property
+import datetime as dt
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import diagnoses as dx
 from ..operators import suspecting as su
+from ..sources import sinks
 from ..sources.readers import Inputs
+from .output import materialize
 
 DEFAULT_AS_OF = "2025-12-31"
 
@@ -174,22 +178,54 @@ def medication_suspects(spark: SparkSession, root: str,
     return suspecting(spark, root, as_of_date).medication
 
 
-def suspect_list_all(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF) -> DataFrame:
-    """All suspect evidence rows, billed or not."""
-    return suspecting(spark, root, as_of_date).list_all
-
-
-def suspect_list(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF) -> DataFrame:
-    """Open suspects: not billed this year."""
-    return suspecting(spark, root, as_of_date).open_list
-
-
-def suspect_rollup(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF) -> DataFrame:
-    return suspecting(spark, root, as_of_date).rollup
-
-
-def suspect_summary(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF) -> DataFrame:
-    return suspecting(spark, root, as_of_date).summary
+def suspect_list_all(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF,
+                     out: str | None = None) -> DataFrame:
+    """All suspect evidence rows, billed or not, from the written table."""
+    return materialize(suspecting(spark, root, as_of_date).list_all, "suspect_list_all", out)
+
+
+def suspect_list(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF,
+                 out: str | None = None) -> DataFrame:
+    """Open suspects, not billed this year, from the written table."""
+    return materialize(suspecting(spark, root, as_of_date).open_list, "suspect_list", out)
+
+
+def suspect_rollup(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF,
+                   out: str | None = None) -> DataFrame:
+    """The latest evidence per member and category, from the written table."""
+    return materialize(suspecting(spark, root, as_of_date).rollup, "suspect_rollup", out)
+
+
+def suspect_summary(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF,
+                    out: str | None = None) -> DataFrame:
+    """Members with open suspects, from the written table."""
+    return materialize(suspecting(spark, root, as_of_date).summary, "suspect_summary", out)
+
+
+def suspecting_mart_refresh(spark: SparkSession, root: str, as_of_date: str = DEFAULT_AS_OF,
+                            out: str | None = None, clinical_enabled: bool = True,
+                            claims_enabled: bool = True) -> DataFrame:
+    """Rebuild the four suspecting tables under one run stamp; returns their row counts.
+
+    Each table is computed from the written one before it. Either kind of
+    feed can be switched off for a claims-only or clinical-only run.
+    """
+    s = suspecting(spark, root, as_of_date, clinical_enabled=clinical_enabled,
+                   claims_enabled=claims_enabled)
+    run_id = sinks.new_run_id()
+    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = (out, run_id, run_at)
+    everything = materialize(s.list_all, "suspect_list_all", *stamp)
+    still_open = materialize(su.suspect_list(everything), "suspect_list", *stamp)
+    rollup = materialize(su.suspect_rollup(still_open), "suspect_rollup", *stamp)
+    summary = materialize(su.suspect_summary(still_open, s.inputs.patient, as_of_date),
+                          "suspect_summary", *stamp)
+    tables = {"suspect_list_all": everything, "suspect_list": still_open,
+              "suspect_rollup": rollup, "suspect_summary": summary}
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), F.lit(run_id).alias("run_id"), "row_count")
+        for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def suspect_list_claims_only(spark: SparkSession, root: str,

@@ -12,26 +12,12 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from . import schemas
 
 CLINICAL_FEEDS = ("lab_result", "observation", "medication")
 CLAIMS_FEEDS = ("medical_claim", "pharmacy_claim")
 
-# A reference table above this many rows is joined without a broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
-
-# Size checks already made, per application and table path: a reference
-# table is counted once per session, not once per job.
-_SIZE_CHECKS: dict[tuple[str, str], bool] = {}
-
-# Small tables derived from reference tables only (code lists carried
-# forward, the HCC map unpivoted, coefficient lookups), built once per
-# application and folder and kept in memory. They depend on no member data,
-# so every job of a session can share them.
-_DERIVED: dict[tuple[str, str, str], DataFrame] = {}
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet`` with the table's declared schema."""
@@ -69,7 +55,7 @@ class Inputs:
     medication_root: str | None = None
     overrides: dict | None = None
     _cache: dict = field(default_factory=dict, repr=False)
-    _small: dict = field(default_factory=dict, repr=False)
+    _derived: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -87,29 +73,18 @@ class Inputs:
         return self._cache[name]
 
     def reference(self, name: str) -> DataFrame:
-        """A reference table, hinted for broadcast once its size is checked."""
-        df = self.table(name)
-        if name not in self._small:
-            key = (self.spark.sparkContext.applicationId, os.path.join(self.root, name))
-            if key not in _SIZE_CHECKS:
-                n = df.limit(MAX_BROADCAST_ROWS + 1).count()
-                _SIZE_CHECKS[key] = n <= MAX_BROADCAST_ROWS
-            self._small[name] = _SIZE_CHECKS[key]
-        return F.broadcast(df) if self._small[name] else df
+        """A reference table; Spark broadcasts it where its size allows."""
+        return self.table(name)
 
     def derived(self, name: str, build) -> DataFrame:
-        """A small table built from reference tables only, materialized once per session.
+        """A table built from reference tables only, shared by the jobs of these inputs.
 
-        ``build`` receives this ``Inputs``. The result is cached in memory
-        (recomputed from its lineage if an executor is lost) and hinted for
-        broadcast when its source tables passed the size check.
+        ``build`` receives this ``Inputs``, overrides included. The result is kept in memory and
+        worked out again from its lineage if an executor is lost.
         """
-        key = (self.spark.sparkContext.applicationId, self.root, name)
-        if key not in _DERIVED:
-            df = build(self).persist()
-            df.count()
-            _DERIVED[key] = df
-        return _DERIVED[key]
+        if name not in self._derived:
+            self._derived[name] = build(self).persist()
+        return self._derived[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:

@@ -2,15 +2,16 @@
 
 A published table lives under ``{root}/{name}``. Each write goes to a fresh
 attempt folder ``_data/{run_id}-{attempt}``; only when Spark has committed
-every file does the writer create a marker ``_commits/{seq}-{run_id}``
-naming that folder. Readers follow the newest marker, so a stopped run
+every file does the writer create an empty marker ``_commits/{seq}-{attempt folder}``,
+whose name is all it says, so that no marker is ever half written. Readers follow the newest marker, so a stopped run
 leaves the previous version in place and a rerun simply writes a new
 attempt. Nothing is ever deleted, so old versions stay readable until an
 operator prunes them.
 
 Tables with a ``payment_year`` can be published per year: each year is its
 own versioned slot under ``payment_year={year}``, so replacing one year
-never touches the files of another.
+never touches the files of another. A version of the whole table replaces all
+years written before it, and a year written later replaces that year in it.
 """
 
 from __future__ import annotations
@@ -36,12 +37,9 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-def _write_marker(spark: SparkSession, folder: str, name: str, content: str) -> None:
+def _write_marker(spark: SparkSession, folder: str, name: str) -> None:
     fs, _, jvm = _fs(spark, folder)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
-    out = fs.create(marker, False)
-    out.write(bytearray(content.encode("utf-8")))
-    out.close()
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"), False).close()
 
 
 def stamp(df: DataFrame, run_at) -> DataFrame:
@@ -66,40 +64,40 @@ def publish(df: DataFrame, root: str, name: str, run_id: str, year: int | None =
     data_path = f"{slot}/_data/{attempt}"
     df.write.mode("errorifexists").parquet(data_path)
     seq = f"{time.time_ns():020d}"
-    _write_marker(spark, f"{slot}/_commits", f"{seq}-{run_id}", attempt)
+    _write_marker(spark, f"{slot}/_commits", f"{seq}-{attempt}")
     return data_path
 
 
-def current_path(spark: SparkSession, root: str, name: str, year: int | None = None) -> str | None:
-    slot = _slot(root, name, year)
+def _current(spark: SparkSession, slot: str) -> tuple[str, str] | None:
+    """The write sequence and data folder of a slot's newest version."""
     markers = _list_names(spark, f"{slot}/_commits")
     if not markers:
         return None
-    fs, _, jvm = _fs(spark, f"{slot}/_commits/{markers[-1]}")
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{slot}/_commits/{markers[-1]}"))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    attempt = reader.readLine()
-    reader.close()
-    return f"{slot}/_data/{attempt}"
+    seq, attempt = markers[-1].split("-", 1)
+    return seq, f"{slot}/_data/{attempt}"
+
+
+def current_path(spark: SparkSession, root: str, name: str, year: int | None = None) -> str | None:
+    newest = _current(spark, _slot(root, name, year))
+    return newest and newest[1]
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
-    """Read the current version of a table; per-year slots are unioned."""
-    whole = current_path(spark, root, name)
+    """Read the current version of a table: the newest whole one with each year written since."""
+    whole = _current(spark, _slot(root, name, None))
+    years = {y: _current(spark, _slot(root, name, y)) for y in published_years(spark, root, name)}
+    later = {y: v[1] for y, v in years.items() if v and (whole is None or v[0] > whole[0])}
+    parts = [spark.read.parquet(path) for path in later.values()]
     if whole is not None:
-        return spark.read.parquet(whole)
-    years = [n.split("=", 1)[1] for n in _list_names(spark, _slot(root, name, None))
-             if n.startswith("payment_year=")]
-    parts = []
-    for y in sorted(years):
-        p = current_path(spark, root, name, int(y))
-        if p is not None:
-            parts.append(p)
+        kept = spark.read.parquet(whole[1])
+        if later:
+            kept = kept.where(~F.coalesce(F.col("payment_year").isin(*later), F.lit(False)))
+        parts.insert(0, kept)
     if not parts:
         return None if schema is None else spark.createDataFrame([], schema)
-    out = spark.read.parquet(parts[0])
-    for p in parts[1:]:
-        out = out.unionByName(spark.read.parquet(p))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
