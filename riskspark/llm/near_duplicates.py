@@ -20,7 +20,7 @@ block, plus n times the classes that stayed apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -149,22 +149,36 @@ def _nearest(members: DataFrame, percent: int, every: bool) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Return the pairs whose whole sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _whole_sets(docs, ends, words).checkpoint()
+    """Return the pairs whose whole sets are similar enough.
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A wider sketch first rules out most unlike pairs of long texts, so that few whole sets move.
+    """
+    def wide(found: np.ndarray) -> bytes:
+        odd = np.bincount((found & np.uint64(8191)).astype(np.int64), minlength=8192) & 1 == 1
+        return np.concatenate(([len(found)], np.packbits(odd).view(np.int64))).tobytes()
+
+    def may_link(x: np.ndarray, y: np.ndarray) -> bool:
+        apart = int(np.bitwise_count(x[1:] ^ y[1:]).sum())
+        return apart * (100 + percent) <= (100 - percent) * int(x[0] + y[0])
+
+    def links(x: np.ndarray, y: np.ndarray) -> bool:
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= percent * (len(x) + len(y) - both)
+
+    near = _compared(pairs, _of_ends(docs, pairs, words, wide), may_link).checkpoint()
+    return _compared(near, _of_ends(docs, near, words, np.ndarray.tobytes), links)
+
+
+def _compared(pairs: DataFrame, traits: DataFrame, keep: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """Return the pairs for which ``keep`` holds of the traits of both ends."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1])
+            read = lambda i: (np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(i))
+            yield batch.filter(pa.array([keep(x, y) for x, y in zip(read(2), read(3), strict=True)], pa.bool_())).select([0, 1])
 
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(links, "a long, b long"))
+    return (pairs.join(traits.select(F.col("node").alias("a"), F.col("trait").alias("x")), "a")
+            .join(traits.select(F.col("node").alias("b"), F.col("trait").alias("y")), "b")
+            .select("a", "b", "x", "y").mapInArrow(kept, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -219,17 +233,17 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     return docs.join(copies, docs[doc_id] == copies["copy of another"], "left_anti")
 
 
-def _whole_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """Return (node, shingles) for ``nodes``, reading their texts again.
+def _of_ends(docs: DataFrame, pairs: DataFrame, words: int, trait: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """Return (node, trait) of the shingles of each end of ``pairs``, reading their texts again.
 
-    A broadcast of at most ``SLOTS`` hash values first leaves out most other texts.
+    A broadcast of at most ``SLOTS`` hash values leaves out most other texts; the few
+    that pass it find no pair later.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
-    slots = nodes.select(slot("node").alias("slot")).distinct()
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(slot("node").alias("slot")).distinct()
     near = docs.withColumn("slot", slot("doc_id")).join(F.broadcast(slots), "slot", "left_semi")
-    sets = map_texts(near, "text", ["doc_id"], "shingles binary",
-                     lambda texts: [[x.tobytes() for x in _sets(texts, words)]])
-    return sets.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    return map_texts(near, "text", ["doc_id"], "trait binary",
+                     lambda texts: [[trait(x) for x in _sets(texts, words)]]).withColumnRenamed("doc_id", "node").checkpoint()
 
 
 def _still_apart(members: DataFrame) -> DataFrame:
