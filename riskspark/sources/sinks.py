@@ -37,6 +37,13 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """Full path, size and time of change of a file or folder."""
+    fs, hpath, _ = _fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    return status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
 def _write_marker(spark: SparkSession, folder: str, name: str) -> None:
     fs, _, jvm = _fs(spark, folder)
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"), False).close()
