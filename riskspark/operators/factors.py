@@ -199,8 +199,8 @@ def _request(family, status, inst, medicaid, dual, orec, code, gender):
                     orec.alias("k_orec"), code.alias("k_code"), gender.alias("k_gender"))
 
 
-def _requests(first: Column, h: Column) -> Column:
-    """The lookup keys one (scored row, held HCC) pair asks for.
+def _requests(first: Column, h: Column, only: list[str] | None) -> Column:
+    """The lookup keys one (scored row, held HCC) pair asks for, of the families ``only`` if given.
 
     Row-level requests (demographic, count, enrollment interactions) come
     with the row's first HCC, or alone when it holds none; per-HCC requests
@@ -220,27 +220,24 @@ def _requests(first: Column, h: Column) -> Column:
     disabled = (F.col("orec") != "Aged") & ~F.col("age_group").isin(*AGED_AGE_GROUPS)
     has = h.isNotNull()
 
-    def when(cond, req):
-        return F.when(F.coalesce(cond, F.lit(False)), req)
-
-    return F.array(
-        when(first, _request("demographic", null, null, null, null, null, null, null)),
-        when(first & not_new & (n > 0),
-             _request("payment_hcc_count", st, inst, med, dual, orec, count, star)),
-        when(first & (F.col("originally_disabled") == "Yes") & (inst == "No"),
-             _request("originally_disabled", st, inst, F.col("medicaid_status"),
-                      F.col("dual_status"), star, star, F.col("gender"))),
-        when(first & is_inst & (F.col("medicaid_status") == "Yes"),
-             _request("institutional_medicaid", st, inst, star, star, star, star, star)),
-        when(has & not_new, _request("disease", st, inst, med, dual, orec, h, star)),
-        when(has & not_new, _request("disease_interaction", st, inst, med, dual, orec, h, star)),
-        when(has & disabled,
-             _request("disabled_interaction", st, inst, star, star, star, h, star)),
-    )
-
-
-def factor_rows(scored: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every factor row of every family, from one explode and one broadcast join.
+    asked = {
+        "demographic": (first, null, null, null, null, null, null, null),
+        "payment_hcc_count": (first & not_new & (n > 0), st, inst, med, dual, orec, count, star),
+        "originally_disabled": (first & (F.col("originally_disabled") == "Yes") & (inst == "No"),
+                                st, inst, F.col("medicaid_status"), F.col("dual_status"), star,
+                                star, F.col("gender")),
+        "institutional_medicaid": (first & is_inst & (F.col("medicaid_status") == "Yes"),
+                                   st, inst, star, star, star, star, star),
+        "disease": (has & not_new, st, inst, med, dual, orec, h, star),
+        "disease_interaction": (has & not_new, st, inst, med, dual, orec, h, star),
+        "disabled_interaction": (has & disabled, st, inst, star, star, star, h, star),
+    }
+    return F.array(*[F.when(F.coalesce(cond, F.lit(False)), _request(name, *key))
+                     for name, (cond, *key) in asked.items() if only is None or name in only])
+
+
+def factor_rows(scored: DataFrame, lookup: DataFrame, only: list[str] | None = None) -> DataFrame:
+    """Every factor row of every family, or of those named, from one explode and one join.
 
     ``lookup`` is ``factor_lookup(coef)``. The demographic request matches
     nothing in the lookup and keeps the
@@ -252,7 +249,7 @@ def factor_rows(scored: DataFrame, lookup: DataFrame) -> DataFrame:
     per_hcc = scored.select(*cols, "originally_disabled",
                             F.posexplode_outer("hccs").alias("_pos", "_h"))
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    exploded = per_hcc.select(*cols, F.explode(_requests(first, F.col("_h"))).alias("r")) \
+    exploded = per_hcc.select(*cols, F.explode(_requests(first, F.col("_h"), only)).alias("r")) \
         .where(F.col("r").isNotNull())
     exploded = exploded.select("*", *[F.col(f"r.{k}").alias(k) for k in LOOKUP_KEYS[1:]]) \
         .drop("r")
@@ -306,11 +303,12 @@ FAMILY_OUTPUT = {
 }
 
 
-def family(rows: DataFrame, name: str) -> DataFrame:
+def family(scored: DataFrame, lookup: DataFrame, name: str) -> DataFrame:
     """The factor rows of one family, with that family's columns."""
-    fams = ["originally_disabled", "institutional_medicaid"] \
+    only = ["originally_disabled", "institutional_medicaid"] \
         if name == "enrollment_interaction" else [name]
-    return rows.where(F.col("family").isin(*fams)).select(*FAMILY_OUTPUT[name])
+    rows = factor_rows(scored, lookup.where(F.col("family").isin(*only)), only)
+    return rows.select(*FAMILY_OUTPUT[name])
 
 
 def risk_factor_ledger(rows: DataFrame) -> DataFrame:

@@ -242,7 +242,8 @@ def continuous_enrollment_spans(spans: DataFrame) -> DataFrame:
     s = (spans.where(F.col("enrollment_end_date").isNull()
                      | (F.col("enrollment_end_date") >= F.col("enrollment_start_date")))
          .select(*MEMBER, F.col("enrollment_start_date").alias("s"),
-                 F.coalesce("enrollment_end_date", far).alias("e"))
+                 F.coalesce("enrollment_end_date", far).alias("e"),
+                 F.col("enrollment_end_date").isNull().alias("open"))
          .distinct())
     w = Window.partitionBy(*MEMBER).orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -251,10 +252,9 @@ def continuous_enrollment_spans(spans: DataFrame) -> DataFrame:
                .withColumn("island", F.sum("new_island").over(
                    w.rowsBetween(Window.unboundedPreceding, 0))))
     merged = islands.groupBy(*MEMBER, "island").agg(
-        F.min("s").alias("span_start_date"), F.max("e").alias("e"),
+        F.min("s").alias("span_start_date"), F.max("e").alias("e"), F.max("open").alias("open"),
         F.count(F.lit(1)).alias("span_count"))
     return merged.select(
         *MEMBER, "span_start_date",
-        F.when(F.col("e") == far, F.lit(None).cast("date")).otherwise(F.col("e"))
-        .alias("span_end_date"),
+        F.when(~F.col("open"), F.col("e")).alias("span_end_date"),
         "span_count")

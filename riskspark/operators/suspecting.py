@@ -49,11 +49,12 @@ def snomed_map(code_lists: DataFrame) -> DataFrame:
             .distinct())
 
 
-def suspect_conditions(conditions: DataFrame, code_lists: DataFrame) -> DataFrame:
+def translated_conditions(conditions: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Diagnoses for suspecting: lower-cased systems, SNOMED translated to ICD-10-CM.
 
     One pass: every row looks up the map only when it is SNOMED-coded; SNOMED
-    rows without a usable target and rows without a system drop out.
+    rows without a usable target and rows without a system drop out. Repeated rows
+    stay, so that later steps can pick their codes before anything is shuffled.
     """
     base = conditions.select(*MEMBER, "claim_id", "recorded_date", "condition_type",
                              F.lower("code_system").alias("code_type"),
@@ -66,8 +67,12 @@ def suspect_conditions(conditions: DataFrame, code_lists: DataFrame) -> DataFram
     return joined.where(keep).select(
         *MEMBER, "claim_id", "recorded_date", "condition_type",
         F.when(snomed, F.lit("icd-10-cm")).otherwise(F.col("code_type")).alias("code_type"),
-        F.when(snomed, F.col("_target")).otherwise(F.col("code")).alias("code"),
-    ).distinct()
+        F.when(snomed, F.col("_target")).otherwise(F.col("code")).alias("code"))
+
+
+def suspect_conditions(conditions: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """The distinct rows of ``translated_conditions``."""
+    return translated_conditions(conditions, code_lists).distinct()
 
 
 def _lab_code() -> tuple[Column, Column]:
@@ -154,7 +159,7 @@ def hcc_coding_history(cwh: DataFrame, as_of_date: str) -> DataFrame:
 
 
 def prior_coding_suspects(cwh: DataFrame, history: DataFrame) -> DataFrame:
-    """One suspect row per distinct coded diagnosis, dated by its history.
+    """One suspect row per coded diagnosis, dated by its history.
 
     A diagnosis without a payer finds no history; it stays, without a date.
     """
@@ -171,7 +176,7 @@ def prior_coding_suspects(cwh: DataFrame, history: DataFrame) -> DataFrame:
                     F.lit("Prior coding history").alias("reason"),
                     text.alias("contributing_factor"),
                     F.coalesce("last_billed", "last_recorded").alias("suspect_date"),
-                    "current_year_billed").distinct()
+                    "current_year_billed")
 
 
 # -- rule helpers ------------------------------------------------------------------
@@ -190,9 +195,10 @@ def _with_billed(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFr
 
 def _finish(rows: DataFrame, hcc_catalog: DataFrame, history: DataFrame,
             keys: list[str] | None = None) -> DataFrame:
+    """Distinct suspects, each once for every history row that matches it on ``keys``."""
     keys = MEMBER if keys is None else keys
-    out = _with_billed(_v28_only(rows, hcc_catalog), history, keys)
-    return out.select(*SUSPECT_COLUMNS).distinct()
+    out = _with_billed(_v28_only(rows.distinct(), hcc_catalog), history, keys)
+    return out.select(*SUSPECT_COLUMNS)
 
 
 # -- rules ------------------------------------------------------------------------
@@ -308,10 +314,13 @@ def _numeric_observations(observation: DataFrame, code_lists: DataFrame,
 
 def obesity_suspects(observation: DataFrame, suspect_conds: DataFrame, code_lists: DataFrame,
                      hcc_catalog: DataFrame, history: DataFrame) -> DataFrame:
-    """HCC 48 from BMI alone (40+) or with a related condition in the same year."""
+    """HCC 48 from BMI alone (40+) or with a related condition in the same year.
+
+    Results below 30 count in no rule and go before the join.
+    """
     bmi = _numeric_observations(observation, code_lists, "bmi").select(
         "person_id", "data_source", "observation_date", "value",
-        F.year("observation_date").alias("_year"))
+        F.year("observation_date").alias("_year")).where("value >= 30").distinct()
     related = concept_codes(code_lists, "obstructive sleep apnea", "diabetes",
                             "essential hypertension")
     conds = (_in_concepts(suspect_conds, related)
@@ -405,9 +414,10 @@ def medication_suspects(meds: DataFrame, code_lists: DataFrame, hcc_catalog: Dat
 # -- lists ------------------------------------------------------------------------
 
 def suspect_list_all(streams: list[DataFrame]) -> DataFrame:
-    out = streams[0].select(*SUSPECT_COLUMNS)
+    """The distinct suspects of each rule, one rule after another."""
+    out = streams[0].select(*SUSPECT_COLUMNS).distinct()
     for s in streams[1:]:
-        out = out.unionByName(s.select(*SUSPECT_COLUMNS))
+        out = out.unionByName(s.select(*SUSPECT_COLUMNS).distinct())
     return out
 
 

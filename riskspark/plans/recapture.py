@@ -62,7 +62,7 @@ class Recapture:
 
     @cached_property
     def coded(self) -> DataFrame:
-        return rc.coded_hccs(self.suspecting.conditions_with_hcc,
+        return rc.coded_hccs(self.suspecting.coded,
                              self.scoring.eligible_diagnoses)
 
     @cached_property

@@ -134,6 +134,10 @@ class Scoring:
     def factor_rows(self) -> DataFrame:
         return fx.factor_rows(self.scored, self.factor_lookup)
 
+    def family(self, name: str) -> DataFrame:
+        """The factor rows of one coefficient family."""
+        return fx.family(self.scored, self.factor_lookup, name)
+
     @cached_property
     def ledger(self) -> DataFrame:
         return fx.risk_factor_ledger(self.factor_rows)
@@ -301,27 +305,27 @@ def demographic_factors(spark: SparkSession, root: str) -> DataFrame:
 
 def disease_factors(spark: SparkSession, root: str) -> DataFrame:
     """One disease coefficient per surviving HCC of scored members."""
-    return fx.family(scoring(spark, root).factor_rows, "disease")
+    return scoring(spark, root).family("disease")
 
 
 def disease_interaction_factors(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients for listed HCC pairs that a member holds both of."""
-    return fx.family(scoring(spark, root).factor_rows, "disease_interaction")
+    return scoring(spark, root).family("disease_interaction")
 
 
 def disabled_interaction_factors(spark: SparkSession, root: str) -> DataFrame:
     """Disabled-by-HCC coefficients for disabled members under 65."""
-    return fx.family(scoring(spark, root).factor_rows, "disabled_interaction")
+    return scoring(spark, root).family("disabled_interaction")
 
 
 def enrollment_interaction_factors(spark: SparkSession, root: str) -> DataFrame:
     """Originally-disabled and institutional-Medicaid coefficients."""
-    return fx.family(scoring(spark, root).factor_rows, "enrollment_interaction")
+    return scoring(spark, root).family("enrollment_interaction")
 
 
 def hcc_count_factors(spark: SparkSession, root: str) -> DataFrame:
     """Coefficient for the number of HCCs a member holds."""
-    return fx.family(scoring(spark, root).factor_rows, "payment_hcc_count")
+    return scoring(spark, root).family("payment_hcc_count")
 
 
 def patient_risk_factors_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -95,10 +95,10 @@ rows AS (
 ),
 descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog
           WHERE model_version = 'HCC-V28' AND hcc_description IS NOT NULL)
-SELECT DISTINCT r.person_id, r.payer, r.data_source, 'HCC-V28' AS model_version, '48' AS hcc_code,
+SELECT r.person_id, r.payer, r.data_source, 'HCC-V28' AS model_version, '48' AS hcc_code,
        descr.hcc_description, 'Observation suspect' AS reason, r.contributing_factor,
        r.suspect_date, h.current_year_billed
-FROM rows r
+FROM (SELECT DISTINCT * FROM rows) r
 JOIN descr ON descr.hcc_code = '48'
 LEFT JOIN hist h ON h.person_id = r.person_id AND h.data_source = r.data_source
  AND h.model_version = 'HCC-V28' AND h.hcc_code = '48'

@@ -39,20 +39,25 @@ class Suspecting:
 
     @cached_property
     def conditions(self) -> DataFrame:
-        return su.suspect_conditions(self.inputs.conditions, self.code_lists).persist()
+        return su.translated_conditions(self.inputs.conditions, self.code_lists)
 
     @cached_property
     def conditions_with_hcc(self) -> DataFrame:
         hmap = self.inputs.derived("hcc_map", lambda i: dx.hcc_map(i.reference("icd_hcc_map")))
-        return su.conditions_with_hcc(self.conditions, hmap, self.catalog).persist()
+        return su.conditions_with_hcc(self.conditions, hmap, self.catalog)
+
+    @cached_property
+    def coded(self) -> DataFrame:
+        """``conditions_with_hcc`` for the jobs that read it twice; far smaller than the feed."""
+        return self.conditions_with_hcc.persist()
 
     @cached_property
     def history(self) -> DataFrame:
-        return su.hcc_coding_history(self.conditions_with_hcc, self.as_of_date).persist()
+        return su.hcc_coding_history(self.coded, self.as_of_date).persist()
 
     @cached_property
     def prior(self) -> DataFrame:
-        return su.prior_coding_suspects(self.conditions_with_hcc, self.history)
+        return su.prior_coding_suspects(self.coded, self.history)
 
     @cached_property
     def comorbidity(self) -> DataFrame:
@@ -128,7 +133,7 @@ def staged_claim_conditions(spark: SparkSession, root: str) -> DataFrame:
 
 def suspect_conditions(spark: SparkSession, root: str) -> DataFrame:
     """Diagnoses staged for suspecting, SNOMED translated."""
-    return suspecting(spark, root).conditions
+    return suspecting(spark, root).conditions.distinct()
 
 
 def conditions_with_hcc(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from riskspark.operators import members as mb
+from riskspark.operators import quality
 from riskspark.operators import recapture as rc
 from riskspark.operators import suspecting as su
 from riskspark.sources import sinks
@@ -71,3 +73,39 @@ def test_newest_version_of_a_table_wins(spark, scratch_dir):
         assert read() == [(2024, "b"), (2025, "c")]
     rows((2025, "stopped")).write.parquet(f"{scratch_dir}/t/payment_year=2025/_data/stopped")  # no marker followed
     assert read() == [(2024, "b"), (2025, "c")]
+
+
+def test_last_calendar_date_is_no_open_span(spark):
+    last = dt.date(9999, 12, 31)
+    spans = spark.createDataFrame(
+        [("dated", dt.date(2024, 1, 1), last), ("open", dt.date(2024, 1, 1), last), ("open", dt.date(2025, 1, 1), None),
+         ("apart", dt.date(2024, 1, 1), dt.date(2024, 1, 31)), ("apart", dt.date(2024, 2, 2), dt.date(2024, 2, 3))],
+        "person_id string, enrollment_start_date date, enrollment_end_date date").selectExpr("*", "'p' AS payer", "'s' AS data_source")
+    found = mb.continuous_enrollment_spans(spans).select("person_id", "span_start_date", "span_end_date", "span_count").collect()
+    assert {tuple(r) for r in found} == {
+        ("dated", dt.date(2024, 1, 1), last, 1), ("open", dt.date(2024, 1, 1), None, 2),
+        ("apart", dt.date(2024, 1, 1), dt.date(2024, 1, 31), 1), ("apart", dt.date(2024, 2, 2), dt.date(2024, 2, 3), 1)}
+
+
+def test_screen_suspect_appears_once_for_each_history_row(spark):
+    day = dt.date(2025, 3, 1)
+    screens = spark.createDataFrame(
+        [("o1", "a", day, "16"), ("o1", "a", day, "16"), ("o2", "b", day, "15"), ("o3", "c", day, "14")],
+        "observation_id string, person_id string, observation_date date, result string").selectExpr(
+        "*", "'s' AS data_source", "'LOINC' AS normalized_code_type", "'1' AS normalized_code",
+        "NULL AS source_code_type", "NULL AS source_code")
+    codes = spark.createDataFrame([("Depression assessment (PHQ-9)", "loinc", "1")], "list_name string, code_system string, code string")
+    catalog = spark.createDataFrame([("HCC-V28", "155", "Depression")], "model_version string, hcc_code string, hcc_description string")
+    history = spark.createDataFrame(
+        [("a", "p", True), ("a", "q", True), ("a", None, False)], "person_id string, payer string, current_year_billed boolean"
+    ).selectExpr("*", "'s' AS data_source", "'HCC-V28' AS model_version", "'155' AS hcc_code")
+    found = su.depression_screen_suspects(screens, codes, catalog, history)
+    flags = lambda df: sorted((r.person_id, str(r.current_year_billed)) for r in df.collect())
+    assert flags(found) == [("a", "False"), ("a", "True"), ("a", "True"), ("b", "None")]
+    assert flags(su.suspect_list_all([found])) == [("a", "False"), ("a", "True"), ("b", "None")]
+
+
+def test_duplicate_keys_count_copies_and_distinct_rows(spark):
+    rows = spark.createDataFrame([("a", None, 1), ("a", None, 1), ("a", None, 2), ("a", "x", 1), (None, "x", 1)], "k string, l string, v int")
+    found = quality.duplicate_keys(rows, "t", ["k", "l"]).collect()
+    assert [tuple(r) for r in found] == [("t", "a|", 3, 2)]
