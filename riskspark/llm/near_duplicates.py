@@ -86,7 +86,7 @@ def _sketches(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
             n = len(found)
             prefix, bits = None, None
             needed = -(-percent * n // 100)
-            if n > needed:  # else only an equal set is similar enough
+            if 100 * n >= percent * (n + 1):  # else not even a set of one more shingle is similar enough
                 order = (levels[found >> np.uint64(44)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
                 prefix = np.sort(order)[:n - needed + 1].astype(np.int64)
                 bits = np.packbits(np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512) & 1 == 1).tobytes()

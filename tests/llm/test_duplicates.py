@@ -33,6 +33,8 @@ def test_near_duplicates_equal_brute_force(spark, words):
                 copy[draw.randrange(len(copy))] = "edit%d" % draw.randrange(50)
             texts[len(texts)] = " ".join(copy)
     texts |= {50: None, 51: "", 52: "one", 53: "ONE", 54: "one two"}
+    for n in (7, 8, 10, 11):  # and one word more: the fewest shingles at which unequal sets link, and one fewer
+        texts |= {100 + n: words(n, 100 + n), 200 + n: words(n, 100 + n) + " more"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     for size, percent in ((3, 90), (5, 80)):
         found = {r.doc_id: r.component_id for r in near_duplicates(docs, words=size, percent=percent).collect()}
