@@ -1,8 +1,8 @@
 """Quality rules: counts of a text, then its divergence from language references.
 
 A text that passes the counting rules is compared with references learned from
-the whole corpus: for each language the shares of character classes and of
-common short words. The Jensen-Shannon distance to the nearest language decides;
+the whole corpus: for each language the shares of character classes, and those of
+common short words and of all other words. The Jensen-Shannon distance to the nearest language decides;
 each comparison is left out for texts too short to have a stable histogram.
 """
 
@@ -21,10 +21,12 @@ from riskspark.llm.hashing import shingle_hashes, word_hashes
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Histograms of fewer characters or common words than this decide nothing.
-MIN_CHARS, MIN_COMMON = 200, 100
+#: Class histograms of fewer characters decide nothing, nor do word histograms of fewer than MIN_WORDS words.
+MIN_CHARS = 200
+#: Common words that a text of its length should have fewer times than this are counted together.
+MIN_EXPECTED = 5
 #: Class histograms of short texts scatter more, so their limit is higher by CLASS_SLACK / characters.
-MAX_CLASS_DISTANCE, CLASS_SLACK, MAX_WORD_DISTANCE = 0.14, 50, 0.65
+MAX_CLASS_DISTANCE, CLASS_SLACK, MAX_WORD_DISTANCE = 0.14, 50, 0.2
 #: Longest word, in bytes, that can be a common word, and how many each reference has.
 COMMON_BYTES, COMMON_WORDS = 5, 100
 #: References are kept for this many languages, those with most documents.
@@ -64,7 +66,8 @@ class Judge:
         words = sorted({w for r in references.values() for w in r["word"]})
         self.place = {w.encode(): i for i, w in enumerate(words)}
         self.classes = np.array([[r["class"].get(c, 0) for c in CLASSES] for r in references.values()], float)
-        self.words = np.array([[r["word"].get(w, 0) for w in words] for r in references.values()], float)
+        self.words = np.array([[r["word"].get(w, 0) for w in words] for r in references.values()], float).reshape(len(references), len(words))
+        self.others = np.array([r["all"]["words"] for r in references.values()], float) - self.words.sum(1)
 
     def distances(self, body: str) -> tuple[str | None, float | None, float | None]:
         """Return the nearest language and the distances by class and by word; None: too short to tell."""
@@ -72,12 +75,20 @@ class Judge:
             return None, None, None
         raw = body.encode("utf-8", "surrogatepass")
         place = self.place
-        seen = np.bincount([place[w] for w in raw.lower().split() if w in place], minlength=len(place))
+        words = raw.lower().split()
+        seen = np.bincount([place[w] for w in words if w in place], minlength=len(place))
         classes = _classes(raw)
         by_class = [_distance(classes, c) for c in self.classes]
         near = int(np.argmax(self.words @ seen / self.words.sum(1).clip(1))) if seen.any() else int(np.argmin(by_class))
         return (self.names[near], by_class[near] if classes.sum() >= MIN_CHARS else None,
-                _distance(seen, self.words[near]) if seen.sum() >= MIN_COMMON else None)
+                self._word_distance(seen, len(words), near) if len(words) >= MIN_WORDS else None)
+
+    def _word_distance(self, seen: np.ndarray, n: int, near: int) -> float:
+        usual, others = self.words[near], self.others[near]
+        often = usual * n >= MIN_EXPECTED * (usual.sum() + others)
+        rarer = ~often & (usual > 0)
+        counts = [*seen[often], seen[rarer].sum()]
+        return _distance(np.array([*counts, n - sum(counts)]), np.array([*usual[often], usual[rarer].sum(), others]))
 
     @staticmethod
     def accepts(body: str, by_class: float | None, by_word: float | None) -> bool:
@@ -100,16 +111,19 @@ def _learn(labelled: DataFrame, before: dict) -> dict:
     judge = Judge(before)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, words = {}, {}
+        classes, words, totals = {}, {}, Counter()
         for batch in batches:
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if not judge.accepts(body, *judge.distances(body)[1:]):
                     continue
                 raw = body.encode("utf-8", "surrogatepass")
                 classes[name] = classes.get(name, 0) + _classes(raw)
-                words.setdefault(name, Counter()).update([w for w in raw.lower().split() if len(w) <= COMMON_BYTES])
+                found = raw.lower().split()
+                totals[name] += len(found)
+                words.setdefault(name, Counter()).update([w for w in found if len(w) <= COMMON_BYTES])
         rows = [(k, "class", c, int(n)) for k, v in classes.items() for c, n in zip(CLASSES, v, strict=True)]
         rows += [(k, "word", w.decode("utf-8", "replace"), n) for k, v in words.items() for w, n in v.items() if _is_word(w)]
+        rows += [(k, "all", "words", n) for k, n in totals.items()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.string(), pa.int64()))],
             names=["lang", "kind", "key", "n"])
@@ -122,7 +136,7 @@ def _learn(labelled: DataFrame, before: dict) -> dict:
             .join(largest, "lang").collect())
     found: dict[str, dict[str, dict[str, int]]] = {}
     for r in sorted(rows, key=lambda r: (r["lang"], r["kind"], r["rank"])):
-        found.setdefault(r["lang"], {"class": {}, "word": {}})[r["kind"]][r["key"]] = r["n"]
+        found.setdefault(r["lang"], {"class": {}, "word": {}, "all": {}})[r["kind"]][r["key"]] = r["n"]
     return found
 
 

@@ -128,3 +128,11 @@ def test_quality_rule_counts(spark, odd_docs, no_docs):
     assert (rows.n_words, rows.word_chars, rows.n_symbols, rows.n_dup_lines, rows.n_repeat_words, rows.base_failed, rows.kept) == (10, 12, 3, 1, 6, True, False)
     found = quality_rules.quality_rules(odd_docs, quality_rules.learn_references(odd_docs))
     assert found.count() == odd_docs.count() and quality_rules.learn_references(no_docs) == {}
+
+
+def test_quality_rules_reject_text_without_common_words(spark, words):
+    usual = [(i, words(300, i), "xx") for i in range(20)]
+    unusual = [(100 + n, words(n, n).translate(str.maketrans("kalomirutesn", "bydfgchjpqvw")), None) for n in (60, 300)]
+    docs = spark.createDataFrame(usual + unusual, "doc_id int, text string, lang string")
+    found = {r.doc_id: r for r in quality_rules.quality_rules(docs, quality_rules.learn_references(docs)).collect()}
+    assert all(r.kept == (i < 100) and not r.base_failed for i, r in found.items())
