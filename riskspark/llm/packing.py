@@ -10,6 +10,7 @@ of a shard is not full, and that one is cut into windows whose lengths are power
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ REMEMBERED = 400_000
 TERMS, COMMON = 64, 0.1
 K1, B = 1.2, 0.75
 MARKS = ".,;:!?"
+#: Characters that split() takes for white space and tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -47,8 +50,9 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.before: dict[str, bytes] = {}
+        added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
         apart = self._encode("a ." * 2) == (self._encode("a") + self._encode(".")) * 2
         if not apart:
             raise ValueError("packing needs a tokenizer that drops white space")
@@ -80,7 +84,12 @@ class WordTokens(dict):
 
     def ids(self, text: str | None) -> np.ndarray:
         """Return the text's ids and the one that ends a document."""
-        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").split())) + END_OF_DOCUMENT.to_bytes(4, "little"), "<u4")
+        text = text or ""
+        if any(x in text for x in SEPARATORS) or self.added.search(text):  # its words alone may give other ids
+            found = self._encode(text)
+        else:
+            found = b"".join(map(self.__getitem__, text.split()))
+        return np.frombuffer(found + END_OF_DOCUMENT.to_bytes(4, "little"), "<u4")
 
 
 @lru_cache(maxsize=1)

@@ -34,6 +34,16 @@ def test_packing_covers_each_token_once(odd_docs, no_docs, tokenizer_dir):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_word_tokens_equal_the_tokenizer(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    encode, tokens = Tokenizer.from_file(path), packing.WordTokens(path)
+    # made up for the test: separators and the tokenizer's own marks within text
+    for text in ("a\x1cb", "a \x1f b\x85c\u2003d", "One<|endoftext|>two", "End. <|endoftext|>", "<|ENDOFTEXT|> It's", "Plain text, it's."):
+        assert tokens.ids(text).tolist() == encode.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_packing_places_like_documents_together():
     subjects = [np.arange(100 * (i % 20), 100 * (i % 20) + 50, dtype="<u4") for i in range(60)]
     first = {doc for doc, _, _, sequence, _ in packing.pack_shard(subjects, window=128) if sequence == 0}
