@@ -29,8 +29,6 @@ END_OF_DOCUMENT = 2
 SHARD = 3_000_000
 #: Words whose tokens each worker remembers.
 REMEMBERED = 400_000
-#: Terms of a seed that are looked up, its rarest, and the largest share of a shard that a term may be in.
-TERMS, COMMON = 64, 0.1
 K1, B = 1.2, 0.75
 MARKS = ".,;:!?"
 #: Characters that split() takes for white space and tokenizers do not.
@@ -113,11 +111,9 @@ class Index:
         self.size = len(ids)
 
     def neighbours(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Return the unused documents that share rare terms with ``ids``, best first."""
+        """Return the unused documents that share terms with ``ids``, best first."""
         at = np.searchsorted(self.terms, np.unique(ids))
-        spread = self.spread[at]
-        at = at[(spread > 1) & (spread <= max(2, COMMON * self.size))]
-        at = at[np.argsort(self.spread[at], kind="stable")[:TERMS]]
+        at = at[self.spread[at] > 1]
         if not len(at):
             return at
         lists = np.concatenate([np.arange(self.starts[i], self.starts[i] + self.spread[i]) for i in at])
@@ -145,7 +141,7 @@ def pack_shard(ids: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, i
         unused[doc] = False
         start = 0
         while start < len(ids[doc]):
-            if filled == 0:  # a new window: what it begins with is its seed
+            if filled == 0 and len(ids[doc]) - start <= room:  # a new window that its seed does not overflow
                 queue = index.neighbours(ids[doc][start:], unused)[::-1].tolist()
             length = min(room - filled, len(ids[doc]) - start)
             pieces.append((doc, start, length, sequence, filled))

@@ -48,6 +48,17 @@ def test_packing_places_like_documents_together():
     subjects = [np.arange(100 * (i % 20), 100 * (i % 20) + 50, dtype="<u4") for i in range(60)]
     first = {doc for doc, _, _, sequence, _ in packing.pack_shard(subjects, window=128) if sequence == 0}
     assert first == {0, 20, 40}
+    copies = [np.arange(100 * (i % 4), 100 * (i % 4) + 50, dtype="<u4") for i in range(40)]
+    sequences = {}
+    for doc, _, _, sequence, _ in packing.pack_shard(copies, window=500):
+        sequences.setdefault(sequence, set()).add(doc % 4)
+    assert [sequences[i] for i in range(4)] == [{0}, {1}, {2}, {3}]
+
+
+def test_packing_looks_up_all_terms_of_a_long_seed():
+    seed, other = np.arange(200, dtype="<u4"), np.arange(1000, 1100, dtype="<u4")
+    docs = [seed, other, other + 200, seed[:100], seed[100:], seed[100:]]
+    assert {doc for doc, _, _, sequence, _ in packing.pack_shard(docs, window=500) if sequence == 0} == {0, 3, 4, 5}
 
 
 def test_pieces_equal_the_library_and_decode(odd_docs, no_docs, tokenizer_dir):
