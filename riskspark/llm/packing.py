@@ -1,7 +1,8 @@
 """Pack documents into fixed windows of tokens, next to documents on like subjects.
 
-Each task takes the documents of its partition in shards of bounded size and builds a BM25 inverted index of
-each. The next document that is not yet used seeds a window; the index returns
+Documents are first ordered by the terms that set them most apart from the whole corpus, so that like
+ones lie together wherever they were stored. Each task then takes its part of that order in shards of bounded
+size and builds a BM25 inverted index of each. The next document that is not yet used seeds a window; the index returns
 its nearest unused neighbours, which fill the window in that order. The one that
 crosses the end is cut there and seeds the next window. So only the last window
 of a shard is not full, and that one is cut into windows whose lengths are powers of two.
@@ -20,9 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskspark.llm.batches import map_texts
+from riskspark.session import ensure_checkpoint_dir
+
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 #: Tokens of a shard, about; a longer document is a shard of its own.
@@ -30,6 +35,8 @@ SHARD = 3_000_000
 #: Words whose tokens each worker remembers.
 REMEMBERED = 400_000
 K1, B = 1.2, 0.75
+#: Terms by which documents are ordered, those that count most first.
+SUBJECT_TERMS = 4
 MARKS = ".,;:!?"
 #: Characters that split() takes for white space and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -96,18 +103,25 @@ def _word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
+def _rarity(spread: np.ndarray, docs: int) -> np.ndarray:
+    return np.log1p((docs - spread + 0.5) / (spread + 0.5))
+
+
 class Index:
-    """BM25 scores of a shard's documents, by inverted lists of token ids."""
+    """BM25 scores of a shard's documents, by inverted lists of token ids.
+
+    ``rarity`` has the weight of each id in the whole corpus; without it the shard is the corpus.
+    """
 
-    def __init__(self, ids: list[np.ndarray]):
+    def __init__(self, ids: list[np.ndarray], rarity: np.ndarray | None = None):
         sizes = np.array([len(x) for x in ids])
         pairs = np.repeat(np.arange(len(ids)), sizes).astype(np.int64) | (np.concatenate(ids).astype(np.int64) << 32)
         pairs, times = np.unique(pairs, return_counts=True)
         terms, docs = pairs >> 32, pairs & 0xFFFFFFFF
         self.terms, self.starts, self.spread = np.unique(terms, return_index=True, return_counts=True)
         self.docs = docs
-        rarity = np.log1p((len(ids) - self.spread + 0.5) / (self.spread + 0.5))
-        self.gain = np.repeat(rarity, self.spread) * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[docs] / sizes.mean()))
+        weight = _rarity(self.spread, len(ids)) if rarity is None else rarity[self.terms]
+        self.gain = np.repeat(weight, self.spread) * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[docs] / sizes.mean()))
         self.size = len(ids)
 
     def neighbours(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
@@ -122,9 +136,9 @@ class Index:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def pack_shard(ids: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
+def pack_shard(ids: list[np.ndarray], window: int = WINDOW, rarity: np.ndarray | None = None) -> list[tuple[int, int, int, int, int]]:
     """Return pieces (document, start, length, sequence, offset); each token lies in one piece."""
-    index, unused = Index(ids), np.ones(len(ids), bool)
+    index, unused = Index(ids, rarity), np.ones(len(ids), bool)
     pieces, sequence, filled, seed = [], 0, 0, 0
     queue: list[int] = []
     total = sum(map(len, ids))
@@ -155,23 +169,69 @@ def _next_window(left: int, window: int) -> int:
     return window if left >= window else 1 << max(0, left.bit_length() - 1)
 
 
+def corpus_rarity(encoded: DataFrame) -> np.ndarray:
+    """Return the BM25 weight of each token id over all rows of ``encoded``; 0 for ids of one document only."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, docs = np.zeros(0, np.int64), 0
+        for batch in batches:
+            for ids in _read(batch.column(1)):
+                found = np.unique(ids)
+                if found[-1] >= len(seen):
+                    seen = np.pad(seen, (0, int(found[-1]) + 1 - len(seen)))
+                seen[found] += 1
+                docs += 1
+        terms = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *terms]), pa.array([docs, *seen[terms]])], names=["term", "n"])
+
+    counts = dict(encoded.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
+    docs = counts.pop(-1, 0)
+    spread = np.zeros(max(counts, default=0) + 1)
+    spread[list(counts)] = list(counts.values())
+    return np.where(spread > 1, _rarity(spread, docs), 0)
+
+
+def subject(ids: np.ndarray, rarity: np.ndarray) -> bytes:
+    """Return the terms that count most in a document, as bytes in order of their weight."""
+    terms, times = np.unique(ids, return_counts=True)
+    weight = rarity[terms] * times / (times + K1)
+    return terms[np.argsort(-weight, kind="stable")[:SUBJECT_TERMS]].astype(">u4").tobytes()
+
+
+def by_subject(encoded: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Order documents by subject over all partitions; one subject may fill several."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([subject(ids, rarity) for ids in _read(batch.column(1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=["doc", "ids", "subject"])
+
+    named = encoded.mapInArrow(name, T.StructType([*encoded.schema.fields, T.StructField("subject", T.BinaryType())]))
+    order = ["subject", F.xxhash64("doc")]
+    return named.repartitionByRange(*order).sortWithinPartitions(*order).select("doc", "ids")
+
+
+def _read(column: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(x.as_buffer(), "<u4") for x in column)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return every piece of every row's tokens and its place in a sequence.
 
     ``tokenizer`` is the path of a tokenizers file on every executor. A document's tokens are those of its text, none if
     it is null, and an end-of-document id. start, length and doc_tokens count tokens; ids_crc32 is the
-    checksum of the piece's ids as little-endian 32-bit numbers. Rows are packed where they
-    lie, without a shuffle.
+    checksum of the piece's ids as little-endian 32-bit numbers.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
+    encoded = map_texts(docs.select(docs[doc_id].alias("doc"), docs[text].alias("text")), "text", ["doc"], "ids binary",
+                        lambda texts: [[_word_tokens(tokenizer).ids(x).tobytes() for x in texts]]).checkpoint()
+    rarity = corpus_rarity(encoded)
     made = T.StructType.fromDDL(PIECES)
     result = T.StructType([docs.schema[doc_id]] + made.fields)
     types = to_arrow_schema(made).types
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _word_tokens(tokenizer)
         first = TaskContext.get().partitionId() << 36
-        for names, ids in _shards(batches, encoder):
-            pieces = pack_shard(ids)
+        for names, ids in _shards(batches):
+            pieces = pack_shard(ids, rarity=rarity)
             checks = [zlib.crc32(ids[d][s:s + n].tobytes()) for d, s, n, _, _ in pieces]
             doc, start, length, sequence, offset = np.array(pieces).T
             columns = [start, length, checks, [len(ids[d]) for d in doc], sequence + first, offset]
@@ -179,15 +239,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([names.take(pa.array(doc))] + [pa.array(x, t) for x, t in zip(columns, types, strict=True)],
                                              names=result.names)
 
-    return docs.select(docs[doc_id], docs[text]).mapInArrow(rows, result)
+    return by_subject(encoded, rarity).mapInArrow(rows, result)
 
 
-def _shards(batches: Iterator[pa.RecordBatch], encoder: WordTokens) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     names, ids, size = [], [], 0
     for batch in batches:
         begin = 0
-        for i, text in enumerate(batch.column(1)):
-            found = encoder.ids(text.as_py())
+        for i, found in enumerate(_read(batch.column(1))):
             if size and size + len(found) > SHARD:
                 yield pa.concat_arrays(names + [batch.column(0).slice(begin, i - begin)]), ids
                 names, ids, size, begin = [], [], 0, i

@@ -55,6 +55,16 @@ def test_packing_places_like_documents_together():
     assert [sequences[i] for i in range(4)] == [{0}, {1}, {2}, {3}]
 
 
+def test_packing_brings_like_documents_of_all_partitions_together(spark, words, tokenizer_dir):
+    subjects = [words(30, i) for i in range(8)]
+    rows = [(i, " ".join([subjects[i // 8]] * 20)) for i in range(64)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartitionByRange(8, F.col("doc_id") % 8)
+    homes = {}
+    for r in packing.pack_documents(docs, os.path.join(tokenizer_dir, "word_bpe_49k.json")).collect():
+        homes.setdefault(r.doc_id // 8, set()).add(r.sequence_id >> 36)
+    assert sum(map(len, homes.values())) <= 8 + 7  # each border between partitions parts one subject at most
+
+
 def test_packing_looks_up_all_terms_of_a_long_seed():
     seed, other = np.arange(200, dtype="<u4"), np.arange(1000, 1100, dtype="<u4")
     docs = [seed, other, other + 200, seed[:100], seed[100:], seed[100:]]
