@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import chunk_dedup, html_text, language, near_duplicates, packing, pieces, quality_model, quality_rules
+from riskspark.llm import chunk_dedup, html_text, language, near_duplicates, packing, pieces, quality_model, quality_rules, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -73,3 +73,11 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Apply counting rules and language references to all documents."""
     docs = _table(spark, folder, "documents")
     return quality_rules.quality_rules(docs, quality_rules.learn_references(docs))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of all documents, by a model that never saw the labels of a quarter of them."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.learn_toxicity(docs, _table(spark, folder, "labels"), _part(4) != 2)
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", (_part(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
