@@ -22,17 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.batches import map_texts, runs
+from riskspark.llm.batches import map_texts
 from riskspark.session import ensure_checkpoint_dir
 
 #: Labelled texts that the model is fitted on, about, at most.
-SAMPLE = 40_000
+SAMPLE = 20_000
 #: Code points of a lexicon entry, with the space that ends a whole word.
 SHORTEST, LONGEST = 3, 14
 #: Clean texts that must use a phrase, and no toxic one, before it excuses a word.
 EXCUSED = 3
 #: Lexicon entries in a toxic text that explain its label.
 EXPLAINED = 3
+#: Terms that a task counts before it passes the counts on.
+HELD = 500_000
 
 #: Letters of other alphabets, and digits and signs, that pass for the Latin letter below them.
 _SEEN = "авсԁеցһіјкӏмոорԛгѕтцѵԝхуᴢαβεικνορτυχωγηıł0134578@$€"
@@ -139,20 +141,24 @@ def _beginnings(text: str | None) -> set[str]:
     return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
 
 
+def _counts(clean: Counter, toxic: Counter) -> pa.RecordBatch:
+    terms = list(clean.keys() | toxic.keys())
+    return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array([toxic[t] for t in terms], pa.int64()),
+                                       pa.array([clean[t] for t in terms], pa.int64())], names=["term", "toxic", "clean"])
+
+
 def _count(rows: DataFrame, find) -> DataFrame:
     """Return (term, toxic, clean): how many texts of each kind have each term that ``find`` gives for a text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter(), Counter()
         for batch in batches:
-            texts, toxic = batch.column("text").to_pylist(), batch.column("toxic").to_pylist()
-            for start, end in runs([x or "" for x in texts]):
-                found = Counter(), Counter()
-                for text, kind in zip(texts[start:end], toxic[start:end]):
-                    found[kind].update(find(text))
-                terms = list(found[0].keys() | found[1].keys())
-                yield pa.RecordBatch.from_pydict({
-                    "term": terms, "toxic": pa.array([found[1][t] for t in terms], pa.int64()),
-                    "clean": pa.array([found[0][t] for t in terms], pa.int64())})
+            for text, kind in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                found[kind].update(find(text))
+                if len(found[0]) + len(found[1]) > HELD:
+                    yield _counts(*found)
+                    found = Counter(), Counter()
+        yield _counts(*found)
 
     counted = rows.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long")
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -171,9 +177,9 @@ def _choose_entries(rows: DataFrame, n_toxic: int, n_texts: int) -> tuple[tuple[
     a text with many copies would be chosen.
     """
     usual = n_toxic / n_texts
-    counted = _count(rows, _beginnings)
+    counted = _count(rows, _beginnings).where("toxic > 1").checkpoint()
     least = float(np.log(max(2, counted.count())))
-    told = counted.where((F.col("toxic") > 1) & (F.col("toxic") > max(0.5, usual) * (F.col("toxic") + F.col("clean")))).collect()
+    told = counted.where((F.col("toxic") > max(0.5, usual) * (F.col("toxic") + F.col("clean")))).collect()
     ranked = sorted(((_surprise(r.toxic, r.clean, usual), len(r.term.rstrip()), -len(r.term), r.term, r.clean) for r in told), reverse=True)
     apart: dict[str, int] = {}
     begun: set[str] = set()
