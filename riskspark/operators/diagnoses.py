@@ -62,13 +62,15 @@ def in_service_year(year: int):
 
 
 def eligible_claim_lines(medical_claim: DataFrame, cpt: DataFrame, periods: DataFrame,
-                         distinct: bool = True, collection_year: int | None = None) -> DataFrame:
+                         distinct: bool = True, collection_year: int | None = None,
+                         also: tuple[str, ...] = ()) -> DataFrame:
     """Claim lines whose diagnoses may count for risk scoring.
 
     Professional lines need an eligible procedure code; institutional lines
     are inpatient by bill type, or outpatient by bill type plus procedure
     code. ``cpt`` and ``periods`` are small and broadcast. With
-    ``collection_year`` only that year's lines are read.
+    ``collection_year`` only that year's lines are read. ``also`` names more
+    columns of the claim table to keep.
     """
     years = F.broadcast(periods.select("collection_year").distinct())
     sd = F.coalesce("claim_end_date", "claim_start_date")
@@ -77,7 +79,7 @@ def eligible_claim_lines(medical_claim: DataFrame, cpt: DataFrame, periods: Data
     lines = (medical_claim
              .select("claim_id", "claim_line_number", "person_id", "payer", "data_source",
                      "claim_type", "bill_type_code", "hcpcs_code",
-                     sd.alias("service_date"))
+                     sd.alias("service_date"), *also)
              .withColumn("collection_year", F.year("service_date").cast("int"))
              .join(years, "collection_year", "left_semi"))
     listed = cpt.withColumn("_listed", F.lit(True))
@@ -88,7 +90,7 @@ def eligible_claim_lines(medical_claim: DataFrame, cpt: DataFrame, periods: Data
     keep = (((F.col("claim_type") == "professional") & on_list)
             | (institutional & prefix.isin(*INPATIENT_BILL_PREFIXES))
             | (institutional & prefix.isin(*OUTPATIENT_BILL_PREFIXES) & on_list))
-    out = lines.where(F.coalesce(keep, F.lit(False))).select(*LINE_COLUMNS)
+    out = lines.where(F.coalesce(keep, F.lit(False))).select(*LINE_COLUMNS, *also)
     return out.distinct() if distinct else out
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import MEMBER, coefficient, risk_model_code
 from ..sources.value_sets import AGED_AGE_GROUPS, V24
+from .diagnoses import hcc_sets
 
 
 def _any():
@@ -123,20 +124,22 @@ BASE_COLUMNS = [*MEMBER, "payment_year", "collection_start_date", "collection_en
                 "model_version", "enrollment_status", "risk_model_code", *DEFAULT_FLAGS]
 
 
-def scored_rows(demo: DataFrame, year_hccs: DataFrame, excludes: DataFrame) -> DataFrame:
-    """Demographic rows with the member's HCC set at that version and cutoff.
+def rows_with_hccs(demo: DataFrame, year_hccs: DataFrame) -> DataFrame:
+    """Demographic rows with the member's HCCs of the year and their first dates, not yet cut to the cutoff.
 
     ``year_hccs`` holds one row per member, payment year and version, so this
     is the only shuffle join between the member side and the claims side.
-    Members without HCCs keep an empty set.
+    Members without HCCs keep an empty list.
     """
-    from .diagnoses import hcc_sets
-
     joined = demo.join(year_hccs, [*MEMBER, "payment_year", "model_version"], "left")
-    joined = joined.withColumn(
+    return joined.withColumn(
         "hcc_firsts", F.coalesce("hcc_firsts",
                                  F.array().cast("array<struct<first_date:date,hcc_code:string>>")))
-    return hcc_sets(joined, excludes).drop("hcc_firsts")
+
+
+def scored_rows(demo: DataFrame, year_hccs: DataFrame, excludes: DataFrame) -> DataFrame:
+    """Demographic rows with the member's HCC set at that version and cutoff."""
+    return hcc_sets(rows_with_hccs(demo, year_hccs), excludes).drop("hcc_firsts")
 
 
 # -- one lookup for every non-demographic family ----------------------------------

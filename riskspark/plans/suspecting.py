@@ -175,7 +175,8 @@ def depression_screen_suspects(spark: SparkSession, root: str,
 
 
 def all_medications(spark: SparkSession, root: str) -> DataFrame:
-    return suspecting(spark, root).medications
+    """Drugs dispensed by pharmacy claims and by the clinical medication records among the tables."""
+    return suspecting(spark, root, medication_root=root).medications
 
 
 def medication_suspects(spark: SparkSession, root: str,

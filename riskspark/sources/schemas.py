@@ -67,8 +67,10 @@ PHARMACY_CLAIM = _schema(
     ("ndc_code", S), ("paid_date", D), ("data_source", S),
 )
 
-# Clinical medication records. No feed of this shape ships with the sample
-# tables, so jobs read it as an empty table unless a path is given.
+# Intake log of claims: a row each time that a claim came in.
+CLAIM_RECEIPT = _schema(("claim_id", S), ("received_date", D), ("data_source", S))
+
+# Clinical medication records, in which a drug may stand in several code columns.
 MEDICATION = _schema(
     ("person_id", S), ("dispensing_date", D), ("source_code", S), ("source_code_type", S),
     ("ndc_code", S), ("rxnorm_code", S), ("data_source", S),
@@ -122,6 +124,7 @@ TABLES: dict[str, T.StructType] = {
     "eligibility": ELIGIBILITY,
     "member_month": MEMBER_MONTH,
     "medical_claim": MEDICAL_CLAIM,
+    "claim_receipt": CLAIM_RECEIPT,
     "conditions": CONDITIONS,
     "lab_result": LAB_RESULT,
     "observation": OBSERVATION,
