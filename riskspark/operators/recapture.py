@@ -1,15 +1,12 @@
 """Recapture: were last year's chronic conditions documented again?
 
-Evidence (billed HCCs and suspects) is enriched once, ranked within its
-hierarchy group, and expected gaps meet documented HCCs in one full outer
-join. Picks over raw evidence (best rank, latest model code, earliest row)
-are aggregations combined map-side, not windows, because one member can hold
-a large share of all evidence and a window would put it in one task. Evidence is
-projected to the columns gap logic reads and made distinct before the gap
-joins, so a member with thousands of claims for one HCC contributes one row
-per HCC, version and year to them. Keys follow the member rule: a null payer
-never matches an equi-join, and windows over small distinct sets are guarded
-to give the same answer.
+Evidence (billed categories and suspects) is looked at one member and model version at a
+time. What concerns a member as a whole, such as its gaps, its categories of a year or the best rank in
+each hierarchy group, is gathered into arrays on one row: a few hundred entries at most, however
+many claims stand behind them. Rules are array expressions on that row, and evidence looks its
+answers up there with a single join. All gathering is combined before the shuffle, so a
+member with a tenth of all claims is no larger a task than any other. A null payer never
+matches, so such members have no gaps.
 """
 
 from __future__ import annotations
@@ -109,42 +106,44 @@ def suspect_hcc_evidence(list_all: DataFrame, external: DataFrame | None = None)
     return rows
 
 
-def latest_model_codes(demographic: DataFrame) -> DataFrame:
-    """The model code at each member's latest cutoff per payment year and version."""
-    return demographic.groupBy(*MEMBER, "payment_year", "model_version").agg(
-        F.max_by("risk_model_code", "collection_end_date").alias("risk_model_code"))
+def category_facts(hcc_catalog: DataFrame, chronic: DataFrame) -> DataFrame:
+    """One row per version and category: is it chronic, and its rank in each of its hierarchy groups."""
+    entry = lambda h: F.struct(h["hcc_hierarchy_group"].alias("hcc_hierarchy_group"),
+                               F.coalesce(h["hcc_hierarchy_group_rank"], F.lit(1)).alias("hcc_hierarchy_group_rank"))
+    groups = hcc_catalog.dropDuplicates(["model_version", "hcc_code"]).select(
+        "model_version", "hcc_code", F.array_distinct(F.transform("hierarchy", entry)).alias("groups"))
+    return groups.join(chronic.select("model_version", "hcc_code", F.col("chronic_flag").alias("hcc_chronic_flag")), ["model_version", "hcc_code"], "full_outer")
 
 
-def recapture_evidence(evidence: DataFrame, flat: DataFrame, chronic: DataFrame,
-                       model_codes: DataFrame, medical_claim: DataFrame,
-                       beneficiaries: DataFrame) -> DataFrame:
-    """Evidence with year, hierarchy group, chronic flag, model code, NPI and beneficiary flag.
+def member_year_facts(demographic: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+    """One row per member and collection year: is it eligible, and its latest model code in each version."""
+    year = (F.col("payment_year") - 1).cast("int").alias("collection_year")
+    codes = demographic.groupBy(*MEMBER, year, "model_version").agg(F.max_by("risk_model_code", "collection_end_date").alias("code"))
+    both = codes.unionByName(beneficiaries.withColumn("eligible", F.lit(1)), allowMissingColumns=True)
+    named = F.when(F.col("model_version").isNotNull(), F.struct("model_version", "code"))
+    return both.groupBy(*MEMBER, "collection_year").agg(F.max("eligible").alias("eligible"), F.map_from_entries(F.collect_list(named)).alias("codes"))
 
-    Fans out once per hierarchy group and once per rendering NPI of the claim.
+
+def recapture_evidence(evidence: DataFrame, categories: DataFrame, member_years: DataFrame, medical_claim: DataFrame) -> DataFrame:
+    """Evidence with its year, hierarchy group, chronic flag, model code, provider and whether its member is eligible.
+
+    ``categories`` and ``member_years`` are ``category_facts`` and ``member_year_facts``. A category in several
+    hierarchy groups has a row for each, and so has a claim for each provider of its lines. Evidence can be
+    recaptured if its category is chronic and its claim counts for risk adjustment. Version 24 ends with 2024.
     """
-    ev = evidence.where(F.col("hcc_code").isNotNull()).withColumn(
-        "collection_year", F.year("recorded_date").cast("int"))
-    ev = ev.where(~((F.col("collection_year") >= 2025) & (F.col("model_version") == V24)))
-    ev = ev.join(flat, ["model_version", "hcc_code"], "left")
-    ev = ev.join(chronic.withColumnRenamed("chronic_flag", "hcc_chronic_flag"),
-                 ["model_version", "hcc_code"], "left")
-    codes = model_codes.withColumn("collection_year",
-                                   (F.col("payment_year") - 1).cast("int")).drop("payment_year")
-    ev = ev.join(codes, [*MEMBER, "collection_year", "model_version"], "left")
-    npis = medical_claim.select(*MEMBER, "claim_id", "rendering_npi").distinct()
-    ev = ev.join(npis, [*MEMBER, "claim_id"], "left")
-    benes = beneficiaries.withColumn("_bene", F.lit(1))
-    ev = ev.join(benes, [*MEMBER, "collection_year"], "left")
-    return ev.select(
-        *MEMBER, "collection_year", "recorded_date", "model_version", "claim_id", "hcc_code",
-        "hcc_description", "hcc_chronic_flag",
-        F.coalesce("hcc_hierarchy_group", F.lit(NO_HIERARCHY)).alias("hcc_hierarchy_group"),
-        F.coalesce("hcc_hierarchy_group_rank", F.lit(1)).alias("hcc_hierarchy_group_rank"),
-        "risk_model_code", F.coalesce("_bene", F.lit(0)).alias("eligible_bene_flag"),
-        "eligible_claim_flag", "rendering_npi", "suspect_hcc_flag", "reason",
-        F.when((F.col("hcc_chronic_flag") == 1) & (F.col("eligible_claim_flag") == 1), 1)
-        .otherwise(0).alias("recapturable_flag"),
-        "hcc_type", "hcc_source").distinct()
+    year = F.year("recorded_date").cast("int")
+    rows = evidence.where(F.col("hcc_code").isNotNull()).withColumn("collection_year", year).where((F.col("model_version") != V24) | (year < 2025) | year.isNull())
+    providers = medical_claim.groupBy(*MEMBER, "claim_id").agg(F.collect_set(F.struct("rendering_npi")).alias("providers"))  # also of lines without one
+    rows = (rows.join(categories, ["model_version", "hcc_code"], "left").join(member_years, [*MEMBER, "collection_year"], "left")
+            .join(providers, [*MEMBER, "claim_id"], "left"))
+    ungrouped = F.array(F.struct(F.lit(NO_HIERARCHY).alias("hcc_hierarchy_group"), F.lit(1).alias("hcc_hierarchy_group_rank")))
+    groups = F.when(F.size("groups") > 0, F.col("groups")).otherwise(ungrouped)
+    rows = rows.withColumn("group", F.explode(groups)).withColumn("provider", F.explode_outer("providers"))
+    counts = F.coalesce((F.col("hcc_chronic_flag") == 1) & (F.col("eligible_claim_flag") == 1), F.lit(False))
+    return rows.select(
+        *MEMBER, "collection_year", "recorded_date", "model_version", "claim_id", "hcc_code", "hcc_description", "hcc_chronic_flag", "group.*",
+        F.try_element_at("codes", F.col("model_version")).alias("risk_model_code"), F.coalesce("eligible", F.lit(0)).alias("eligible_bene_flag"),
+        "eligible_claim_flag", "provider.rendering_npi", "suspect_hcc_flag", "reason", counts.cast("int").alias("recapturable_flag"), "hcc_type", "hcc_source")
 
 
 def recapturable_hccs(evidence: DataFrame) -> DataFrame:
@@ -220,46 +219,25 @@ def classified_gaps(recapturable: DataFrame, gaps: DataFrame) -> DataFrame:
         F.col("best.hcc_code").alias("best_current_year_hcc_code"), "gap_status").distinct()
 
 
-_STATUS_RANK = {CLOSED_EQUIVALENT: 1, CLOSED_HIGHER: 2, "closed": 3, CLOSED_LOWER: 4,
-                "new": 5, "open": 6}
-
-
 def resolve_gaps(classified: DataFrame, beneficiaries: DataFrame) -> DataFrame:
-    """One gap per member, HCC, version and payment year, flagged below the group's best rank.
+    """One gap per eligible member, category, version and payment year, marked if a better category of its group has one.
 
-    Within a key, coded beats captured beats suspect, then non-suspect, then
-    status priority, group, rank, source and best code (so ties are never
-    left to chance).
+    A category can have several, for it may stand in two hierarchy groups, or be both billed and suspected. Billed
+    ones count before captured ones and suspects last. Then a closed gap counts before an open one, as
+    one group is enough to close it, and then the group in which the category ranks best.
     """
-    type_rank = F.when(F.col("hcc_type") == "coded", 1).when(F.col("hcc_type") == "captured", 2) \
-        .otherwise(3)
-    status_rank = F.lit(None).cast("int")
-    for name, rank in reversed(list(_STATUS_RANK.items())):
-        status_rank = F.when(F.col("gap_status") == name, rank).otherwise(status_rank)
-    rows = classified.withColumn("payment_year", (F.col("collection_year") + 1).cast("int"))
-    w = Window.partitionBy(*MEMBER, "hcc_code", "model_version", "payment_year").orderBy(
-        type_rank, F.col("suspect_hcc_flag").asc(), status_rank.asc_nulls_last(),
-        F.col("hcc_hierarchy_group").asc_nulls_last(),
-        F.col("hcc_hierarchy_group_rank").asc_nulls_last(),
-        F.col("hcc_source").asc_nulls_last(),
-        F.col("best_current_year_hcc_code").asc_nulls_last(),
-        F.col("closing_hcc_code").asc_nulls_last(), F.col("gap_hcc_code").asc_nulls_last())
-    best = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    wg = Window.partitionBy(*MEMBER, "payment_year", "model_version", "hcc_hierarchy_group")
-    min_rank = F.min("hcc_hierarchy_group_rank").over(wg)
-    flagged = F.when(F.col("hcc_hierarchy_group").isNotNull()
-                     & (F.col("payer").isNull() | (F.col("hcc_hierarchy_group_rank") != min_rank)),
-                     1).otherwise(0)
-    best = best.withColumn("filtered_by_hierarchy_flag", flagged)
-    benes = beneficiaries.select(*MEMBER, (F.col("collection_year") + 1).cast("int")
-                                 .alias("payment_year"))
-    kept = best.join(benes, [*MEMBER, "payment_year"], "left_semi")
-    kept = kept.where(~((F.col("payment_year") >= 2026) & (F.col("model_version") == V24)))
-    return kept.select(*MEMBER, "hcc_code", "closing_hcc_code", "gap_hcc_code",
-                       "best_current_year_hcc_code", "risk_model_code", "model_version",
-                       "payment_year", "recapturable_flag", "hcc_type", "hcc_source",
-                       "gap_status", "hcc_hierarchy_group", "hcc_hierarchy_group_rank",
-                       "suspect_hcc_flag", "filtered_by_hierarchy_flag").distinct()
+    scope = [*MEMBER, "payment_year", "model_version"]
+    eligible = beneficiaries.select(*MEMBER, (F.col("collection_year") + 1).cast("int").alias("payment_year")).distinct()
+    rows = classified.withColumn("payment_year", (F.col("collection_year") + 1).cast("int")).where((F.col("model_version") != V24) | (F.col("payment_year") < 2026))
+    kept = ["closing_hcc_code", "gap_hcc_code", "best_current_year_hcc_code", "risk_model_code", "recapturable_flag", "hcc_type", "hcc_source", "gap_status",
+            "hcc_hierarchy_group", "hcc_hierarchy_group_rank", "suspect_hcc_flag"]
+    order = F.struct(F.when(F.col("hcc_type") == "coded", 0).when(F.col("hcc_type") == "captured", 1).otherwise(2), "suspect_hcc_flag", ~F.col("gap_status").startswith("closed"),
+                     "hcc_hierarchy_group_rank", "hcc_hierarchy_group", "gap_status", "hcc_source", *[F.coalesce(c, F.lit("")) for c in kept[:3]])
+    one = rows.groupBy(*scope, "hcc_code").agg(F.min_by(F.struct(*kept), order).alias("gap"))
+    years = one.groupBy(*scope).agg(F.collect_list(F.struct("hcc_code", "gap.*")).alias("gaps")).join(eligible, [*MEMBER, "payment_year"], "left_semi")
+    each = years.withColumn("gap", F.explode("gaps"))
+    better = F.exists("gaps", lambda x: (x["hcc_hierarchy_group"] == F.col("gap.hcc_hierarchy_group")) & (x["hcc_hierarchy_group_rank"] < F.col("gap.hcc_hierarchy_group_rank")))
+    return each.select(*scope, "gap.*", better.cast("int").alias("filtered_by_hierarchy_flag"))
 
 
 GAP_STATUS_OUTPUT = [*MEMBER, "hcc_code", "closing_hcc_code", "gap_hcc_code",
@@ -269,8 +247,8 @@ GAP_STATUS_OUTPUT = [*MEMBER, "hcc_code", "closing_hcc_code", "gap_hcc_code",
 
 
 def gap_status(resolved: DataFrame) -> DataFrame:
-    return resolved.where(F.col("filtered_by_hierarchy_flag") == 0) \
-        .select(*GAP_STATUS_OUTPUT).distinct()
+    """The gaps that no better category of their group stands for."""
+    return resolved.where(F.col("filtered_by_hierarchy_flag") == 0).select(*GAP_STATUS_OUTPUT)
 
 
 HCC_STATUS_OUTPUT = [*MEMBER, "payment_year", "recorded_date", "claim_id", "rendering_npi",
@@ -281,61 +259,38 @@ HCC_STATUS_OUTPUT = [*MEMBER, "payment_year", "recorded_date", "claim_id", "rend
                      "eligible_bene_flag", "filtered_by_hierarchy_flag"]
 
 
-def hcc_status(evidence: DataFrame, recapturable: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Every evidence row of eligible members with its gap status and flags.
+def hcc_status(evidence: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Every evidence row of eligible members with the state of its gap.
 
-    An open gap meets coded evidence two years on; everything else meets the
-    evidence of the year before its payment year.
+    Evidence belongs to the payment year after it was recorded. A billed category that is still open is
+    a gap of the year after that, when it should have been billed again. Rows without a gap are marked as superseded if
+    a better category of the group was found in their year. The model code is that of the member's latest evidence before
+    the payment year. ``resolved`` are the gaps of ``resolve_gaps``.
     """
-    ev = evidence.where(F.col("eligible_bene_flag") == 1)
-    recap = recapturable.select(
-        *[F.col(c).alias(f"rc_{c}") for c in [*MEMBER, "hcc_code", "model_version",
-                                               "collection_year", "hcc_hierarchy_group"]],
-        F.coalesce("claim_id", F.lit("")).alias("rc_claim"),
-        F.col("filtered_by_hierarchy_flag").alias("rc_flag")).distinct()
-    on = (F.coalesce(F.col("claim_id"), F.lit("")) == F.col("rc_claim"))
-    for c in [*MEMBER, "hcc_code", "model_version", "collection_year", "hcc_hierarchy_group"]:
-        on = on & (F.col(c) == F.col(f"rc_{c}"))
-    j = ev.join(recap, on, "left")
-    gap = resolved.select(*[F.col(c).alias(f"gp_{c}") for c in
-                            [*MEMBER, "model_version", "hcc_code", "payment_year", "gap_status",
-                             "suspect_hcc_flag", "filtered_by_hierarchy_flag"]])
-    target = F.when((F.col("gp_gap_status") == "open") & (F.col("hcc_type") == "coded"),
-                    F.col("collection_year") + 2).otherwise(F.col("collection_year") + 1)
-    on_g = target == F.col("gp_payment_year")
-    for c in [*MEMBER, "model_version", "hcc_code"]:
-        on_g = on_g & (F.col(c) == F.col(f"gp_{c}"))
-    j = j.join(gap, on_g, "left")
-    py = F.coalesce(F.col("gp_payment_year"), F.year("recorded_date") + 1).cast("int")
-    j = j.withColumn("_py", py)
-    # The model code of the latest evidence per member, payment year and
-    # version: an aggregation rather than a window, so a member with most of
-    # the evidence is combined map-side. Null dates sort last, ties go to the
-    # smallest code.
-    latest_key = F.struct(F.col("recorded_date").isNull(),
-                          -F.datediff("recorded_date", F.lit("1970-01-01").cast("date")),
-                          F.col("risk_model_code").isNull(), F.col("risk_model_code"))
-    codes = j.groupBy(*[F.col(c).alias(f"lc_{c}") for c in [*MEMBER, "_py", "model_version"]]) \
-        .agg(F.min_by("risk_model_code", latest_key).alias("_latest_code"))
-    on_c = None
-    for c in [*MEMBER, "_py", "model_version"]:
-        part = F.col(c).eqNullSafe(F.col(f"lc_{c}"))
-        on_c = part if on_c is None else on_c & part
-    j = j.join(codes, on_c, "left")
-    return j.select(
-        *MEMBER, F.col("_py").alias("payment_year"), "recorded_date", "claim_id",
-        "rendering_npi", "model_version", "hcc_code", "hcc_description", "hcc_hierarchy_group",
-        "hcc_hierarchy_group_rank",
-        F.coalesce("gp_suspect_hcc_flag", "suspect_hcc_flag").cast("int")
-        .alias("suspect_hcc_flag"), "reason",
-        F.col("_latest_code").alias("risk_model_code"), "hcc_type", "hcc_source",
-        F.coalesce("gp_gap_status", F.lit(INELIGIBLE)).alias("gap_status"),
-        F.col("hcc_chronic_flag").cast("int").alias("hcc_chronic_flag"),
-        F.col("recapturable_flag").cast("int").alias("recapturable_flag"),
-        F.col("eligible_claim_flag").cast("int").alias("eligible_claim_flag"),
-        F.col("eligible_bene_flag").cast("int").alias("eligible_bene_flag"),
-        F.coalesce("gp_filtered_by_hierarchy_flag", "rc_flag", F.lit(0)).cast("int")
-        .alias("filtered_by_hierarchy_flag")).distinct()
+    scope = [*MEMBER, "model_version"]
+    rows = evidence.where(F.col("eligible_bene_flag") == 1)
+    rank = F.when(F.col("recapturable_flag") == 1, F.col("hcc_hierarchy_group_rank"))
+    found = rows.groupBy(*scope, "collection_year", "hcc_hierarchy_group", "suspect_hcc_flag").agg(
+        F.min(rank).alias("best"), F.max(F.struct("recorded_date", "risk_model_code")).alias("latest"))
+    year = F.struct("collection_year", "hcc_hierarchy_group", "suspect_hcc_flag", "best", "latest")
+    gap = F.struct("hcc_code", "payment_year", "gap_status", "suspect_hcc_flag", "filtered_by_hierarchy_flag")
+    members = (found.select(*scope, year.alias("year")).unionByName(resolved.select(*scope, gap.alias("gap")), allowMissingColumns=True)
+               .groupBy(*scope).agg(F.collect_list("year").alias("years"), F.collect_list("gap").alias("gaps")))
+
+    met = F.filter("gaps", lambda g: (g["hcc_code"] == F.col("hcc_code")) & (
+        g["payment_year"] == F.col("collection_year") + F.when((g["gap_status"] == "open") & (F.col("hcc_type") == "coded"), 2).otherwise(1)))
+    rows = rows.join(members, scope).withColumn("gap", F.explode_outer(met))
+    rows = rows.withColumn("payment_year", F.coalesce("gap.payment_year", F.col("collection_year") + 1).cast("int"))
+    surpassed = F.exists("years", lambda y: (y["collection_year"] == F.col("collection_year")) & (y["hcc_hierarchy_group"] == F.col("hcc_hierarchy_group"))
+                         & (y["suspect_hcc_flag"] == F.col("suspect_hcc_flag")) & (y["best"] < F.col("hcc_hierarchy_group_rank")))
+    before = F.filter("years", lambda y: y["collection_year"] < F.col("payment_year"))
+    answers = {
+        "suspect_hcc_flag": F.coalesce("gap.suspect_hcc_flag", "suspect_hcc_flag"),
+        "gap_status": F.coalesce("gap.gap_status", F.lit(INELIGIBLE)),
+        "filtered_by_hierarchy_flag": F.coalesce("gap.filtered_by_hierarchy_flag", (surpassed & (F.col("recapturable_flag") == 1)).cast("int"), F.lit(0)),
+        "risk_model_code": F.array_max(F.transform(before, lambda y: y["latest"]))["risk_model_code"],
+    }
+    return rows.select(*[answers[c].alias(c) if c in answers else c for c in HCC_STATUS_OUTPUT])
 
 
 RATE = "decimal(28,6)"

@@ -72,9 +72,8 @@ class Recapture:
     @cached_property
     def evidence(self) -> DataFrame:
         ev = rc.recapture_evidence(
-            self.coded.unionByName(self.suspects), rc.hierarchy_flat(self.catalog),
-            self.chronic, rc.latest_model_codes(self.scoring.demographic),
-            self.inputs.medical_claim, self.beneficiaries)
+            self.coded.unionByName(self.suspects), rc.category_facts(self.catalog, self.chronic),
+            rc.member_year_facts(self.scoring.demographic, self.beneficiaries), self.inputs.medical_claim)
         return self._cut(ev)
 
     @cached_property
@@ -99,7 +98,7 @@ class Recapture:
 
     @cached_property
     def hcc_status(self) -> DataFrame:
-        return rc.hcc_status(self.evidence, self.recapturable, self.resolved)
+        return rc.hcc_status(self.evidence, self.resolved)
 
     @cached_property
     def rates_monthly(self) -> DataFrame:
