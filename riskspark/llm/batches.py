@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Characters handed to one call; a single longer text is still handed over whole.
@@ -51,13 +52,13 @@ def map_texts(df: DataFrame, text: str, keep: Sequence[str], schema: str,
 
 
 def keep_texts(df: DataFrame, text: str, decide: Callable[[list], Sequence[bool]], chars: int = CHARS) -> DataFrame:
-    """Return the rows of ``df`` whose text ``decide`` keeps, with all their columns."""
-    at = df.columns.index(text)
+    """Return the rows of ``df`` whose text ``decide`` keeps, with all their columns.
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(at).to_pylist()
-            kept = [k for start, end in runs([x or "" for x in texts], chars) for k in decide(texts[start:end])]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+    Only texts go to Python and only the decisions come back.
+    """
+    @arrow_udf("boolean")
+    def kept(column: pa.Array) -> pa.Array:
+        texts = column.to_pylist()
+        return pa.array([k for start, end in runs([x or "" for x in texts], chars) for k in decide(texts[start:end])], pa.bool_())
 
-    return df.mapInArrow(rows, df.schema)
+    return df.where(kept(df[text]))

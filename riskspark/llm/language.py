@@ -21,11 +21,13 @@ from riskspark.llm.batches import keep_texts, map_texts, runs
 from riskspark.llm.hashing import mix
 
 BUCKETS = 1 << 15
-#: Training texts for each language, about, at most; and languages, at most.
-SAMPLE, LANGUAGES = 5_000, 200
+#: Training texts for each language, about, at most.
+SAMPLE = 5_000
 SWITCH_COST = 12.0
-#: Longer batches let more texts share each step along the words.
+#: Characters labelled together, for up to four languages; longer batches let more texts share each step along the words.
 CHARS = 4_000_000
+#: Characters whose trigrams are looked at together, and scores of letters held at a time.
+PART, HELD = 500_000, 4_000_000
 
 #: First code point of each script's range and the script; from one start to the next.
 SCRIPTS = [
@@ -87,32 +89,52 @@ class LanguageModel:
     scores: np.ndarray  # bucket, language
     scripts: np.ndarray  # script, language
 
+    @property
+    def chars(self) -> int:
+        """Characters to label together, so that memory does not grow with the number of languages."""
+        return CHARS * 4 // max(4, len(self.languages))
+
     def label(self, texts: list[str | None]) -> list[list]:
         """Return for each text its main language, that language's share of the letters, and all spans.
 
-        A span has start and length in characters. A text without letters has ``und``, 0 and no spans.
+        A span has start and length in characters. A text without letters has ``und``, 0 and no spans, and
+        so has every text if no language was learned. Letters of a script that no learned language uses get
+        the likeliest one, but count for no share.
         """
-        words = _words(texts)
-        if not len(words.starts):
+        parts = [self._scored(texts, start, end) for start, end in runs([x or "" for x in texts], PART)] if self.languages else []
+        starts, ends, owner, known, by_word = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, np.int64)] * 5
+        if not len(starts):
             return [["und"] * len(texts), [0.0] * len(texts), [[] for _ in texts]]
-        by_letter = np.add.reduceat(self.scores[words.buckets], words.letters_before[:-1], axis=0)
-        able = self.scripts[words.script]
-        able |= ~able.any(1, keepdims=True)
-        labels = _viterbi(np.where(able, by_letter, -1e9), np.bincount(words.owner, minlength=len(texts)))
+        labels = _viterbi(by_word, np.bincount(owner, minlength=len(texts)))
 
-        sizes = words.ends - words.starts
+        sizes = ends - starts
         n = len(self.languages)
-        letters = np.bincount(words.owner * n + labels, sizes, len(texts) * n).reshape(-1, n)
+        count = lambda weights: np.bincount(owner * n + labels, weights, len(texts) * n).reshape(-1, n)
+        letters, sure = count(sizes), count(sizes * known)
         total = letters.sum(1)
         names = [self.languages[i] if t else "und" for i, t in zip(letters.argmax(1), total, strict=True)]
-        first = np.flatnonzero(np.concatenate(([True], (labels[1:] != labels[:-1]) | (words.owner[1:] != words.owner[:-1]))))
+        shares = np.take_along_axis(sure, letters.argmax(1)[:, None], 1)[:, 0] / np.maximum(total, 1)
+        first = np.flatnonzero(np.concatenate(([True], (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1]))))
         last = np.concatenate((first[1:], [len(labels)])) - 1
         spans = [[] for _ in texts]
-        begin = words.offsets[words.owner[first]]
-        for text, start, end, name in zip(words.owner[first].tolist(), (words.starts[first] - begin).tolist(),
-                                          (words.ends[last] - begin).tolist(), labels[first].tolist(), strict=True):
+        for text, start, end, name in zip(owner[first].tolist(), starts[first].tolist(), ends[last].tolist(), labels[first].tolist(), strict=True):
             spans[text].append({"start": start, "length": end - start, "lang": self.languages[name]})
-        return [names, (letters.max(1) / np.maximum(total, 1)).tolist(), spans]
+        return [names, shares.tolist(), spans]
+
+    def _scored(self, texts: list[str | None], start: int, end: int) -> tuple[np.ndarray, ...]:
+        """Return for each word of ``texts[start:end]`` its start and end in its text, that text, whether some language uses its script, and its scores."""
+        words = _words(texts[start:end])
+        able = self.scripts[words.script]
+        known = able.any(1)
+        scores = np.empty(able.shape, np.float32)
+        before, step = words.letters_before, max(1, HELD // len(self.languages))
+        cuts = np.unique(np.searchsorted(before, np.arange(0, before[-1], step), "left")).tolist() if len(known) else []
+        for a, b in zip(cuts, [*cuts[1:], len(known)]):
+            if a < b:
+                scores[a:b] = np.add.reduceat(self.scores[words.buckets[before[a]:before[b]]], before[a:b] - before[a], axis=0)
+        scores[~(able | ~known[:, None])] = -1e9
+        begin = words.offsets[words.owner]
+        return words.starts - begin, words.ends - begin, words.owner + start, known, scores
 
 
 def _viterbi(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -152,13 +174,13 @@ def learn_languages(docs: DataFrame, use: Column, text: str = "text", lang: str
     """Learn from the texts with a language for which ``use``, a condition on doc_id, holds.
 
     For each language about ``sample`` texts at most are drawn by hash of doc_id, so that the
-    fit costs the same at every size; the most frequent ``LANGUAGES`` are learned.
+    fit costs the same at every size. Without any such text, no language is learned.
     """
     rows = (docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"), docs[lang].cast("string").alias("lang"))
             .where(use).where("lang is not null and text is not null"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no text has a language to learn from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(_NAMES), 0), bool))
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(1_000_000 * min(1.0, sample / n)))])
     drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")])
@@ -187,7 +209,7 @@ def learn_languages(docs: DataFrame, use: Column, text: str = "text", lang: str
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return (doc_id, lang, share, spans) for every row; see ``LanguageModel.label``."""
     return map_texts(docs, text, [doc_id], "lang string, share double, spans array<struct<start:long,length:long,lang:string>>",
-                     model.label, CHARS)
+                     model.label, model.chars)
 
 
 def documents_with_language(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.5) -> DataFrame:
@@ -196,4 +218,4 @@ def documents_with_language(docs: DataFrame, model: LanguageModel, text: str = "
         names, shares, _ = model.label(texts)
         return [name != "und" and share >= least for name, share in zip(names, shares, strict=True)]
 
-    return keep_texts(docs, text, decide, CHARS)
+    return keep_texts(docs, text, decide, model.chars)

@@ -86,9 +86,9 @@ def _descend(gradient, size: int, steps: int = 400, rate: float = 0.05) -> np.nd
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, decay: float = 1e-3) -> QualityModel:
-    """Fit the model to the statistics of good and of unlabelled texts."""
+    """Fit the model to the statistics of good and of unlabelled texts; without either, every text scores 0.5."""
     if not len(positive) or not len(unlabelled):
-        raise ValueError("the quality model needs both good and unlabelled texts")
+        return QualityModel(np.zeros((12, BINS - 1)), np.zeros(12 * BINS + 1, np.float32), 0.5)
     both = np.concatenate([positive, unlabelled])
     edges = np.quantile(both, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
     p, u = _binned(positive, edges), _binned(unlabelled, edges)

@@ -136,8 +136,7 @@ def test_languages_of_mixed_text(spark, odd_docs, no_docs):
     assert language.identify_languages(odd_docs, model).count() == odd_docs.count()
     assert language.documents_with_language(odd_docs, model).columns == odd_docs.columns
     assert language.identify_languages(no_docs, model).count() == 0
-    with pytest.raises(ValueError):
-        language.learn_languages(no_docs, F.lit(True))
+    assert language.learn_languages(no_docs, F.lit(True)).label(["one"]) == [["und"], [0.0], [[]]]
 
 
 def test_quality_model_separates_held_out_junk(spark, words, odd_docs, no_docs):
@@ -167,3 +166,30 @@ def test_quality_rules_reject_text_without_common_words(spark, words):
     docs = spark.createDataFrame(usual + unusual, "doc_id int, text string, lang string")
     found = {r.doc_id: r for r in quality_rules.quality_rules(docs, quality_rules.learn_references(docs)).collect()}
     assert all(r.kept == (i < 100) and not r.base_failed for i, r in found.items())
+
+
+def test_unknown_scripts_count_for_no_language(spark):
+    docs = spark.createDataFrame([(i, "the river and the stone" if i % 2 else "der fluss und der stein", "en" if i % 2 else "de") for i in range(40)], "doc_id long, text string, lang string")
+    model = language.learn_languages(docs, F.lit(True))
+    names, shares, spans = model.label(["the river", "река", "the река and", None])
+    assert names[0] == "en" and names[1] in ("en", "de") and names[3] == "und"
+    assert shares == [1.0, 0.0, 0.6, 0.0] and spans[0] == [{"start": 0, "length": 9, "lang": "en"}]
+    assert language.documents_with_language(spark.createDataFrame([(1, "the river"), (2, "река")], "doc_id long, text string"), model).count() == 1
+
+
+def test_labels_do_not_depend_on_how_texts_are_cut(monkeypatch, words):
+    draw = np.random.default_rng(3)
+    model = language.LanguageModel(["a", "b", "c"], draw.normal(size=(language.BUCKETS, 3)).astype(np.float32), np.ones((len(language._NAMES), 3), bool))
+    texts = [words(n, n) for n in (0, 1, 50, 400, 3, 900)]
+    whole = model.label(texts)
+    monkeypatch.setattr(language, "PART", 100)
+    monkeypatch.setattr(language, "HELD", 50)
+    assert model.label(texts) == whole
+
+
+def test_models_without_training_texts(no_docs, odd_docs):
+    model = language.learn_languages(no_docs, F.lit(True))
+    assert {r.lang for r in language.identify_languages(odd_docs, model).collect()} == {"und"}
+    labels = no_docs.selectExpr("doc_id", "start AS quality")
+    scores = quality_model.quality_scores(odd_docs, quality_model.learn_quality(odd_docs, labels, F.lit(True))).collect()
+    assert len(scores) == odd_docs.count() and {r.score for r in scores} == {0.5}
