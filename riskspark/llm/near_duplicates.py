@@ -32,11 +32,12 @@ from riskspark.llm.components import connected_components
 from riskspark.llm.hashing import mix, shingle_hashes, word_hashes
 from riskspark.session import ensure_checkpoint_dir
 
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 #: Rows of the table of frequent shingles, at most.
 COMMON = 1 << 16
 BLOCK = 256
-SLOTS = 1 << 20
+#: Bits of the filter that tells which texts are read again; 64 are in each of its rows.
+SLOTS = 1 << 26
 
 
 def _sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -64,7 +65,7 @@ def _common_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
             texts = batch.column(0).to_pylist()
             for start, end in runs([x or "" for x in texts]):
                 for found in _sets(texts[start:end], words):
-                    np.add.at(seen, (found >> np.uint64(44)).astype(np.int64), 1)
+                    np.add.at(seen, (found >> np.uint64(42)).astype(np.int64), 1)
         often = np.flatnonzero(seen > 8 + 8 * seen.mean())
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(seen[often])], names=["bucket", "n"])
 
@@ -87,7 +88,7 @@ def _sketches(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
             prefix, bits = None, None
             needed = -(-percent * n // 100)
             if 100 * n >= percent * (n + 1):  # else not even a set of one more shingle is similar enough
-                order = (levels[found >> np.uint64(44)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
+                order = (levels[found >> np.uint64(42)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
                 prefix = np.sort(order)[:n - needed + 1].astype(np.int64)
                 bits = np.packbits(np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512) & 1 == 1).tobytes()
             rows.append((n, _digest(found, 1), _digest(found, 2), prefix, bits))
@@ -236,12 +237,16 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
 def _of_ends(docs: DataFrame, pairs: DataFrame, words: int, trait: Callable[[np.ndarray], bytes]) -> DataFrame:
     """Return (node, trait) of the shingles of each end of ``pairs``, reading their texts again.
 
-    A broadcast of at most ``SLOTS`` hash values leaves out most other texts; the few
+    A broadcast filter of at most ``SLOTS`` bits leaves out most other texts; the few
     that pass it find no pair later.
     """
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
-    slots = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(slot("node").alias("slot")).distinct()
-    near = docs.withColumn("slot", slot("doc_id")).join(F.broadcast(slots), "slot", "left_semi")
+    def placed(df: DataFrame, node: str) -> DataFrame:
+        slot = F.pmod(F.xxhash64(node), F.lit(SLOTS))
+        return df.withColumn("slot", slot).withColumns({"row": F.expr("slot div 64"), "bit": F.expr("shiftleft(1L, cast(slot % 64 AS int))")})
+
+    ends = placed(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
+    asked = ends.groupBy("row").agg(F.bit_or("bit").alias("bits"))
+    near = placed(docs, "doc_id").join(F.broadcast(asked), "row").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
     return map_texts(near, "text", ["doc_id"], "trait binary",
                      lambda texts: [[trait(x) for x in _sets(texts, words)]]).withColumnRenamed("doc_id", "node").checkpoint()
 

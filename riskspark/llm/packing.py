@@ -66,6 +66,12 @@ class WordTokens(dict):
         self.folds = self._encode(letters.upper()) == self._encode(letters)
         # a run of these letters then is one piece, which the merges alone take apart
         self.whole = [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letters)] == [letters]
+        # further Latin letters as the merges see them, if lower case is all that the tokenizer changes
+        self.seen = {}
+        for letter in map(chr, range(0xDF, 0x250)):
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)
+            if letter.isalpha() and letter.islower() and len(parts) == 1 and self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str(letter) == letter:
+                self.seen[ord(letter)] = parts[0][0]
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -82,6 +88,8 @@ class WordTokens(dict):
                 found = self[word.lower()]
             elif self.whole and word.isascii() and word.isalpha() and word.islower():
                 found = np.array([x.id for x in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+            elif self.whole and word.isalpha() and word.islower() and all(x.isascii() or ord(x) in self.seen for x in word):
+                found = np.array([x.id for x in self.tokenizer.model.tokenize(word.translate(self.seen))], "<u4").tobytes()
             else:
                 found = self._encode(word)
         self[word] = found
@@ -130,7 +138,8 @@ class Index:
         at = at[self.spread[at] > 1]
         if not len(at):
             return at
-        lists = np.concatenate([np.arange(self.starts[i], self.starts[i] + self.spread[i]) for i in at])
+        n = self.spread[at]
+        lists = np.arange(n.sum()) + np.repeat(self.starts[at] - np.cumsum(n) + n, n)
         scores = np.bincount(self.docs[lists], self.gain[lists], self.size) * unused
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
@@ -209,8 +218,16 @@ def by_subject(encoded: DataFrame, rarity: np.ndarray) -> DataFrame:
     return named.repartitionByRange(*order).sortWithinPartitions(*order).select("doc", "ids")
 
 
+def _stored(ids: np.ndarray) -> bytes:
+    """Return ids in two bytes each if they fit, else four, and that number after them."""
+    kept = ids.astype("<u2") if ids.max() < 1 << 16 else ids
+    return kept.tobytes() + bytes([kept.itemsize])
+
+
 def _read(column: pa.Array) -> Iterator[np.ndarray]:
-    return (np.frombuffer(x.as_buffer(), "<u4") for x in column)
+    for x in column:
+        raw = np.frombuffer(x.as_buffer(), np.uint8)
+        yield raw[:-1].view(f"<u{raw[-1]}").astype("<u4")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,7 +239,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     """
     ensure_checkpoint_dir(docs.sparkSession)
     encoded = map_texts(docs.select(docs[doc_id].alias("doc"), docs[text].alias("text")), "text", ["doc"], "ids binary",
-                        lambda texts: [[_word_tokens(tokenizer).ids(x).tobytes() for x in texts]]).checkpoint()
+                        lambda texts: [[_stored(_word_tokens(tokenizer).ids(x)) for x in texts]]).checkpoint()
     rarity = corpus_rarity(encoded)
     made = T.StructType.fromDDL(PIECES)
     result = T.StructType([docs.schema[doc_id]] + made.fields)

@@ -15,8 +15,10 @@ to be summed.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,8 @@ MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 #: Longer batches share more words.
 CHARS = 8_000_000
-#: Pairs of pieces whose fit each worker remembers.
-REMEMBERED = 1_000_000
+#: Pairs of pieces whose fit each worker remembers, and words whose ids it does.
+REMEMBERED, WORDS = 1_000_000, 500_000
 
 
 class Vocabulary:
@@ -46,6 +48,8 @@ class Vocabulary:
         self.control = {i for i in ids if model.is_control(i) or model.is_unknown(i)}
         self.longest = max(map(len, self.ids))
         self.fits: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         if any(MARK in x.lstrip(MARK) for x in self.ids) or len(self.bytes) != 256:
             raise ValueError("the vocabulary needs pieces within words and all 256 byte pieces")
 
@@ -95,10 +99,15 @@ class Vocabulary:
             before = word
         return found
 
-    def encode(self, texts: list[str | None]) -> list[list[int] | None]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Return the ids of each text; only words that earlier texts did not have are segmented."""
         marked = [_WORDS.findall(MARK + x.replace(" ", MARK)) if x else [] for x in texts]
-        ids = self.segment(sorted({w for words in marked for w in words}))
-        return [None if x is None else [i for w in words for i in ids[w]] for x, words in zip(texts, marked, strict=True)]
+        if len(self.known) > WORDS:  # keep the last words and drop those before them
+            self.before, self.known = self.known, {}
+        needed = {w for words in marked for w in words} - self.known.keys()
+        self.known |= {w: self.before[w] for w in needed & self.before.keys()}
+        self.known |= {w: array("i", ids).tobytes() for w, ids in self.segment(sorted(needed - self.before.keys())).items()}
+        return [None if x is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for x, words in zip(texts, marked, strict=True)]
 
     def decode(self, ids: list[int] | None) -> str | None:
         if ids is None:
