@@ -13,6 +13,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 #: Characters handed to one call; a single longer text is still handed over whole.
 CHARS = 1_500_000
 
+#: Bytes, about, that travel to Python at a time, unless the session names another limit: both sides hold whole batches.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(df: DataFrame) -> DataFrame:
+    """Return ``df`` after setting its session's limit on the bytes of a batch, if that is unset."""
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(key, None) is None:
+        conf.set(key, BATCH_BYTES)
+    return df
+
 
 def runs(texts: Sequence[str], chars: int = CHARS) -> Iterator[tuple[int, int]]:
     """Split texts into consecutive slices of about ``chars`` characters."""
@@ -48,7 +59,7 @@ def map_texts(df: DataFrame, text: str, keep: Sequence[str], schema: str,
                     + [pa.array(x, kind) for x, kind in zip(columns, types, strict=True)],
                     names=result.names)
 
-    return df.select(*[df[c] for c in keep], df[text].alias("text of the row")).mapInArrow(rows, result)
+    return limit_batches(df).select(*[df[c] for c in keep], df[text].alias("text of the row")).mapInArrow(rows, result)
 
 
 def keep_texts(df: DataFrame, text: str, decide: Callable[[list], Sequence[bool]], chars: int = CHARS) -> DataFrame:
@@ -61,4 +72,4 @@ def keep_texts(df: DataFrame, text: str, decide: Callable[[list], Sequence[bool]
         texts = column.to_pylist()
         return pa.array([k for start, end in runs([x or "" for x in texts], chars) for k in decide(texts[start:end])], pa.bool_())
 
-    return df.where(kept(df[text]))
+    return limit_batches(df).where(kept(df[text]))
