@@ -27,6 +27,28 @@ def raw_risk_scores(ledger: DataFrame) -> DataFrame:
             .agg(F.sum("coefficient").cast(SCORE).alias("raw_risk_score")))
 
 
+CUTOFF = ["collection_start_date", "collection_end_date"]
+
+
+def distinct_states(scored: DataFrame) -> DataFrame:
+    """Scored rows with the cutoffs at which nothing else changes put into one.
+
+    Most members look the same at most of a year's twelve cutoffs. Each state is scored once,
+    as a member of its own, and ``at_each_cutoff`` gives its cutoffs their scores. The rows of a member lie together
+    already, so this moves none.
+    """
+    same = [c for c in scored.columns if c not in CUTOFF]
+    states = scored.withColumn("hccs", F.array_sort("hccs")).groupBy(*same).agg(F.collect_list(F.struct(*CUTOFF)).alias("cutoffs"))
+    first = F.array_min("cutoffs")
+    return states.select(F.struct("person_id", "cutoffs").alias("person_id"), *[c for c in same if c != "person_id"], *[first[c].alias(c) for c in CUTOFF])
+
+
+def at_each_cutoff(raw: DataFrame) -> DataFrame:
+    """Raw scores of ``distinct_states``, repeated for each of their cutoffs."""
+    rows = raw.withColumn("cutoff", F.explode("person_id.cutoffs")).withColumn("person_id", F.col("person_id.person_id"))
+    return rows.select(*[F.col(f"cutoff.{c}").alias(c) if c in CUTOFF else c for c in raw.columns])
+
+
 def adjusted_risk_scores(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Blend-weighted, normalized and coding-adjusted scores.
 

@@ -144,7 +144,8 @@ class Scoring:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return sc.raw_risk_scores(self.ledger)
+        states = sc.distinct_states(self.scored.drop("hccs_raw"))
+        return sc.at_each_cutoff(sc.raw_risk_scores(fx.risk_factor_ledger(fx.factor_rows(states, self.factor_lookup))))
 
     @cached_property
     def adjusted(self) -> DataFrame:
