@@ -1,1232 +1,5 @@
 WITH raw AS (
-WITH demo AS (
-WITH b AS (SELECT min(claim_end_date) AS lo, max(claim_end_date) AS hi FROM medical_claim),
-periods AS (
-  SELECT CAST(year(m) + 1 AS INTEGER) AS payment_year, CAST(last_day(m) AS DATE) AS collection_end_date
-  FROM (SELECT CAST(unnest(generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP),
-                                           CAST(date_trunc('month', hi) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS m
-        FROM b WHERE lo IS NOT NULL)
-),
-years AS (SELECT DISTINCT payment_year FROM periods),
-spans AS (
-  SELECT DISTINCT person_id, payer, enrollment_start_date, enrollment_end_date,
-         original_reason_entitlement_code, dual_status_code, medicare_status_code,
-         enrollment_status, long_term_institutional_flag, institutional_snp_flag, data_source
-  FROM eligibility WHERE lower(payer_type) = 'medicare' OR payer_type IS NULL
-),
-sby AS (
-  SELECT s.*, y.payment_year,
-         greatest(s.enrollment_start_date, make_date(y.payment_year - 1, 1, 1)) AS cs,
-         least(coalesce(s.enrollment_end_date, make_date(y.payment_year, 12, 31)),
-               make_date(y.payment_year, 12, 31)) AS ce
-  FROM spans s JOIN years y
-    ON s.enrollment_start_date <= make_date(y.payment_year, 12, 31)
-   AND (s.enrollment_end_date IS NULL OR s.enrollment_end_date >= make_date(y.payment_year - 1, 1, 1))
-),
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY person_id, payer, data_source, payment_year
-      ORDER BY enrollment_end_date IS NULL DESC, enrollment_end_date DESC, enrollment_start_date DESC,
-               original_reason_entitlement_code ASC NULLS LAST, dual_status_code ASC NULLS LAST,
-               medicare_status_code ASC NULLS LAST, enrollment_status ASC NULLS LAST,
-               long_term_institutional_flag ASC NULLS LAST, institutional_snp_flag ASC NULLS LAST) AS rn
-    FROM sby) WHERE rn = 1
-),
-months AS (
-  SELECT person_id, payer, data_source, payment_year,
-         unnest(generate_series(CAST(date_trunc('month', cs) AS TIMESTAMP),
-                                CAST(date_trunc('month', ce) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m
-  FROM sby WHERE ce >= cs
-),
-cm AS (
-  SELECT k.person_id, k.payer, k.data_source, k.payment_year, count(DISTINCT m.m) AS covered
-  FROM (SELECT DISTINCT person_id, payer, data_source, payment_year FROM sby) k
-  LEFT JOIN months m ON k.person_id = m.person_id AND k.payer = m.payer
-   AND k.data_source = m.data_source AND k.payment_year = m.payment_year
-  WHERE k.payer IS NOT NULL
-  GROUP BY ALL
-),
-status AS (
-  SELECT l.*, p.collection_end_date,
-         coalesce(l.enrollment_status,
-                  CASE WHEN cm.covered IS NULL THEN 'New'
-                       WHEN cm.covered < month(p.collection_end_date) THEN 'New'
-                       ELSE 'Continuing' END) AS status,
-         (l.enrollment_status IS NULL AND cm.covered IS NULL) AS status_default
-  FROM latest l
-  JOIN periods p ON p.payment_year = l.payment_year
-  LEFT JOIN cm ON cm.person_id = l.person_id AND cm.payer = l.payer
-   AND cm.data_source = l.data_source AND cm.payment_year = l.payment_year
-),
-pat AS (SELECT person_id, data_source, any_value(sex) AS sex, any_value(birth_date) AS birth_date
-        FROM patient WHERE birth_date IS NOT NULL GROUP BY person_id, data_source),
-aged AS (
-  SELECT s.*, pat.sex,
-         CAST(floor(datediff('day', pat.birth_date, make_date(s.payment_year, 2, 1)) / 365.25) AS INTEGER) AS age
-  FROM status s JOIN pat ON pat.person_id = s.person_id AND pat.data_source = s.data_source
-),
-banded AS (
-  SELECT *,
-    CASE WHEN age < 0 THEN NULL
-         WHEN status = 'New' THEN
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 64 THEN '60-64'
-                WHEN age = 64 AND (original_reason_entitlement_code IS NULL
-                                   OR original_reason_entitlement_code = '0') THEN '65'
-                WHEN age = 64 THEN '60-64'
-                WHEN age BETWEEN 65 AND 69 THEN CAST(age AS VARCHAR)
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-         ELSE
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 65 THEN '60-64' WHEN age < 70 THEN '65-69'
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-    END AS age_group
-  FROM aged
-),
-seg AS (
-SELECT person_id, payer, data_source, payment_year, collection_end_date,
-       make_date(payment_year - 1, 1, 1) AS collection_start_date,
-       status AS enrollment_status,
-       CASE WHEN sex = 'female' THEN 'Female' WHEN sex = 'male' THEN 'Male' END AS gender,
-       age_group,
-       CASE WHEN dual_status_code IN ('01', '02', '03', '04', '05', '06', '08') THEN 'Yes' ELSE 'No' END
-         AS medicaid_status,
-       CASE WHEN dual_status_code IN ('02', '04', '08') THEN 'Full'
-            WHEN dual_status_code IN ('01', '03', '05', '06') THEN 'Partial' ELSE 'Non' END AS dual_status,
-       CASE WHEN original_reason_entitlement_code = '0' THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') AND age >= 65 THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') THEN 'Disabled'
-            WHEN original_reason_entitlement_code IS NULL AND medicare_status_code IN ('10', '11', '31') THEN 'Aged'
-            WHEN original_reason_entitlement_code IS NULL
-                 AND (medicare_status_code IN ('20', '21') OR medicare_status_code IS NULL)
-                 THEN CASE WHEN age >= 65 THEN 'Aged' ELSE 'Disabled' END
-       END AS orec,
-       CASE WHEN age >= 65 AND (original_reason_entitlement_code = '1'
-                                OR (original_reason_entitlement_code IS NULL
-                                    AND medicare_status_code IN ('20', '21')))
-            THEN 'Yes' ELSE 'No' END AS originally_disabled,
-       CASE WHEN long_term_institutional_flag = 1 OR status = 'Institutional' THEN 'Yes' ELSE 'No' END
-         AS institutional_status,
-       institutional_snp_flag,
-       status_default AS enrollment_status_default,
-       dual_status_code IS NULL AS medicaid_dual_status_default,
-       (original_reason_entitlement_code = '2'
-        OR (original_reason_entitlement_code IS NULL
-            AND (medicare_status_code = '31' OR medicare_status_code IS NULL))) AS orec_default,
-       coalesce(long_term_institutional_flag IS NULL AND status <> 'Institutional', false)
-         AS institutional_status_default
-FROM banded
-),
-coef AS (
-  SELECT *, CAST(coefficient AS DECIMAL(28, 6)) AS coef
-  FROM hcc_coefficients WHERE factor_set = 'demographic'
-),
-matched AS (
-  SELECT s.*, c.model_version, c.factor_type, c.coef AS coefficient,
-         CASE WHEN c.plan_segment = 'C-SNP' THEN 'SNPNE'
-              WHEN c.enrollment_status = 'New' THEN 'E'
-              WHEN c.institutional_status = 'Yes' THEN 'INS'
-              ELSE 'C' || CASE WHEN c.medicaid_status = 'No' THEN 'N'
-                               WHEN c.dual_status = 'Full' THEN 'F'
-                               WHEN c.dual_status = 'Partial' THEN 'P' END
-                       || CASE WHEN c.orec = 'Aged' THEN 'A' WHEN c.orec = 'Disabled' THEN 'D' END
-         END AS risk_model_code
-  FROM seg s JOIN coef c ON (
-       (s.enrollment_status = 'New' AND coalesce(s.institutional_snp_flag, 0) <> 1
-        AND c.plan_segment IS NULL AND c.enrollment_status = 'New'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'New' AND s.institutional_snp_flag = 1 AND c.plan_segment = 'C-SNP'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'Continuing' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.dual_status = s.dual_status AND c.orec = s.orec
-        AND c.institutional_status = s.institutional_status)
-    OR (s.enrollment_status = 'Institutional' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group))
-)
-SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-       factor_type, coefficient, collection_start_date, enrollment_status, gender, age_group,
-       medicaid_status, dual_status, orec, originally_disabled, institutional_status, risk_model_code
-FROM matched
-WHERE NOT (model_version = 'HCC-V24' AND payment_year >= 2026)
-),
-hier AS (
-WITH b AS (SELECT min(claim_end_date) AS lo, max(claim_end_date) AS hi FROM medical_claim),
-periods AS (
-  SELECT CAST(year(m) + 1 AS INTEGER) AS payment_year, CAST(year(m) AS INTEGER) AS collection_year,
-         make_date(year(m), 1, 1) AS collection_start_date, CAST(last_day(m) AS DATE) AS collection_end_date
-  FROM (SELECT CAST(unnest(generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP),
-                                           CAST(date_trunc('month', hi) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS m
-        FROM b WHERE lo IS NOT NULL)
-),
-cpt0 AS (SELECT DISTINCT payment_year AS y, code FROM code_lists
-         WHERE list_name = 'cpt_hcpcs' AND payment_year IS NOT NULL),
-cpt AS (SELECT y, code FROM cpt0 UNION SELECT y + 1, code FROM cpt0 WHERE y = (SELECT max(y) FROM cpt0)),
-l AS (SELECT *, coalesce(claim_end_date, claim_start_date) AS sd,
-             CAST(year(coalesce(claim_end_date, claim_start_date)) AS INTEGER) AS yr
-      FROM medical_claim),
-lines AS (
-  SELECT DISTINCT claim_id, claim_line_number, person_id, payer, data_source, sd, yr FROM l
-  WHERE yr IN (SELECT collection_year FROM periods)
-    AND ((claim_type = 'professional'
-          AND EXISTS (SELECT 1 FROM cpt WHERE cpt.y = l.yr AND cpt.code = l.hcpcs_code))
-      OR (claim_type = 'institutional' AND substr(bill_type_code, 1, 2) IN ('11', '41'))
-      OR (claim_type = 'institutional'
-          AND substr(bill_type_code, 1, 2) IN ('12', '13', '43', '71', '73', '76', '77', '85')
-          AND EXISTS (SELECT 1 FROM cpt WHERE cpt.y = l.yr AND cpt.code = l.hcpcs_code)))
-),
-d AS (
-  SELECT DISTINCT lines.person_id, lines.payer, lines.data_source, lines.claim_id,
-         lines.claim_line_number, c.normalized_code AS diagnosis_code, lines.sd AS service_date,
-         lines.yr AS collection_year
-  FROM lines JOIN conditions c
-    ON c.person_id = lines.person_id AND c.payer = lines.payer
-   AND c.data_source = lines.data_source AND c.claim_id = lines.claim_id
-  WHERE c.code_system = 'icd-10-cm' AND c.normalized_code IS NOT NULL
-),
-dbc AS (
-  SELECT d.person_id, d.payer, d.data_source, d.diagnosis_code, p.payment_year,
-         p.collection_start_date, p.collection_end_date
-  FROM d JOIN periods p ON p.collection_year = d.collection_year
-   AND p.collection_end_date >= d.service_date
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-raw AS (
-  SELECT DISTINCT dbc.person_id, dbc.payer, dbc.data_source, h.model_version, h.hcc_code,
-         dbc.payment_year, dbc.collection_start_date, dbc.collection_end_date
-  FROM dbc JOIN hmap h ON h.diagnosis_code = dbc.diagnosis_code AND h.payment_year = dbc.payment_year
-),
-held AS (
-  SELECT * FROM raw r
-  WHERE NOT (r.model_version = 'HCC-V28' AND r.hcc_code = '223' AND NOT EXISTS (
-    SELECT 1 FROM raw o WHERE o.person_id = r.person_id AND o.payer = r.payer
-      AND o.data_source = r.data_source AND o.model_version = 'HCC-V28'
-      AND o.collection_end_date = r.collection_end_date
-      AND o.hcc_code IN ('221', '222', '224', '225', '226')))
-),
-cat AS (SELECT DISTINCT model_version, hcc_code, hccs_to_exclude FROM hcc_catalog),
-replaced AS (
-  SELECT h.person_id, h.payer, h.data_source, h.model_version, h.payment_year,
-         h.collection_start_date, h.collection_end_date,
-         coalesce((SELECT arg_min(c.hcc_code, TRY_CAST(c.hcc_code AS INTEGER))
-                   FROM held c JOIN cat ON cat.model_version = c.model_version
-                                       AND cat.hcc_code = c.hcc_code
-                   WHERE c.person_id = h.person_id AND c.payer = h.payer
-                     AND c.data_source = h.data_source AND c.model_version = h.model_version
-                     AND c.collection_end_date = h.collection_end_date
-                     AND list_contains(cat.hccs_to_exclude, h.hcc_code)), h.hcc_code) AS hcc_code
-  FROM held h
-)
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, payment_year,
-       collection_start_date, collection_end_date
-FROM replaced
-),
-disease AS (
-WITH demo AS (
-WITH b AS (SELECT min(claim_end_date) AS lo, max(claim_end_date) AS hi FROM medical_claim),
-periods AS (
-  SELECT CAST(year(m) + 1 AS INTEGER) AS payment_year, CAST(last_day(m) AS DATE) AS collection_end_date
-  FROM (SELECT CAST(unnest(generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP),
-                                           CAST(date_trunc('month', hi) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS m
-        FROM b WHERE lo IS NOT NULL)
-),
-years AS (SELECT DISTINCT payment_year FROM periods),
-spans AS (
-  SELECT DISTINCT person_id, payer, enrollment_start_date, enrollment_end_date,
-         original_reason_entitlement_code, dual_status_code, medicare_status_code,
-         enrollment_status, long_term_institutional_flag, institutional_snp_flag, data_source
-  FROM eligibility WHERE lower(payer_type) = 'medicare' OR payer_type IS NULL
-),
-sby AS (
-  SELECT s.*, y.payment_year,
-         greatest(s.enrollment_start_date, make_date(y.payment_year - 1, 1, 1)) AS cs,
-         least(coalesce(s.enrollment_end_date, make_date(y.payment_year, 12, 31)),
-               make_date(y.payment_year, 12, 31)) AS ce
-  FROM spans s JOIN years y
-    ON s.enrollment_start_date <= make_date(y.payment_year, 12, 31)
-   AND (s.enrollment_end_date IS NULL OR s.enrollment_end_date >= make_date(y.payment_year - 1, 1, 1))
-),
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY person_id, payer, data_source, payment_year
-      ORDER BY enrollment_end_date IS NULL DESC, enrollment_end_date DESC, enrollment_start_date DESC,
-               original_reason_entitlement_code ASC NULLS LAST, dual_status_code ASC NULLS LAST,
-               medicare_status_code ASC NULLS LAST, enrollment_status ASC NULLS LAST,
-               long_term_institutional_flag ASC NULLS LAST, institutional_snp_flag ASC NULLS LAST) AS rn
-    FROM sby) WHERE rn = 1
-),
-months AS (
-  SELECT person_id, payer, data_source, payment_year,
-         unnest(generate_series(CAST(date_trunc('month', cs) AS TIMESTAMP),
-                                CAST(date_trunc('month', ce) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m
-  FROM sby WHERE ce >= cs
-),
-cm AS (
-  SELECT k.person_id, k.payer, k.data_source, k.payment_year, count(DISTINCT m.m) AS covered
-  FROM (SELECT DISTINCT person_id, payer, data_source, payment_year FROM sby) k
-  LEFT JOIN months m ON k.person_id = m.person_id AND k.payer = m.payer
-   AND k.data_source = m.data_source AND k.payment_year = m.payment_year
-  WHERE k.payer IS NOT NULL
-  GROUP BY ALL
-),
-status AS (
-  SELECT l.*, p.collection_end_date,
-         coalesce(l.enrollment_status,
-                  CASE WHEN cm.covered IS NULL THEN 'New'
-                       WHEN cm.covered < month(p.collection_end_date) THEN 'New'
-                       ELSE 'Continuing' END) AS status,
-         (l.enrollment_status IS NULL AND cm.covered IS NULL) AS status_default
-  FROM latest l
-  JOIN periods p ON p.payment_year = l.payment_year
-  LEFT JOIN cm ON cm.person_id = l.person_id AND cm.payer = l.payer
-   AND cm.data_source = l.data_source AND cm.payment_year = l.payment_year
-),
-pat AS (SELECT person_id, data_source, any_value(sex) AS sex, any_value(birth_date) AS birth_date
-        FROM patient WHERE birth_date IS NOT NULL GROUP BY person_id, data_source),
-aged AS (
-  SELECT s.*, pat.sex,
-         CAST(floor(datediff('day', pat.birth_date, make_date(s.payment_year, 2, 1)) / 365.25) AS INTEGER) AS age
-  FROM status s JOIN pat ON pat.person_id = s.person_id AND pat.data_source = s.data_source
-),
-banded AS (
-  SELECT *,
-    CASE WHEN age < 0 THEN NULL
-         WHEN status = 'New' THEN
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 64 THEN '60-64'
-                WHEN age = 64 AND (original_reason_entitlement_code IS NULL
-                                   OR original_reason_entitlement_code = '0') THEN '65'
-                WHEN age = 64 THEN '60-64'
-                WHEN age BETWEEN 65 AND 69 THEN CAST(age AS VARCHAR)
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-         ELSE
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 65 THEN '60-64' WHEN age < 70 THEN '65-69'
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-    END AS age_group
-  FROM aged
-),
-seg AS (
-SELECT person_id, payer, data_source, payment_year, collection_end_date,
-       make_date(payment_year - 1, 1, 1) AS collection_start_date,
-       status AS enrollment_status,
-       CASE WHEN sex = 'female' THEN 'Female' WHEN sex = 'male' THEN 'Male' END AS gender,
-       age_group,
-       CASE WHEN dual_status_code IN ('01', '02', '03', '04', '05', '06', '08') THEN 'Yes' ELSE 'No' END
-         AS medicaid_status,
-       CASE WHEN dual_status_code IN ('02', '04', '08') THEN 'Full'
-            WHEN dual_status_code IN ('01', '03', '05', '06') THEN 'Partial' ELSE 'Non' END AS dual_status,
-       CASE WHEN original_reason_entitlement_code = '0' THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') AND age >= 65 THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') THEN 'Disabled'
-            WHEN original_reason_entitlement_code IS NULL AND medicare_status_code IN ('10', '11', '31') THEN 'Aged'
-            WHEN original_reason_entitlement_code IS NULL
-                 AND (medicare_status_code IN ('20', '21') OR medicare_status_code IS NULL)
-                 THEN CASE WHEN age >= 65 THEN 'Aged' ELSE 'Disabled' END
-       END AS orec,
-       CASE WHEN age >= 65 AND (original_reason_entitlement_code = '1'
-                                OR (original_reason_entitlement_code IS NULL
-                                    AND medicare_status_code IN ('20', '21')))
-            THEN 'Yes' ELSE 'No' END AS originally_disabled,
-       CASE WHEN long_term_institutional_flag = 1 OR status = 'Institutional' THEN 'Yes' ELSE 'No' END
-         AS institutional_status,
-       institutional_snp_flag,
-       status_default AS enrollment_status_default,
-       dual_status_code IS NULL AS medicaid_dual_status_default,
-       (original_reason_entitlement_code = '2'
-        OR (original_reason_entitlement_code IS NULL
-            AND (medicare_status_code = '31' OR medicare_status_code IS NULL))) AS orec_default,
-       coalesce(long_term_institutional_flag IS NULL AND status <> 'Institutional', false)
-         AS institutional_status_default
-FROM banded
-),
-coef AS (
-  SELECT *, CAST(coefficient AS DECIMAL(28, 6)) AS coef
-  FROM hcc_coefficients WHERE factor_set = 'demographic'
-),
-matched AS (
-  SELECT s.*, c.model_version, c.factor_type, c.coef AS coefficient,
-         CASE WHEN c.plan_segment = 'C-SNP' THEN 'SNPNE'
-              WHEN c.enrollment_status = 'New' THEN 'E'
-              WHEN c.institutional_status = 'Yes' THEN 'INS'
-              ELSE 'C' || CASE WHEN c.medicaid_status = 'No' THEN 'N'
-                               WHEN c.dual_status = 'Full' THEN 'F'
-                               WHEN c.dual_status = 'Partial' THEN 'P' END
-                       || CASE WHEN c.orec = 'Aged' THEN 'A' WHEN c.orec = 'Disabled' THEN 'D' END
-         END AS risk_model_code
-  FROM seg s JOIN coef c ON (
-       (s.enrollment_status = 'New' AND coalesce(s.institutional_snp_flag, 0) <> 1
-        AND c.plan_segment IS NULL AND c.enrollment_status = 'New'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'New' AND s.institutional_snp_flag = 1 AND c.plan_segment = 'C-SNP'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'Continuing' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.dual_status = s.dual_status AND c.orec = s.orec
-        AND c.institutional_status = s.institutional_status)
-    OR (s.enrollment_status = 'Institutional' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group))
-)
-SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-       factor_type, coefficient, collection_start_date, enrollment_status, gender, age_group,
-       medicaid_status, dual_status, orec, originally_disabled, institutional_status, risk_model_code
-FROM matched
-WHERE NOT (model_version = 'HCC-V24' AND payment_year >= 2026)
-),
-hier AS (
-WITH b AS (SELECT min(claim_end_date) AS lo, max(claim_end_date) AS hi FROM medical_claim),
-periods AS (
-  SELECT CAST(year(m) + 1 AS INTEGER) AS payment_year, CAST(year(m) AS INTEGER) AS collection_year,
-         make_date(year(m), 1, 1) AS collection_start_date, CAST(last_day(m) AS DATE) AS collection_end_date
-  FROM (SELECT CAST(unnest(generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP),
-                                           CAST(date_trunc('month', hi) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS m
-        FROM b WHERE lo IS NOT NULL)
-),
-cpt0 AS (SELECT DISTINCT payment_year AS y, code FROM code_lists
-         WHERE list_name = 'cpt_hcpcs' AND payment_year IS NOT NULL),
-cpt AS (SELECT y, code FROM cpt0 UNION SELECT y + 1, code FROM cpt0 WHERE y = (SELECT max(y) FROM cpt0)),
-l AS (SELECT *, coalesce(claim_end_date, claim_start_date) AS sd,
-             CAST(year(coalesce(claim_end_date, claim_start_date)) AS INTEGER) AS yr
-      FROM medical_claim),
-lines AS (
-  SELECT DISTINCT claim_id, claim_line_number, person_id, payer, data_source, sd, yr FROM l
-  WHERE yr IN (SELECT collection_year FROM periods)
-    AND ((claim_type = 'professional'
-          AND EXISTS (SELECT 1 FROM cpt WHERE cpt.y = l.yr AND cpt.code = l.hcpcs_code))
-      OR (claim_type = 'institutional' AND substr(bill_type_code, 1, 2) IN ('11', '41'))
-      OR (claim_type = 'institutional'
-          AND substr(bill_type_code, 1, 2) IN ('12', '13', '43', '71', '73', '76', '77', '85')
-          AND EXISTS (SELECT 1 FROM cpt WHERE cpt.y = l.yr AND cpt.code = l.hcpcs_code)))
-),
-d AS (
-  SELECT DISTINCT lines.person_id, lines.payer, lines.data_source, lines.claim_id,
-         lines.claim_line_number, c.normalized_code AS diagnosis_code, lines.sd AS service_date,
-         lines.yr AS collection_year
-  FROM lines JOIN conditions c
-    ON c.person_id = lines.person_id AND c.payer = lines.payer
-   AND c.data_source = lines.data_source AND c.claim_id = lines.claim_id
-  WHERE c.code_system = 'icd-10-cm' AND c.normalized_code IS NOT NULL
-),
-dbc AS (
-  SELECT d.person_id, d.payer, d.data_source, d.diagnosis_code, p.payment_year,
-         p.collection_start_date, p.collection_end_date
-  FROM d JOIN periods p ON p.collection_year = d.collection_year
-   AND p.collection_end_date >= d.service_date
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-raw AS (
-  SELECT DISTINCT dbc.person_id, dbc.payer, dbc.data_source, h.model_version, h.hcc_code,
-         dbc.payment_year, dbc.collection_start_date, dbc.collection_end_date
-  FROM dbc JOIN hmap h ON h.diagnosis_code = dbc.diagnosis_code AND h.payment_year = dbc.payment_year
-),
-held AS (
-  SELECT * FROM raw r
-  WHERE NOT (r.model_version = 'HCC-V28' AND r.hcc_code = '223' AND NOT EXISTS (
-    SELECT 1 FROM raw o WHERE o.person_id = r.person_id AND o.payer = r.payer
-      AND o.data_source = r.data_source AND o.model_version = 'HCC-V28'
-      AND o.collection_end_date = r.collection_end_date
-      AND o.hcc_code IN ('221', '222', '224', '225', '226')))
-),
-cat AS (SELECT DISTINCT model_version, hcc_code, hccs_to_exclude FROM hcc_catalog),
-replaced AS (
-  SELECT h.person_id, h.payer, h.data_source, h.model_version, h.payment_year,
-         h.collection_start_date, h.collection_end_date,
-         coalesce((SELECT arg_min(c.hcc_code, TRY_CAST(c.hcc_code AS INTEGER))
-                   FROM held c JOIN cat ON cat.model_version = c.model_version
-                                       AND cat.hcc_code = c.hcc_code
-                   WHERE c.person_id = h.person_id AND c.payer = h.payer
-                     AND c.data_source = h.data_source AND c.model_version = h.model_version
-                     AND c.collection_end_date = h.collection_end_date
-                     AND list_contains(cat.hccs_to_exclude, h.hcc_code)), h.hcc_code) AS hcc_code
-  FROM held h
-)
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, payment_year,
-       collection_start_date, collection_end_date
-FROM replaced
-),
-m AS (SELECT * FROM demo WHERE enrollment_status <> 'New')
-SELECT m.person_id, m.payer, m.data_source, m.payment_year, m.collection_end_date, m.model_version,
-       c.factor_type, CAST(c.coefficient AS DECIMAL(28, 6)) AS coefficient, h.hcc_code, c.description
-FROM m
-JOIN hier h ON h.person_id = m.person_id AND h.payer = m.payer AND h.data_source = m.data_source
- AND h.model_version = m.model_version AND h.collection_end_date = m.collection_end_date
-JOIN hcc_coefficients c ON c.factor_set = 'disease' AND c.hcc_code = h.hcc_code
- AND c.model_version = m.model_version AND c.enrollment_status = m.enrollment_status
-       AND c.institutional_status = m.institutional_status
-       AND (m.institutional_status = 'Yes'
-            OR (c.medicaid_status = m.medicaid_status AND c.dual_status = m.dual_status
-                AND c.orec = m.orec))
-),
-pairs AS (
-WITH demo AS (
-WITH b AS (SELECT min(claim_end_date) AS lo, max(claim_end_date) AS hi FROM medical_claim),
-periods AS (
-  SELECT CAST(year(m) + 1 AS INTEGER) AS payment_year, CAST(last_day(m) AS DATE) AS collection_end_date
-  FROM (SELECT CAST(unnest(generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP),
-                                           CAST(date_trunc('month', hi) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS m
-        FROM b WHERE lo IS NOT NULL)
-),
-years AS (SELECT DISTINCT payment_year FROM periods),
-spans AS (
-  SELECT DISTINCT person_id, payer, enrollment_start_date, enrollment_end_date,
-         original_reason_entitlement_code, dual_status_code, medicare_status_code,
-         enrollment_status, long_term_institutional_flag, institutional_snp_flag, data_source
-  FROM eligibility WHERE lower(payer_type) = 'medicare' OR payer_type IS NULL
-),
-sby AS (
-  SELECT s.*, y.payment_year,
-         greatest(s.enrollment_start_date, make_date(y.payment_year - 1, 1, 1)) AS cs,
-         least(coalesce(s.enrollment_end_date, make_date(y.payment_year, 12, 31)),
-               make_date(y.payment_year, 12, 31)) AS ce
-  FROM spans s JOIN years y
-    ON s.enrollment_start_date <= make_date(y.payment_year, 12, 31)
-   AND (s.enrollment_end_date IS NULL OR s.enrollment_end_date >= make_date(y.payment_year - 1, 1, 1))
-),
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY person_id, payer, data_source, payment_year
-      ORDER BY enrollment_end_date IS NULL DESC, enrollment_end_date DESC, enrollment_start_date DESC,
-               original_reason_entitlement_code ASC NULLS LAST, dual_status_code ASC NULLS LAST,
-               medicare_status_code ASC NULLS LAST, enrollment_status ASC NULLS LAST,
-               long_term_institutional_flag ASC NULLS LAST, institutional_snp_flag ASC NULLS LAST) AS rn
-    FROM sby) WHERE rn = 1
-),
-months AS (
-  SELECT person_id, payer, data_source, payment_year,
-         unnest(generate_series(CAST(date_trunc('month', cs) AS TIMESTAMP),
-                                CAST(date_trunc('month', ce) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m
-  FROM sby WHERE ce >= cs
-),
-cm AS (
-  SELECT k.person_id, k.payer, k.data_source, k.payment_year, count(DISTINCT m.m) AS covered
-  FROM (SELECT DISTINCT person_id, payer, data_source, payment_year FROM sby) k
-  LEFT JOIN months m ON k.person_id = m.person_id AND k.payer = m.payer
-   AND k.data_source = m.data_source AND k.payment_year = m.payment_year
-  WHERE k.payer IS NOT NULL
-  GROUP BY ALL
-),
-status AS (
-  SELECT l.*, p.collection_end_date,
-         coalesce(l.enrollment_status,
-                  CASE WHEN cm.covered IS NULL THEN 'New'
-                       WHEN cm.covered < month(p.collection_end_date) THEN 'New'
-                       ELSE 'Continuing' END) AS status,
-         (l.enrollment_status IS NULL AND cm.covered IS NULL) AS status_default
-  FROM latest l
-  JOIN periods p ON p.payment_year = l.payment_year
-  LEFT JOIN cm ON cm.person_id = l.person_id AND cm.payer = l.payer
-   AND cm.data_source = l.data_source AND cm.payment_year = l.payment_year
-),
-pat AS (SELECT person_id, data_source, any_value(sex) AS sex, any_value(birth_date) AS birth_date
-        FROM patient WHERE birth_date IS NOT NULL GROUP BY person_id, data_source),
-aged AS (
-  SELECT s.*, pat.sex,
-         CAST(floor(datediff('day', pat.birth_date, make_date(s.payment_year, 2, 1)) / 365.25) AS INTEGER) AS age
-  FROM status s JOIN pat ON pat.person_id = s.person_id AND pat.data_source = s.data_source
-),
-banded AS (
-  SELECT *,
-    CASE WHEN age < 0 THEN NULL
-         WHEN status = 'New' THEN
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 64 THEN '60-64'
-                WHEN age = 64 AND (original_reason_entitlement_code IS NULL
-                                   OR original_reason_entitlement_code = '0') THEN '65'
-                WHEN age = 64 THEN '60-64'
-                WHEN age BETWEEN 65 AND 69 THEN CAST(age AS VARCHAR)
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-         ELSE
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 65 THEN '60-64' WHEN age < 70 THEN '65-69'
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-    END AS age_group
-  FROM aged
-),
-seg AS (
-SELECT person_id, payer, data_source, payment_year, collection_end_date,
-       make_date(payment_year - 1, 1, 1) AS collection_start_date,
-       status AS enrollment_status,
-       CASE WHEN sex = 'female' THEN 'Female' WHEN sex = 'male' THEN 'Male' END AS gender,
-       age_group,
-       CASE WHEN dual_status_code IN ('01', '02', '03', '04', '05', '06', '08') THEN 'Yes' ELSE 'No' END
-         AS medicaid_status,
-       CASE WHEN dual_status_code IN ('02', '04', '08') THEN 'Full'
-            WHEN dual_status_code IN ('01', '03', '05', '06') THEN 'Partial' ELSE 'Non' END AS dual_status,
-       CASE WHEN original_reason_entitlement_code = '0' THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') AND age >= 65 THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') THEN 'Disabled'
-            WHEN original_reason_entitlement_code IS NULL AND medicare_status_code IN ('10', '11', '31') THEN 'Aged'
-            WHEN original_reason_entitlement_code IS NULL
-                 AND (medicare_status_code IN ('20', '21') OR medicare_status_code IS NULL)
-                 THEN CASE WHEN age >= 65 THEN 'Aged' ELSE 'Disabled' END
-       END AS orec,
-       CASE WHEN age >= 65 AND (original_reason_entitlement_code = '1'
-                                OR (original_reason_entitlement_code IS NULL
-                                    AND medicare_status_code IN ('20', '21')))
-            THEN 'Yes' ELSE 'No' END AS originally_disabled,
-       CASE WHEN long_term_institutional_flag = 1 OR status = 'Institutional' THEN 'Yes' ELSE 'No' END
-         AS institutional_status,
-       institutional_snp_flag,
-       status_default AS enrollment_status_default,
-       dual_status_code IS NULL AS medicaid_dual_status_default,
-       (original_reason_entitlement_code = '2'
-        OR (original_reason_entitlement_code IS NULL
-            AND (medicare_status_code = '31' OR medicare_status_code IS NULL))) AS orec_default,
-       coalesce(long_term_institutional_flag IS NULL AND status <> 'Institutional', false)
-         AS institutional_status_default
-FROM banded
-),
-coef AS (
-  SELECT *, CAST(coefficient AS DECIMAL(28, 6)) AS coef
-  FROM hcc_coefficients WHERE factor_set = 'demographic'
-),
-matched AS (
-  SELECT s.*, c.model_version, c.factor_type, c.coef AS coefficient,
-         CASE WHEN c.plan_segment = 'C-SNP' THEN 'SNPNE'
-              WHEN c.enrollment_status = 'New' THEN 'E'
-              WHEN c.institutional_status = 'Yes' THEN 'INS'
-              ELSE 'C' || CASE WHEN c.medicaid_status = 'No' THEN 'N'
-                               WHEN c.dual_status = 'Full' THEN 'F'
-                               WHEN c.dual_status = 'Partial' THEN 'P' END
-                       || CASE WHEN c.orec = 'Aged' THEN 'A' WHEN c.orec = 'Disabled' THEN 'D' END
-         END AS risk_model_code
-  FROM seg s JOIN coef c ON (
-       (s.enrollment_status = 'New' AND coalesce(s.institutional_snp_flag, 0) <> 1
-        AND c.plan_segment IS NULL AND c.enrollment_status = 'New'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'New' AND s.institutional_snp_flag = 1 AND c.plan_segment = 'C-SNP'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'Continuing' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.dual_status = s.dual_status AND c.orec = s.orec
-        AND c.institutional_status = s.institutional_status)
-    OR (s.enrollment_status = 'Institutional' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group))
-)
-SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-       factor_type, coefficient, collection_start_date, enrollment_status, gender, age_group,
-       medicaid_status, dual_status, orec, originally_disabled, institutional_status, risk_model_code
-FROM matched
-WHERE NOT (model_version = 'HCC-V24' AND payment_year >= 2026)
-),
-hier AS (
-WITH b AS (SELECT min(claim_end_date) AS lo, max(claim_end_date) AS hi FROM medical_claim),
-periods AS (
-  SELECT CAST(year(m) + 1 AS INTEGER) AS payment_year, CAST(year(m) AS INTEGER) AS collection_year,
-         make_date(year(m), 1, 1) AS collection_start_date, CAST(last_day(m) AS DATE) AS collection_end_date
-  FROM (SELECT CAST(unnest(generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP),
-                                           CAST(date_trunc('month', hi) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS m
-        FROM b WHERE lo IS NOT NULL)
-),
-cpt0 AS (SELECT DISTINCT payment_year AS y, code FROM code_lists
-         WHERE list_name = 'cpt_hcpcs' AND payment_year IS NOT NULL),
-cpt AS (SELECT y, code FROM cpt0 UNION SELECT y + 1, code FROM cpt0 WHERE y = (SELECT max(y) FROM cpt0)),
-l AS (SELECT *, coalesce(claim_end_date, claim_start_date) AS sd,
-             CAST(year(coalesce(claim_end_date, claim_start_date)) AS INTEGER) AS yr
-      FROM medical_claim),
-lines AS (
-  SELECT DISTINCT claim_id, claim_line_number, person_id, payer, data_source, sd, yr FROM l
-  WHERE yr IN (SELECT collection_year FROM periods)
-    AND ((claim_type = 'professional'
-          AND EXISTS (SELECT 1 FROM cpt WHERE cpt.y = l.yr AND cpt.code = l.hcpcs_code))
-      OR (claim_type = 'institutional' AND substr(bill_type_code, 1, 2) IN ('11', '41'))
-      OR (claim_type = 'institutional'
-          AND substr(bill_type_code, 1, 2) IN ('12', '13', '43', '71', '73', '76', '77', '85')
-          AND EXISTS (SELECT 1 FROM cpt WHERE cpt.y = l.yr AND cpt.code = l.hcpcs_code)))
-),
-d AS (
-  SELECT DISTINCT lines.person_id, lines.payer, lines.data_source, lines.claim_id,
-         lines.claim_line_number, c.normalized_code AS diagnosis_code, lines.sd AS service_date,
-         lines.yr AS collection_year
-  FROM lines JOIN conditions c
-    ON c.person_id = lines.person_id AND c.payer = lines.payer
-   AND c.data_source = lines.data_source AND c.claim_id = lines.claim_id
-  WHERE c.code_system = 'icd-10-cm' AND c.normalized_code IS NOT NULL
-),
-dbc AS (
-  SELECT d.person_id, d.payer, d.data_source, d.diagnosis_code, p.payment_year,
-         p.collection_start_date, p.collection_end_date
-  FROM d JOIN periods p ON p.collection_year = d.collection_year
-   AND p.collection_end_date >= d.service_date
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-raw AS (
-  SELECT DISTINCT dbc.person_id, dbc.payer, dbc.data_source, h.model_version, h.hcc_code,
-         dbc.payment_year, dbc.collection_start_date, dbc.collection_end_date
-  FROM dbc JOIN hmap h ON h.diagnosis_code = dbc.diagnosis_code AND h.payment_year = dbc.payment_year
-),
-held AS (
-  SELECT * FROM raw r
-  WHERE NOT (r.model_version = 'HCC-V28' AND r.hcc_code = '223' AND NOT EXISTS (
-    SELECT 1 FROM raw o WHERE o.person_id = r.person_id AND o.payer = r.payer
-      AND o.data_source = r.data_source AND o.model_version = 'HCC-V28'
-      AND o.collection_end_date = r.collection_end_date
-      AND o.hcc_code IN ('221', '222', '224', '225', '226')))
-),
-cat AS (SELECT DISTINCT model_version, hcc_code, hccs_to_exclude FROM hcc_catalog),
-replaced AS (
-  SELECT h.person_id, h.payer, h.data_source, h.model_version, h.payment_year,
-         h.collection_start_date, h.collection_end_date,
-         coalesce((SELECT arg_min(c.hcc_code, TRY_CAST(c.hcc_code AS INTEGER))
-                   FROM held c JOIN cat ON cat.model_version = c.model_version
-                                       AND cat.hcc_code = c.hcc_code
-                   WHERE c.person_id = h.person_id AND c.payer = h.payer
-                     AND c.data_source = h.data_source AND c.model_version = h.model_version
-                     AND c.collection_end_date = h.collection_end_date
-                     AND list_contains(cat.hccs_to_exclude, h.hcc_code)), h.hcc_code) AS hcc_code
-  FROM held h
-)
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, payment_year,
-       collection_start_date, collection_end_date
-FROM replaced
-),
-m AS (SELECT * FROM demo WHERE enrollment_status <> 'New')
-SELECT m.person_id, m.payer, m.data_source, m.payment_year, m.collection_end_date, m.model_version,
-       c.factor_type, CAST(c.coefficient AS DECIMAL(28, 6)) AS coefficient, c.short_name,
-       c.description, c.hcc_code_1, c.hcc_code_2
-FROM m
-JOIN hcc_coefficients c ON c.factor_set = 'disease_interaction' AND c.model_version = m.model_version AND c.enrollment_status = m.enrollment_status
-       AND c.institutional_status = m.institutional_status
-       AND (m.institutional_status = 'Yes'
-            OR (c.medicaid_status = m.medicaid_status AND c.dual_status = m.dual_status
-                AND c.orec = m.orec))
-WHERE EXISTS (SELECT 1 FROM hier h WHERE h.person_id = m.person_id AND h.payer = m.payer
-                AND h.data_source = m.data_source AND h.model_version = m.model_version
-                AND h.collection_end_date = m.collection_end_date AND h.hcc_code = c.hcc_code_1)
-  AND EXISTS (SELECT 1 FROM hier h WHERE h.person_id = m.person_id AND h.payer = m.payer
-                AND h.data_source = m.data_source AND h.model_version = m.model_version
-                AND h.collection_end_date = m.collection_end_date AND h.hcc_code = c.hcc_code_2)
-),
-counts AS (
-WITH demo AS (
-WITH b AS (SELECT min(claim_end_date) AS lo, max(claim_end_date) AS hi FROM medical_claim),
-periods AS (
-  SELECT CAST(year(m) + 1 AS INTEGER) AS payment_year, CAST(last_day(m) AS DATE) AS collection_end_date
-  FROM (SELECT CAST(unnest(generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP),
-                                           CAST(date_trunc('month', hi) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS m
-        FROM b WHERE lo IS NOT NULL)
-),
-years AS (SELECT DISTINCT payment_year FROM periods),
-spans AS (
-  SELECT DISTINCT person_id, payer, enrollment_start_date, enrollment_end_date,
-         original_reason_entitlement_code, dual_status_code, medicare_status_code,
-         enrollment_status, long_term_institutional_flag, institutional_snp_flag, data_source
-  FROM eligibility WHERE lower(payer_type) = 'medicare' OR payer_type IS NULL
-),
-sby AS (
-  SELECT s.*, y.payment_year,
-         greatest(s.enrollment_start_date, make_date(y.payment_year - 1, 1, 1)) AS cs,
-         least(coalesce(s.enrollment_end_date, make_date(y.payment_year, 12, 31)),
-               make_date(y.payment_year, 12, 31)) AS ce
-  FROM spans s JOIN years y
-    ON s.enrollment_start_date <= make_date(y.payment_year, 12, 31)
-   AND (s.enrollment_end_date IS NULL OR s.enrollment_end_date >= make_date(y.payment_year - 1, 1, 1))
-),
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY person_id, payer, data_source, payment_year
-      ORDER BY enrollment_end_date IS NULL DESC, enrollment_end_date DESC, enrollment_start_date DESC,
-               original_reason_entitlement_code ASC NULLS LAST, dual_status_code ASC NULLS LAST,
-               medicare_status_code ASC NULLS LAST, enrollment_status ASC NULLS LAST,
-               long_term_institutional_flag ASC NULLS LAST, institutional_snp_flag ASC NULLS LAST) AS rn
-    FROM sby) WHERE rn = 1
-),
-months AS (
-  SELECT person_id, payer, data_source, payment_year,
-         unnest(generate_series(CAST(date_trunc('month', cs) AS TIMESTAMP),
-                                CAST(date_trunc('month', ce) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m
-  FROM sby WHERE ce >= cs
-),
-cm AS (
-  SELECT k.person_id, k.payer, k.data_source, k.payment_year, count(DISTINCT m.m) AS covered
-  FROM (SELECT DISTINCT person_id, payer, data_source, payment_year FROM sby) k
-  LEFT JOIN months m ON k.person_id = m.person_id AND k.payer = m.payer
-   AND k.data_source = m.data_source AND k.payment_year = m.payment_year
-  WHERE k.payer IS NOT NULL
-  GROUP BY ALL
-),
-status AS (
-  SELECT l.*, p.collection_end_date,
-         coalesce(l.enrollment_status,
-                  CASE WHEN cm.covered IS NULL THEN 'New'
-                       WHEN cm.covered < month(p.collection_end_date) THEN 'New'
-                       ELSE 'Continuing' END) AS status,
-         (l.enrollment_status IS NULL AND cm.covered IS NULL) AS status_default
-  FROM latest l
-  JOIN periods p ON p.payment_year = l.payment_year
-  LEFT JOIN cm ON cm.person_id = l.person_id AND cm.payer = l.payer
-   AND cm.data_source = l.data_source AND cm.payment_year = l.payment_year
-),
-pat AS (SELECT person_id, data_source, any_value(sex) AS sex, any_value(birth_date) AS birth_date
-        FROM patient WHERE birth_date IS NOT NULL GROUP BY person_id, data_source),
-aged AS (
-  SELECT s.*, pat.sex,
-         CAST(floor(datediff('day', pat.birth_date, make_date(s.payment_year, 2, 1)) / 365.25) AS INTEGER) AS age
-  FROM status s JOIN pat ON pat.person_id = s.person_id AND pat.data_source = s.data_source
-),
-banded AS (
-  SELECT *,
-    CASE WHEN age < 0 THEN NULL
-         WHEN status = 'New' THEN
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 64 THEN '60-64'
-                WHEN age = 64 AND (original_reason_entitlement_code IS NULL
-                                   OR original_reason_entitlement_code = '0') THEN '65'
-                WHEN age = 64 THEN '60-64'
-                WHEN age BETWEEN 65 AND 69 THEN CAST(age AS VARCHAR)
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-         ELSE
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 65 THEN '60-64' WHEN age < 70 THEN '65-69'
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-    END AS age_group
-  FROM aged
-),
-seg AS (
-SELECT person_id, payer, data_source, payment_year, collection_end_date,
-       make_date(payment_year - 1, 1, 1) AS collection_start_date,
-       status AS enrollment_status,
-       CASE WHEN sex = 'female' THEN 'Female' WHEN sex = 'male' THEN 'Male' END AS gender,
-       age_group,
-       CASE WHEN dual_status_code IN ('01', '02', '03', '04', '05', '06', '08') THEN 'Yes' ELSE 'No' END
-         AS medicaid_status,
-       CASE WHEN dual_status_code IN ('02', '04', '08') THEN 'Full'
-            WHEN dual_status_code IN ('01', '03', '05', '06') THEN 'Partial' ELSE 'Non' END AS dual_status,
-       CASE WHEN original_reason_entitlement_code = '0' THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') AND age >= 65 THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') THEN 'Disabled'
-            WHEN original_reason_entitlement_code IS NULL AND medicare_status_code IN ('10', '11', '31') THEN 'Aged'
-            WHEN original_reason_entitlement_code IS NULL
-                 AND (medicare_status_code IN ('20', '21') OR medicare_status_code IS NULL)
-                 THEN CASE WHEN age >= 65 THEN 'Aged' ELSE 'Disabled' END
-       END AS orec,
-       CASE WHEN age >= 65 AND (original_reason_entitlement_code = '1'
-                                OR (original_reason_entitlement_code IS NULL
-                                    AND medicare_status_code IN ('20', '21')))
-            THEN 'Yes' ELSE 'No' END AS originally_disabled,
-       CASE WHEN long_term_institutional_flag = 1 OR status = 'Institutional' THEN 'Yes' ELSE 'No' END
-         AS institutional_status,
-       institutional_snp_flag,
-       status_default AS enrollment_status_default,
-       dual_status_code IS NULL AS medicaid_dual_status_default,
-       (original_reason_entitlement_code = '2'
-        OR (original_reason_entitlement_code IS NULL
-            AND (medicare_status_code = '31' OR medicare_status_code IS NULL))) AS orec_default,
-       coalesce(long_term_institutional_flag IS NULL AND status <> 'Institutional', false)
-         AS institutional_status_default
-FROM banded
-),
-coef AS (
-  SELECT *, CAST(coefficient AS DECIMAL(28, 6)) AS coef
-  FROM hcc_coefficients WHERE factor_set = 'demographic'
-),
-matched AS (
-  SELECT s.*, c.model_version, c.factor_type, c.coef AS coefficient,
-         CASE WHEN c.plan_segment = 'C-SNP' THEN 'SNPNE'
-              WHEN c.enrollment_status = 'New' THEN 'E'
-              WHEN c.institutional_status = 'Yes' THEN 'INS'
-              ELSE 'C' || CASE WHEN c.medicaid_status = 'No' THEN 'N'
-                               WHEN c.dual_status = 'Full' THEN 'F'
-                               WHEN c.dual_status = 'Partial' THEN 'P' END
-                       || CASE WHEN c.orec = 'Aged' THEN 'A' WHEN c.orec = 'Disabled' THEN 'D' END
-         END AS risk_model_code
-  FROM seg s JOIN coef c ON (
-       (s.enrollment_status = 'New' AND coalesce(s.institutional_snp_flag, 0) <> 1
-        AND c.plan_segment IS NULL AND c.enrollment_status = 'New'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'New' AND s.institutional_snp_flag = 1 AND c.plan_segment = 'C-SNP'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'Continuing' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.dual_status = s.dual_status AND c.orec = s.orec
-        AND c.institutional_status = s.institutional_status)
-    OR (s.enrollment_status = 'Institutional' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group))
-)
-SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-       factor_type, coefficient, collection_start_date, enrollment_status, gender, age_group,
-       medicaid_status, dual_status, orec, originally_disabled, institutional_status, risk_model_code
-FROM matched
-WHERE NOT (model_version = 'HCC-V24' AND payment_year >= 2026)
-),
-hier AS (
-WITH b AS (SELECT min(claim_end_date) AS lo, max(claim_end_date) AS hi FROM medical_claim),
-periods AS (
-  SELECT CAST(year(m) + 1 AS INTEGER) AS payment_year, CAST(year(m) AS INTEGER) AS collection_year,
-         make_date(year(m), 1, 1) AS collection_start_date, CAST(last_day(m) AS DATE) AS collection_end_date
-  FROM (SELECT CAST(unnest(generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP),
-                                           CAST(date_trunc('month', hi) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS m
-        FROM b WHERE lo IS NOT NULL)
-),
-cpt0 AS (SELECT DISTINCT payment_year AS y, code FROM code_lists
-         WHERE list_name = 'cpt_hcpcs' AND payment_year IS NOT NULL),
-cpt AS (SELECT y, code FROM cpt0 UNION SELECT y + 1, code FROM cpt0 WHERE y = (SELECT max(y) FROM cpt0)),
-l AS (SELECT *, coalesce(claim_end_date, claim_start_date) AS sd,
-             CAST(year(coalesce(claim_end_date, claim_start_date)) AS INTEGER) AS yr
-      FROM medical_claim),
-lines AS (
-  SELECT DISTINCT claim_id, claim_line_number, person_id, payer, data_source, sd, yr FROM l
-  WHERE yr IN (SELECT collection_year FROM periods)
-    AND ((claim_type = 'professional'
-          AND EXISTS (SELECT 1 FROM cpt WHERE cpt.y = l.yr AND cpt.code = l.hcpcs_code))
-      OR (claim_type = 'institutional' AND substr(bill_type_code, 1, 2) IN ('11', '41'))
-      OR (claim_type = 'institutional'
-          AND substr(bill_type_code, 1, 2) IN ('12', '13', '43', '71', '73', '76', '77', '85')
-          AND EXISTS (SELECT 1 FROM cpt WHERE cpt.y = l.yr AND cpt.code = l.hcpcs_code)))
-),
-d AS (
-  SELECT DISTINCT lines.person_id, lines.payer, lines.data_source, lines.claim_id,
-         lines.claim_line_number, c.normalized_code AS diagnosis_code, lines.sd AS service_date,
-         lines.yr AS collection_year
-  FROM lines JOIN conditions c
-    ON c.person_id = lines.person_id AND c.payer = lines.payer
-   AND c.data_source = lines.data_source AND c.claim_id = lines.claim_id
-  WHERE c.code_system = 'icd-10-cm' AND c.normalized_code IS NOT NULL
-),
-dbc AS (
-  SELECT d.person_id, d.payer, d.data_source, d.diagnosis_code, p.payment_year,
-         p.collection_start_date, p.collection_end_date
-  FROM d JOIN periods p ON p.collection_year = d.collection_year
-   AND p.collection_end_date >= d.service_date
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-raw AS (
-  SELECT DISTINCT dbc.person_id, dbc.payer, dbc.data_source, h.model_version, h.hcc_code,
-         dbc.payment_year, dbc.collection_start_date, dbc.collection_end_date
-  FROM dbc JOIN hmap h ON h.diagnosis_code = dbc.diagnosis_code AND h.payment_year = dbc.payment_year
-),
-held AS (
-  SELECT * FROM raw r
-  WHERE NOT (r.model_version = 'HCC-V28' AND r.hcc_code = '223' AND NOT EXISTS (
-    SELECT 1 FROM raw o WHERE o.person_id = r.person_id AND o.payer = r.payer
-      AND o.data_source = r.data_source AND o.model_version = 'HCC-V28'
-      AND o.collection_end_date = r.collection_end_date
-      AND o.hcc_code IN ('221', '222', '224', '225', '226')))
-),
-cat AS (SELECT DISTINCT model_version, hcc_code, hccs_to_exclude FROM hcc_catalog),
-replaced AS (
-  SELECT h.person_id, h.payer, h.data_source, h.model_version, h.payment_year,
-         h.collection_start_date, h.collection_end_date,
-         coalesce((SELECT arg_min(c.hcc_code, TRY_CAST(c.hcc_code AS INTEGER))
-                   FROM held c JOIN cat ON cat.model_version = c.model_version
-                                       AND cat.hcc_code = c.hcc_code
-                   WHERE c.person_id = h.person_id AND c.payer = h.payer
-                     AND c.data_source = h.data_source AND c.model_version = h.model_version
-                     AND c.collection_end_date = h.collection_end_date
-                     AND list_contains(cat.hccs_to_exclude, h.hcc_code)), h.hcc_code) AS hcc_code
-  FROM held h
-)
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, payment_year,
-       collection_start_date, collection_end_date
-FROM replaced
-),
-m AS (SELECT * FROM demo WHERE enrollment_status <> 'New'),
-n AS (
-  SELECT m.person_id, m.payer, m.data_source, m.payment_year, m.collection_end_date,
-         m.model_version, m.enrollment_status, m.institutional_status, m.medicaid_status,
-         m.dual_status, m.orec, count(*) AS k
-  FROM m JOIN hier h ON h.person_id = m.person_id AND h.payer = m.payer
-   AND h.data_source = m.data_source AND h.model_version = m.model_version
-   AND h.collection_end_date = m.collection_end_date
-  GROUP BY ALL
-)
-SELECT m.person_id, m.payer, m.data_source, m.payment_year, m.collection_end_date, m.model_version,
-       c.factor_type, CAST(c.coefficient AS DECIMAL(28, 6)) AS coefficient, c.payment_hcc_count,
-       c.description
-FROM n AS m
-JOIN hcc_coefficients c ON c.factor_set = 'payment_hcc_count'
- AND c.payment_hcc_count = CASE WHEN m.k >= 10 THEN '>=10' ELSE CAST(m.k AS VARCHAR) END
- AND c.model_version = m.model_version AND c.enrollment_status = m.enrollment_status
-       AND c.institutional_status = m.institutional_status
-       AND (m.institutional_status = 'Yes'
-            OR (c.medicaid_status = m.medicaid_status AND c.dual_status = m.dual_status
-                AND c.orec = m.orec))
-),
-enrol AS (
-WITH demo AS (
-WITH b AS (SELECT min(claim_end_date) AS lo, max(claim_end_date) AS hi FROM medical_claim),
-periods AS (
-  SELECT CAST(year(m) + 1 AS INTEGER) AS payment_year, CAST(last_day(m) AS DATE) AS collection_end_date
-  FROM (SELECT CAST(unnest(generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP),
-                                           CAST(date_trunc('month', hi) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS m
-        FROM b WHERE lo IS NOT NULL)
-),
-years AS (SELECT DISTINCT payment_year FROM periods),
-spans AS (
-  SELECT DISTINCT person_id, payer, enrollment_start_date, enrollment_end_date,
-         original_reason_entitlement_code, dual_status_code, medicare_status_code,
-         enrollment_status, long_term_institutional_flag, institutional_snp_flag, data_source
-  FROM eligibility WHERE lower(payer_type) = 'medicare' OR payer_type IS NULL
-),
-sby AS (
-  SELECT s.*, y.payment_year,
-         greatest(s.enrollment_start_date, make_date(y.payment_year - 1, 1, 1)) AS cs,
-         least(coalesce(s.enrollment_end_date, make_date(y.payment_year, 12, 31)),
-               make_date(y.payment_year, 12, 31)) AS ce
-  FROM spans s JOIN years y
-    ON s.enrollment_start_date <= make_date(y.payment_year, 12, 31)
-   AND (s.enrollment_end_date IS NULL OR s.enrollment_end_date >= make_date(y.payment_year - 1, 1, 1))
-),
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY person_id, payer, data_source, payment_year
-      ORDER BY enrollment_end_date IS NULL DESC, enrollment_end_date DESC, enrollment_start_date DESC,
-               original_reason_entitlement_code ASC NULLS LAST, dual_status_code ASC NULLS LAST,
-               medicare_status_code ASC NULLS LAST, enrollment_status ASC NULLS LAST,
-               long_term_institutional_flag ASC NULLS LAST, institutional_snp_flag ASC NULLS LAST) AS rn
-    FROM sby) WHERE rn = 1
-),
-months AS (
-  SELECT person_id, payer, data_source, payment_year,
-         unnest(generate_series(CAST(date_trunc('month', cs) AS TIMESTAMP),
-                                CAST(date_trunc('month', ce) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m
-  FROM sby WHERE ce >= cs
-),
-cm AS (
-  SELECT k.person_id, k.payer, k.data_source, k.payment_year, count(DISTINCT m.m) AS covered
-  FROM (SELECT DISTINCT person_id, payer, data_source, payment_year FROM sby) k
-  LEFT JOIN months m ON k.person_id = m.person_id AND k.payer = m.payer
-   AND k.data_source = m.data_source AND k.payment_year = m.payment_year
-  WHERE k.payer IS NOT NULL
-  GROUP BY ALL
-),
-status AS (
-  SELECT l.*, p.collection_end_date,
-         coalesce(l.enrollment_status,
-                  CASE WHEN cm.covered IS NULL THEN 'New'
-                       WHEN cm.covered < month(p.collection_end_date) THEN 'New'
-                       ELSE 'Continuing' END) AS status,
-         (l.enrollment_status IS NULL AND cm.covered IS NULL) AS status_default
-  FROM latest l
-  JOIN periods p ON p.payment_year = l.payment_year
-  LEFT JOIN cm ON cm.person_id = l.person_id AND cm.payer = l.payer
-   AND cm.data_source = l.data_source AND cm.payment_year = l.payment_year
-),
-pat AS (SELECT person_id, data_source, any_value(sex) AS sex, any_value(birth_date) AS birth_date
-        FROM patient WHERE birth_date IS NOT NULL GROUP BY person_id, data_source),
-aged AS (
-  SELECT s.*, pat.sex,
-         CAST(floor(datediff('day', pat.birth_date, make_date(s.payment_year, 2, 1)) / 365.25) AS INTEGER) AS age
-  FROM status s JOIN pat ON pat.person_id = s.person_id AND pat.data_source = s.data_source
-),
-banded AS (
-  SELECT *,
-    CASE WHEN age < 0 THEN NULL
-         WHEN status = 'New' THEN
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 64 THEN '60-64'
-                WHEN age = 64 AND (original_reason_entitlement_code IS NULL
-                                   OR original_reason_entitlement_code = '0') THEN '65'
-                WHEN age = 64 THEN '60-64'
-                WHEN age BETWEEN 65 AND 69 THEN CAST(age AS VARCHAR)
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-         ELSE
-           CASE WHEN age < 35 THEN '0-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
-                WHEN age < 60 THEN '55-59' WHEN age < 65 THEN '60-64' WHEN age < 70 THEN '65-69'
-                WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
-                WHEN age < 90 THEN '85-89' WHEN age < 95 THEN '90-94' ELSE '>=95' END
-    END AS age_group
-  FROM aged
-),
-seg AS (
-SELECT person_id, payer, data_source, payment_year, collection_end_date,
-       make_date(payment_year - 1, 1, 1) AS collection_start_date,
-       status AS enrollment_status,
-       CASE WHEN sex = 'female' THEN 'Female' WHEN sex = 'male' THEN 'Male' END AS gender,
-       age_group,
-       CASE WHEN dual_status_code IN ('01', '02', '03', '04', '05', '06', '08') THEN 'Yes' ELSE 'No' END
-         AS medicaid_status,
-       CASE WHEN dual_status_code IN ('02', '04', '08') THEN 'Full'
-            WHEN dual_status_code IN ('01', '03', '05', '06') THEN 'Partial' ELSE 'Non' END AS dual_status,
-       CASE WHEN original_reason_entitlement_code = '0' THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') AND age >= 65 THEN 'Aged'
-            WHEN original_reason_entitlement_code IN ('1', '2', '3') THEN 'Disabled'
-            WHEN original_reason_entitlement_code IS NULL AND medicare_status_code IN ('10', '11', '31') THEN 'Aged'
-            WHEN original_reason_entitlement_code IS NULL
-                 AND (medicare_status_code IN ('20', '21') OR medicare_status_code IS NULL)
-                 THEN CASE WHEN age >= 65 THEN 'Aged' ELSE 'Disabled' END
-       END AS orec,
-       CASE WHEN age >= 65 AND (original_reason_entitlement_code = '1'
-                                OR (original_reason_entitlement_code IS NULL
-                                    AND medicare_status_code IN ('20', '21')))
-            THEN 'Yes' ELSE 'No' END AS originally_disabled,
-       CASE WHEN long_term_institutional_flag = 1 OR status = 'Institutional' THEN 'Yes' ELSE 'No' END
-         AS institutional_status,
-       institutional_snp_flag,
-       status_default AS enrollment_status_default,
-       dual_status_code IS NULL AS medicaid_dual_status_default,
-       (original_reason_entitlement_code = '2'
-        OR (original_reason_entitlement_code IS NULL
-            AND (medicare_status_code = '31' OR medicare_status_code IS NULL))) AS orec_default,
-       coalesce(long_term_institutional_flag IS NULL AND status <> 'Institutional', false)
-         AS institutional_status_default
-FROM banded
-),
-coef AS (
-  SELECT *, CAST(coefficient AS DECIMAL(28, 6)) AS coef
-  FROM hcc_coefficients WHERE factor_set = 'demographic'
-),
-matched AS (
-  SELECT s.*, c.model_version, c.factor_type, c.coef AS coefficient,
-         CASE WHEN c.plan_segment = 'C-SNP' THEN 'SNPNE'
-              WHEN c.enrollment_status = 'New' THEN 'E'
-              WHEN c.institutional_status = 'Yes' THEN 'INS'
-              ELSE 'C' || CASE WHEN c.medicaid_status = 'No' THEN 'N'
-                               WHEN c.dual_status = 'Full' THEN 'F'
-                               WHEN c.dual_status = 'Partial' THEN 'P' END
-                       || CASE WHEN c.orec = 'Aged' THEN 'A' WHEN c.orec = 'Disabled' THEN 'D' END
-         END AS risk_model_code
-  FROM seg s JOIN coef c ON (
-       (s.enrollment_status = 'New' AND coalesce(s.institutional_snp_flag, 0) <> 1
-        AND c.plan_segment IS NULL AND c.enrollment_status = 'New'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'New' AND s.institutional_snp_flag = 1 AND c.plan_segment = 'C-SNP'
-        AND c.gender = s.gender AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.orec = CASE WHEN s.originally_disabled = 'Yes' THEN 'Disabled' ELSE 'Aged' END)
-    OR (s.enrollment_status = 'Continuing' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group AND c.medicaid_status = s.medicaid_status
-        AND c.dual_status = s.dual_status AND c.orec = s.orec
-        AND c.institutional_status = s.institutional_status)
-    OR (s.enrollment_status = 'Institutional' AND c.plan_segment IS NULL
-        AND c.enrollment_status = s.enrollment_status AND c.gender = s.gender
-        AND c.age_group = s.age_group))
-)
-SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-       factor_type, coefficient, collection_start_date, enrollment_status, gender, age_group,
-       medicaid_status, dual_status, orec, originally_disabled, institutional_status, risk_model_code
-FROM matched
-WHERE NOT (model_version = 'HCC-V24' AND payment_year >= 2026)
-),
-c AS (SELECT * FROM hcc_coefficients WHERE factor_set = 'enrollment_interaction')
-SELECT m.person_id, m.payer, m.data_source, m.payment_year, m.collection_end_date, m.model_version,
-       c.factor_type, CAST(c.coefficient AS DECIMAL(28, 6)) AS coefficient, c.description
-FROM demo m JOIN c ON c.model_version = m.model_version AND c.gender = m.gender
- AND c.enrollment_status = m.enrollment_status AND c.medicaid_status = m.medicaid_status
- AND c.dual_status = m.dual_status AND c.institutional_status = m.institutional_status
-WHERE m.originally_disabled = 'Yes' AND m.institutional_status = 'No'
-UNION ALL
-SELECT m.person_id, m.payer, m.data_source, m.payment_year, m.collection_end_date, m.model_version,
-       c.factor_type, CAST(c.coefficient AS DECIMAL(28, 6)), c.description
-FROM demo m JOIN c ON c.model_version = m.model_version
- AND c.enrollment_status = m.enrollment_status AND c.institutional_status = m.institutional_status
-WHERE m.institutional_status = 'Yes' AND m.medicaid_status = 'Yes'
-),
-disabled AS (
-  SELECT m.person_id, m.payer, m.data_source, m.payment_year, m.collection_end_date,
-         m.model_version, c.factor_type, CAST(c.coefficient AS DECIMAL(28, 6)) AS coefficient
-  FROM demo m
-  JOIN hier h ON h.person_id = m.person_id AND h.payer = m.payer AND h.data_source = m.data_source
-   AND h.model_version = m.model_version AND h.collection_end_date = m.collection_end_date
-  JOIN hcc_coefficients c ON c.factor_set = 'disabled_interaction'
-   AND c.model_version = m.model_version AND c.enrollment_status = m.enrollment_status
-   AND c.institutional_status = m.institutional_status AND c.hcc_code = h.hcc_code
-  WHERE m.orec <> 'Aged'
-    AND m.age_group NOT IN ('65-69', '70-74', '75-79', '80-84', '85-89', '90-94', '>=95')
-),
-ledger AS (
-  SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-         factor_type, coefficient FROM demo
-  UNION ALL SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-         factor_type, coefficient FROM disease
-  UNION ALL SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-         factor_type, coefficient FROM pairs
-  UNION ALL SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-         factor_type, coefficient FROM counts
-  UNION ALL SELECT person_id, payer, data_source, payment_year, collection_end_date, model_version,
-         factor_type, coefficient FROM enrol
-  UNION ALL SELECT * FROM disabled
-)
-SELECT person_id, payer, data_source, factor_type, model_version, payment_year,
-       make_date(payment_year - 1, 1, 1) AS collection_start_date, collection_end_date,
-       CAST(sum(coefficient) AS DECIMAL(28, 6)) AS raw_risk_score
-FROM ledger
-GROUP BY person_id, payer, data_source, factor_type, model_version, payment_year,
-         collection_end_date
+{{raw_risk_scores}}
 ),
 rates(model_version, payment_year, nf_th, adj_th, blend_hu) AS (
   VALUES ('HCC-V24', 2018, 1015, 59, 100), ('HCC-V24', 2019, 1038, 59, 100),

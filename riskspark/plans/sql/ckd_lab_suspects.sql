@@ -1,80 +1,8 @@
 WITH hist AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-sm AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-       WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-         AND lower(map_rule) IN ('true', 'otherwise true')),
-sc AS (
-  SELECT DISTINCT * FROM (
-    SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-    FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-    UNION ALL
-    SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-           'icd-10-cm', sm.map_target
-    FROM base b JOIN sm ON b.code = sm.snomed WHERE b.code_type = 'snomed-ct')
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog WHERE model_version = 'HCC-V28'),
-cwh AS (
-SELECT DISTINCT sc.person_id, sc.payer, sc.data_source, sc.claim_id, sc.recorded_date,
-       sc.condition_type, sc.code AS icd_10_cm_code, h.model_version, h.hcc_code,
-       CASE WHEN h.model_version = 'HCC-V28' THEN d.hcc_description END AS hcc_description
-FROM sc JOIN hmap h ON h.diagnosis_code = sc.code AND h.payment_year = year(sc.recorded_date) + 1
-LEFT JOIN descr d ON d.hcc_code = h.hcc_code
-WHERE sc.code_type = 'icd-10-cm'
-)
-SELECT person_id, payer, data_source, model_version, hcc_code,
-       max(hcc_description) AS hcc_description, min(recorded_date) AS first_recorded,
-       max(recorded_date) AS last_recorded,
-       max(CASE WHEN lower(condition_type) IS NOT NULL AND lower(condition_type) <> 'problem'
-                 AND payer IS NOT NULL THEN recorded_date END) AS last_billed,
-       coalesce(year(max(CASE WHEN lower(condition_type) IS NOT NULL
-                               AND lower(condition_type) <> 'problem' AND payer IS NOT NULL
-                              THEN recorded_date END)) = 2025, false) AS current_year_billed
-FROM cwh GROUP BY person_id, payer, data_source, model_version, hcc_code
+{{hcc_coding_history}}
 ),
 egfr AS (
-WITH labs AS (
-  SELECT lab_result_id, person_id, data_source, status, result, result_datetime,
-    CASE WHEN coalesce(normalized_component_code, source_component_code) IS NOT NULL
-         THEN lower(coalesce(normalized_component_type, source_component_type))
-         ELSE lower(coalesce(normalized_order_type, source_order_type)) END AS code_type,
-    CASE WHEN coalesce(normalized_component_code, source_component_code) IS NOT NULL
-         THEN coalesce(normalized_component_code, source_component_code)
-         ELSE coalesce(normalized_order_code, source_order_code) END AS code
-  FROM lab_result
-),
-c AS (SELECT DISTINCT code_system, code FROM code_lists
-      WHERE lower(list_name) = 'estimated glomerular filtration rate'),
-e AS (SELECT DISTINCT l.* FROM labs l JOIN c ON l.code_type = c.code_system AND l.code = c.code),
-s AS (SELECT *, trim(CASE WHEN contains(result, '@') THEN replace(result, '@', '')
-                          ELSE replace(result, 'mL/min/1.73m2', '') END) AS stripped
-      FROM e
-      WHERE result IS NOT NULL AND status IS NOT NULL
-        AND status NOT IN ('cancelled', 'entered-in-error')),
-p AS (SELECT *, CASE
-        WHEN regexp_full_match(result, '[+-]?([0-9]*\.)?[0-9]+') THEN result
-        WHEN contains(result, 'unsatisfactory specimen') OR contains(result, '>')
-             OR contains(result, '<') THEN NULL
-        WHEN regexp_full_match(stripped, '[+-]?([0-9]*\.)?[0-9]+') THEN stripped END AS parsed
-      FROM s)
-SELECT DISTINCT lab_result_id, person_id, data_source, code,
-       CAST(result_datetime AS DATE) AS result_date, CAST(parsed AS DOUBLE) AS result_value
-FROM p WHERE parsed IS NOT NULL
+{{clean_egfr_results}}
 ),
 dated AS (SELECT * FROM egfr WHERE result_date IS NOT NULL),
 newest AS (SELECT person_id, data_source, max(result_date) AS newest FROM dated GROUP BY ALL),

@@ -1,583 +1,5 @@
 WITH la AS (
-WITH s0 AS (
-WITH hist AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-sm AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-       WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-         AND lower(map_rule) IN ('true', 'otherwise true')),
-sc AS (
-  SELECT DISTINCT * FROM (
-    SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-    FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-    UNION ALL
-    SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-           'icd-10-cm', sm.map_target
-    FROM base b JOIN sm ON b.code = sm.snomed WHERE b.code_type = 'snomed-ct')
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog WHERE model_version = 'HCC-V28'),
-cwh AS (
-SELECT DISTINCT sc.person_id, sc.payer, sc.data_source, sc.claim_id, sc.recorded_date,
-       sc.condition_type, sc.code AS icd_10_cm_code, h.model_version, h.hcc_code,
-       CASE WHEN h.model_version = 'HCC-V28' THEN d.hcc_description END AS hcc_description
-FROM sc JOIN hmap h ON h.diagnosis_code = sc.code AND h.payment_year = year(sc.recorded_date) + 1
-LEFT JOIN descr d ON d.hcc_code = h.hcc_code
-WHERE sc.code_type = 'icd-10-cm'
-)
-SELECT person_id, payer, data_source, model_version, hcc_code,
-       max(hcc_description) AS hcc_description, min(recorded_date) AS first_recorded,
-       max(recorded_date) AS last_recorded,
-       max(CASE WHEN lower(condition_type) IS NOT NULL AND lower(condition_type) <> 'problem'
-                 AND payer IS NOT NULL THEN recorded_date END) AS last_billed,
-       coalesce(year(max(CASE WHEN lower(condition_type) IS NOT NULL
-                               AND lower(condition_type) <> 'problem' AND payer IS NOT NULL
-                              THEN recorded_date END)) = 2025, false) AS current_year_billed
-FROM cwh GROUP BY person_id, payer, data_source, model_version, hcc_code
-),
-cwh AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-sm AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-       WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-         AND lower(map_rule) IN ('true', 'otherwise true')),
-sc AS (
-  SELECT DISTINCT * FROM (
-    SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-    FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-    UNION ALL
-    SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-           'icd-10-cm', sm.map_target
-    FROM base b JOIN sm ON b.code = sm.snomed WHERE b.code_type = 'snomed-ct')
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog WHERE model_version = 'HCC-V28')
-SELECT DISTINCT sc.person_id, sc.payer, sc.data_source, sc.claim_id, sc.recorded_date,
-       sc.condition_type, sc.code AS icd_10_cm_code, h.model_version, h.hcc_code,
-       CASE WHEN h.model_version = 'HCC-V28' THEN d.hcc_description END AS hcc_description
-FROM sc JOIN hmap h ON h.diagnosis_code = sc.code AND h.payment_year = year(sc.recorded_date) + 1
-LEFT JOIN descr d ON d.hcc_code = h.hcc_code
-WHERE sc.code_type = 'icd-10-cm'
-)
-SELECT DISTINCT c.person_id, c.payer, c.data_source, c.model_version, c.hcc_code, c.hcc_description,
-       'Prior coding history' AS reason,
-       CASE WHEN h.last_billed IS NOT NULL
-              THEN c.icd_10_cm_code || ' last billed on ' || strftime(h.last_billed, '%Y-%m-%d')
-            WHEN h.last_recorded IS NOT NULL
-              THEN c.icd_10_cm_code || ' last recorded on ' || strftime(h.last_recorded, '%Y-%m-%d')
-            ELSE c.icd_10_cm_code || ' (missing recorded and billing dates) ' END
-         AS contributing_factor,
-       coalesce(h.last_billed, h.last_recorded) AS suspect_date, h.current_year_billed
-FROM cwh c LEFT JOIN hist h ON h.person_id = c.person_id AND h.payer = c.payer
- AND h.data_source = c.data_source AND h.model_version = c.model_version AND h.hcc_code = c.hcc_code
-
-),
-s1 AS (
-WITH hist AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-sm AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-       WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-         AND lower(map_rule) IN ('true', 'otherwise true')),
-sc AS (
-  SELECT DISTINCT * FROM (
-    SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-    FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-    UNION ALL
-    SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-           'icd-10-cm', sm.map_target
-    FROM base b JOIN sm ON b.code = sm.snomed WHERE b.code_type = 'snomed-ct')
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog WHERE model_version = 'HCC-V28'),
-cwh AS (
-SELECT DISTINCT sc.person_id, sc.payer, sc.data_source, sc.claim_id, sc.recorded_date,
-       sc.condition_type, sc.code AS icd_10_cm_code, h.model_version, h.hcc_code,
-       CASE WHEN h.model_version = 'HCC-V28' THEN d.hcc_description END AS hcc_description
-FROM sc JOIN hmap h ON h.diagnosis_code = sc.code AND h.payment_year = year(sc.recorded_date) + 1
-LEFT JOIN descr d ON d.hcc_code = h.hcc_code
-WHERE sc.code_type = 'icd-10-cm'
-)
-SELECT person_id, payer, data_source, model_version, hcc_code,
-       max(hcc_description) AS hcc_description, min(recorded_date) AS first_recorded,
-       max(recorded_date) AS last_recorded,
-       max(CASE WHEN lower(condition_type) IS NOT NULL AND lower(condition_type) <> 'problem'
-                 AND payer IS NOT NULL THEN recorded_date END) AS last_billed,
-       coalesce(year(max(CASE WHEN lower(condition_type) IS NOT NULL
-                               AND lower(condition_type) <> 'problem' AND payer IS NOT NULL
-                              THEN recorded_date END)) = 2025, false) AS current_year_billed
-FROM cwh GROUP BY person_id, payer, data_source, model_version, hcc_code
-),
-sc AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-m AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-      WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-        AND lower(map_rule) IN ('true', 'otherwise true'))
-SELECT DISTINCT * FROM (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-  FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-  UNION ALL
-  SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-         'icd-10-cm', m.map_target
-  FROM base b JOIN m ON b.code = m.snomed WHERE b.code_type = 'snomed-ct'
-)
-),
-c AS (SELECT DISTINCT list_name, lower(list_name) AS concept, code_system, code FROM code_lists
-      WHERE lower(list_name) IN ('diabetes', 'chronic kidney disease, stage 1',
-                                 'chronic kidney disease, stage 2')),
-rows AS (
-  SELECT sc.person_id, sc.payer, sc.data_source, sc.recorded_date, sc.code, c.list_name,
-         CASE WHEN c.concept = 'diabetes' THEN 'dm' ELSE 'ckd' END AS kind
-  FROM sc JOIN c ON c.code_system = sc.code_type AND c.code = sc.code
-),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY person_id, payer, data_source, kind
-                               ORDER BY recorded_date DESC NULLS LAST, code DESC, list_name DESC) AS rn
-  FROM rows
-),
-dm AS (SELECT * FROM ranked WHERE kind = 'dm' AND rn = 1),
-ckd AS (SELECT * FROM ranked WHERE kind = 'ckd' AND rn = 1),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog
-          WHERE model_version = 'HCC-V28' AND hcc_description IS NOT NULL)
-SELECT DISTINCT dm.person_id, dm.payer, dm.data_source, 'HCC-V28' AS model_version, '37' AS hcc_code,
-       descr.hcc_description, 'Comorbidity suspect' AS reason,
-       dm.list_name || ' (' || dm.code || ') on ' || strftime(dm.recorded_date, '%Y-%m-%d')
-         || ') and ' || ckd.list_name || ' (' || ckd.code || ') on '
-         || strftime(ckd.recorded_date, '%Y-%m-%d') AS contributing_factor,
-       dm.recorded_date AS suspect_date, h.current_year_billed
-FROM dm JOIN ckd ON ckd.person_id = dm.person_id AND ckd.payer IS NOT DISTINCT FROM dm.payer
- AND ckd.data_source = dm.data_source
-JOIN descr ON descr.hcc_code = '37'
-LEFT JOIN hist h ON h.person_id = dm.person_id AND h.payer = dm.payer
- AND h.data_source = dm.data_source AND h.model_version = 'HCC-V28' AND h.hcc_code = '37'
-WHERE year(dm.recorded_date) = year(ckd.recorded_date)
-),
-s2 AS (
-WITH hist AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-sm AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-       WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-         AND lower(map_rule) IN ('true', 'otherwise true')),
-sc AS (
-  SELECT DISTINCT * FROM (
-    SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-    FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-    UNION ALL
-    SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-           'icd-10-cm', sm.map_target
-    FROM base b JOIN sm ON b.code = sm.snomed WHERE b.code_type = 'snomed-ct')
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog WHERE model_version = 'HCC-V28'),
-cwh AS (
-SELECT DISTINCT sc.person_id, sc.payer, sc.data_source, sc.claim_id, sc.recorded_date,
-       sc.condition_type, sc.code AS icd_10_cm_code, h.model_version, h.hcc_code,
-       CASE WHEN h.model_version = 'HCC-V28' THEN d.hcc_description END AS hcc_description
-FROM sc JOIN hmap h ON h.diagnosis_code = sc.code AND h.payment_year = year(sc.recorded_date) + 1
-LEFT JOIN descr d ON d.hcc_code = h.hcc_code
-WHERE sc.code_type = 'icd-10-cm'
-)
-SELECT person_id, payer, data_source, model_version, hcc_code,
-       max(hcc_description) AS hcc_description, min(recorded_date) AS first_recorded,
-       max(recorded_date) AS last_recorded,
-       max(CASE WHEN lower(condition_type) IS NOT NULL AND lower(condition_type) <> 'problem'
-                 AND payer IS NOT NULL THEN recorded_date END) AS last_billed,
-       coalesce(year(max(CASE WHEN lower(condition_type) IS NOT NULL
-                               AND lower(condition_type) <> 'problem' AND payer IS NOT NULL
-                              THEN recorded_date END)) = 2025, false) AS current_year_billed
-FROM cwh GROUP BY person_id, payer, data_source, model_version, hcc_code
-),
-egfr AS (
-WITH labs AS (
-  SELECT lab_result_id, person_id, data_source, status, result, result_datetime,
-    CASE WHEN coalesce(normalized_component_code, source_component_code) IS NOT NULL
-         THEN lower(coalesce(normalized_component_type, source_component_type))
-         ELSE lower(coalesce(normalized_order_type, source_order_type)) END AS code_type,
-    CASE WHEN coalesce(normalized_component_code, source_component_code) IS NOT NULL
-         THEN coalesce(normalized_component_code, source_component_code)
-         ELSE coalesce(normalized_order_code, source_order_code) END AS code
-  FROM lab_result
-),
-c AS (SELECT DISTINCT code_system, code FROM code_lists
-      WHERE lower(list_name) = 'estimated glomerular filtration rate'),
-e AS (SELECT DISTINCT l.* FROM labs l JOIN c ON l.code_type = c.code_system AND l.code = c.code),
-s AS (SELECT *, trim(CASE WHEN contains(result, '@') THEN replace(result, '@', '')
-                          ELSE replace(result, 'mL/min/1.73m2', '') END) AS stripped
-      FROM e
-      WHERE result IS NOT NULL AND status IS NOT NULL
-        AND status NOT IN ('cancelled', 'entered-in-error')),
-p AS (SELECT *, CASE
-        WHEN regexp_full_match(result, '[+-]?([0-9]*\.)?[0-9]+') THEN result
-        WHEN contains(result, 'unsatisfactory specimen') OR contains(result, '>')
-             OR contains(result, '<') THEN NULL
-        WHEN regexp_full_match(stripped, '[+-]?([0-9]*\.)?[0-9]+') THEN stripped END AS parsed
-      FROM s)
-SELECT DISTINCT lab_result_id, person_id, data_source, code,
-       CAST(result_datetime AS DATE) AS result_date, CAST(parsed AS DOUBLE) AS result_value
-FROM p WHERE parsed IS NOT NULL
-),
-dated AS (SELECT * FROM egfr WHERE result_date IS NOT NULL),
-newest AS (SELECT person_id, data_source, max(result_date) AS newest FROM dated GROUP BY ALL),
-anchor AS (
-  SELECT d.person_id, d.data_source, max(d.result_date) AS anchor
-  FROM dated d JOIN newest n ON n.person_id = d.person_id AND n.data_source = d.data_source
-  WHERE d.result_date <= n.newest - INTERVAL 90 DAY
-  GROUP BY ALL
-),
-best AS (
-  SELECT d.person_id, d.data_source,
-         max_by(struct_pack(v := d.result_value, d := d.result_date, c := d.code),
-                struct_pack(v := d.result_value, d := d.result_date, c := d.code)) AS b
-  FROM dated d JOIN anchor a ON a.person_id = d.person_id AND a.data_source = d.data_source
-  WHERE d.result_date >= a.anchor
-  GROUP BY ALL
-),
-banded AS (
-  SELECT person_id, data_source, b.v AS v, b.d AS d, b.c AS c,
-         CASE WHEN b.v BETWEEN 0 AND 14 THEN '326' WHEN b.v BETWEEN 15 AND 29 THEN '327'
-              WHEN b.v BETWEEN 30 AND 44 THEN '328' WHEN b.v BETWEEN 45 AND 59 THEN '329' END AS hcc
-  FROM best
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog
-          WHERE model_version = 'HCC-V28' AND hcc_description IS NOT NULL)
-SELECT DISTINCT x.person_id, 'clinical source' AS payer, x.data_source, 'HCC-V28' AS model_version,
-       x.hcc AS hcc_code, descr.hcc_description, 'Lab result suspect' AS reason,
-       'eGFR (' || x.c || ') result ' || CAST(CAST(x.v AS DECIMAL(28, 6)) AS VARCHAR) || ' on '
-         || strftime(x.d, '%Y-%m-%d') AS contributing_factor,
-       x.d AS suspect_date, h.current_year_billed
-FROM banded x
-JOIN descr ON descr.hcc_code = x.hcc
-LEFT JOIN hist h ON h.person_id = x.person_id AND h.payer = 'clinical source'
- AND h.data_source = x.data_source AND h.model_version = 'HCC-V28' AND h.hcc_code = x.hcc
-),
-s3 AS (
-WITH hist AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-sm AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-       WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-         AND lower(map_rule) IN ('true', 'otherwise true')),
-sc AS (
-  SELECT DISTINCT * FROM (
-    SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-    FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-    UNION ALL
-    SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-           'icd-10-cm', sm.map_target
-    FROM base b JOIN sm ON b.code = sm.snomed WHERE b.code_type = 'snomed-ct')
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog WHERE model_version = 'HCC-V28'),
-cwh AS (
-SELECT DISTINCT sc.person_id, sc.payer, sc.data_source, sc.claim_id, sc.recorded_date,
-       sc.condition_type, sc.code AS icd_10_cm_code, h.model_version, h.hcc_code,
-       CASE WHEN h.model_version = 'HCC-V28' THEN d.hcc_description END AS hcc_description
-FROM sc JOIN hmap h ON h.diagnosis_code = sc.code AND h.payment_year = year(sc.recorded_date) + 1
-LEFT JOIN descr d ON d.hcc_code = h.hcc_code
-WHERE sc.code_type = 'icd-10-cm'
-)
-SELECT person_id, payer, data_source, model_version, hcc_code,
-       max(hcc_description) AS hcc_description, min(recorded_date) AS first_recorded,
-       max(recorded_date) AS last_recorded,
-       max(CASE WHEN lower(condition_type) IS NOT NULL AND lower(condition_type) <> 'problem'
-                 AND payer IS NOT NULL THEN recorded_date END) AS last_billed,
-       coalesce(year(max(CASE WHEN lower(condition_type) IS NOT NULL
-                               AND lower(condition_type) <> 'problem' AND payer IS NOT NULL
-                              THEN recorded_date END)) = 2025, false) AS current_year_billed
-FROM cwh GROUP BY person_id, payer, data_source, model_version, hcc_code
-),
-sc AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-m AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-      WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-        AND lower(map_rule) IN ('true', 'otherwise true'))
-SELECT DISTINCT * FROM (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-  FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-  UNION ALL
-  SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-         'icd-10-cm', m.map_target
-  FROM base b JOIN m ON b.code = m.snomed WHERE b.code_type = 'snomed-ct'
-)
-),
-bc AS (SELECT DISTINCT code_system, code FROM code_lists WHERE lower(list_name) = 'bmi'),
-rc AS (SELECT DISTINCT list_name, lower(list_name) AS concept, code_system, code FROM code_lists
-       WHERE lower(list_name) IN ('obstructive sleep apnea', 'diabetes', 'essential hypertension')),
-bmi AS (
-  SELECT o.person_id, o.data_source, o.observation_date AS d, CAST(o.result AS DOUBLE) AS v
-  FROM (SELECT person_id, data_source, observation_date, result,
-               lower(coalesce(normalized_code_type, source_code_type)) AS code_type,
-               coalesce(normalized_code, source_code) AS code FROM observation) o
-  JOIN bc ON bc.code_system = o.code_type AND bc.code = o.code
-  WHERE regexp_full_match(o.result, '[+-]?([0-9]*\.)?[0-9]+')
-),
-conds AS (
-  SELECT DISTINCT sc.person_id, sc.payer, sc.recorded_date, sc.code, rc.list_name, rc.concept
-  FROM sc JOIN rc ON rc.code_system = sc.code_type AND rc.code = sc.code
-),
-rows AS (
-  SELECT b.person_id, c.payer, b.data_source, b.d AS suspect_date,
-         'BMI result ' || CAST(CAST(b.v AS DECIMAL(28, 6)) AS VARCHAR) || ' with ' || c.list_name
-           || '(' || c.code || ' on ' || strftime(c.recorded_date, '%Y-%m-%d') || ')'
-           AS contributing_factor
-  FROM bmi b JOIN conds c ON c.person_id = b.person_id AND year(c.recorded_date) = year(b.d)
-  WHERE (c.concept = 'obstructive sleep apnea' AND b.v >= 30)
-     OR (c.concept IN ('diabetes', 'essential hypertension') AND b.v >= 35)
-  UNION ALL
-  SELECT person_id, 'clinical source', data_source, d,
-         'BMI result ' || CAST(CAST(v AS DECIMAL(28, 6)) AS VARCHAR)
-  FROM bmi WHERE v >= 40
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog
-          WHERE model_version = 'HCC-V28' AND hcc_description IS NOT NULL)
-SELECT DISTINCT r.person_id, r.payer, r.data_source, 'HCC-V28' AS model_version, '48' AS hcc_code,
-       descr.hcc_description, 'Observation suspect' AS reason, r.contributing_factor,
-       r.suspect_date, h.current_year_billed
-FROM rows r
-JOIN descr ON descr.hcc_code = '48'
-LEFT JOIN hist h ON h.person_id = r.person_id AND h.data_source = r.data_source
- AND h.model_version = 'HCC-V28' AND h.hcc_code = '48'
-),
-s4 AS (
-WITH hist AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-sm AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-       WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-         AND lower(map_rule) IN ('true', 'otherwise true')),
-sc AS (
-  SELECT DISTINCT * FROM (
-    SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-    FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-    UNION ALL
-    SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-           'icd-10-cm', sm.map_target
-    FROM base b JOIN sm ON b.code = sm.snomed WHERE b.code_type = 'snomed-ct')
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog WHERE model_version = 'HCC-V28'),
-cwh AS (
-SELECT DISTINCT sc.person_id, sc.payer, sc.data_source, sc.claim_id, sc.recorded_date,
-       sc.condition_type, sc.code AS icd_10_cm_code, h.model_version, h.hcc_code,
-       CASE WHEN h.model_version = 'HCC-V28' THEN d.hcc_description END AS hcc_description
-FROM sc JOIN hmap h ON h.diagnosis_code = sc.code AND h.payment_year = year(sc.recorded_date) + 1
-LEFT JOIN descr d ON d.hcc_code = h.hcc_code
-WHERE sc.code_type = 'icd-10-cm'
-)
-SELECT person_id, payer, data_source, model_version, hcc_code,
-       max(hcc_description) AS hcc_description, min(recorded_date) AS first_recorded,
-       max(recorded_date) AS last_recorded,
-       max(CASE WHEN lower(condition_type) IS NOT NULL AND lower(condition_type) <> 'problem'
-                 AND payer IS NOT NULL THEN recorded_date END) AS last_billed,
-       coalesce(year(max(CASE WHEN lower(condition_type) IS NOT NULL
-                               AND lower(condition_type) <> 'problem' AND payer IS NOT NULL
-                              THEN recorded_date END)) = 2025, false) AS current_year_billed
-FROM cwh GROUP BY person_id, payer, data_source, model_version, hcc_code
-),
-c AS (SELECT DISTINCT code_system, code FROM code_lists
-      WHERE lower(list_name) = 'depression assessment (phq-9)'),
-obs AS (
-  SELECT o.person_id, o.data_source, o.observation_date AS d, CAST(o.result AS DOUBLE) AS v
-  FROM (SELECT person_id, data_source, observation_date, result,
-               lower(coalesce(normalized_code_type, source_code_type)) AS code_type,
-               coalesce(normalized_code, source_code) AS code FROM observation) o
-  JOIN c ON c.code_system = o.code_type AND c.code = o.code
-  WHERE regexp_full_match(o.result, '[+-]?([0-9]*\.)?[0-9]+')
-),
-last3 AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY person_id, data_source
-                                 ORDER BY d DESC NULLS LAST, v ASC) AS rn FROM obs)
-  WHERE rn <= 3
-),
-best AS (
-  SELECT person_id, data_source, max(v) AS v, max_by(d, struct_pack(v := v, d := d)) AS d
-  FROM last3 GROUP BY person_id, data_source
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog
-          WHERE model_version = 'HCC-V28' AND hcc_description IS NOT NULL)
-SELECT b.person_id, 'clinical source' AS payer, b.data_source, 'HCC-V28' AS model_version,
-       '155' AS hcc_code, descr.hcc_description, 'Observation suspect' AS reason,
-       'PHQ-9 result ' || CAST(CAST(b.v AS DECIMAL(28, 6)) AS VARCHAR) || ' on '
-         || strftime(b.d, '%Y-%m-%d') AS contributing_factor,
-       b.d AS suspect_date, h.current_year_billed
-FROM best b
-JOIN descr ON descr.hcc_code = '155'
-LEFT JOIN hist h ON h.person_id = b.person_id AND h.data_source = b.data_source
- AND h.model_version = 'HCC-V28' AND h.hcc_code = '155'
-WHERE b.v >= 15
-),
-s5 AS (
-WITH hist AS (
-WITH base AS (
-  SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type,
-         lower(code_system) AS code_type, normalized_code AS code
-  FROM conditions
-),
-sm AS (SELECT DISTINCT code AS snomed, map_target FROM code_lists
-       WHERE list_name = 'snomed_icd_10_map' AND map_group = '1'
-         AND lower(map_rule) IN ('true', 'otherwise true')),
-sc AS (
-  SELECT DISTINCT * FROM (
-    SELECT person_id, payer, data_source, claim_id, recorded_date, condition_type, code_type, code
-    FROM base WHERE code_type IS NOT NULL AND code_type <> 'snomed-ct'
-    UNION ALL
-    SELECT b.person_id, b.payer, b.data_source, b.claim_id, b.recorded_date, b.condition_type,
-           'icd-10-cm', sm.map_target
-    FROM base b JOIN sm ON b.code = sm.snomed WHERE b.code_type = 'snomed-ct')
-),
-pairs AS (
-  SELECT payment_year, diagnosis_code, 'HCC-V24' AS model_version, hcc_v24 AS hcc_code
-  FROM icd_hcc_map WHERE hcc_v24_flag = 'Yes' AND hcc_v24 IS NOT NULL
-  UNION
-  SELECT payment_year, diagnosis_code, 'HCC-V28', hcc_v28
-  FROM icd_hcc_map WHERE hcc_v28_flag = 'Yes' AND hcc_v28 IS NOT NULL
-),
-hmap AS (
-  SELECT * FROM pairs UNION
-  SELECT payment_year + 1, diagnosis_code, model_version, hcc_code FROM pairs
-  WHERE payment_year = (SELECT max(payment_year) FROM icd_hcc_map)
-),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog WHERE model_version = 'HCC-V28'),
-cwh AS (
-SELECT DISTINCT sc.person_id, sc.payer, sc.data_source, sc.claim_id, sc.recorded_date,
-       sc.condition_type, sc.code AS icd_10_cm_code, h.model_version, h.hcc_code,
-       CASE WHEN h.model_version = 'HCC-V28' THEN d.hcc_description END AS hcc_description
-FROM sc JOIN hmap h ON h.diagnosis_code = sc.code AND h.payment_year = year(sc.recorded_date) + 1
-LEFT JOIN descr d ON d.hcc_code = h.hcc_code
-WHERE sc.code_type = 'icd-10-cm'
-)
-SELECT person_id, payer, data_source, model_version, hcc_code,
-       max(hcc_description) AS hcc_description, min(recorded_date) AS first_recorded,
-       max(recorded_date) AS last_recorded,
-       max(CASE WHEN lower(condition_type) IS NOT NULL AND lower(condition_type) <> 'problem'
-                 AND payer IS NOT NULL THEN recorded_date END) AS last_billed,
-       coalesce(year(max(CASE WHEN lower(condition_type) IS NOT NULL
-                               AND lower(condition_type) <> 'problem' AND payer IS NOT NULL
-                              THEN recorded_date END)) = 2025, false) AS current_year_billed
-FROM cwh GROUP BY person_id, payer, data_source, model_version, hcc_code
-),
-c AS (SELECT DISTINCT list_name, code_system, code FROM code_lists
-      WHERE lower(list_name) = 'antidepressant medication'),
-meds AS (SELECT person_id, payer, data_source, 'ndc' AS code_system, ndc_code AS code,
-                coalesce(dispensing_date, paid_date) AS d FROM pharmacy_claim),
-descr AS (SELECT DISTINCT hcc_code, hcc_description FROM hcc_catalog
-          WHERE model_version = 'HCC-V28' AND hcc_description IS NOT NULL)
-SELECT DISTINCT m.person_id, m.payer, m.data_source, 'HCC-V28' AS model_version, '155' AS hcc_code,
-       descr.hcc_description, 'Medication suspect' AS reason,
-       c.list_name || m.code || ') dispensed on ' || strftime(m.d, '%Y-%m-%d') AS contributing_factor,
-       m.d AS suspect_date, h.current_year_billed
-FROM meds m
-JOIN c ON c.code_system = m.code_system AND c.code = m.code
-JOIN descr ON descr.hcc_code = '155'
-LEFT JOIN hist h ON h.person_id = m.person_id AND h.payer = m.payer AND h.data_source = m.data_source
- AND h.model_version = 'HCC-V28' AND h.hcc_code = '155'
-WHERE m.d >= DATE '2020-12-31'
-)
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, hcc_description, reason, contributing_factor, suspect_date, current_year_billed FROM s0
-UNION ALL
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, hcc_description, reason, contributing_factor, suspect_date, current_year_billed FROM s1
-UNION ALL
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, hcc_description, reason, contributing_factor, suspect_date, current_year_billed FROM s2
-UNION ALL
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, hcc_description, reason, contributing_factor, suspect_date, current_year_billed FROM s3
-UNION ALL
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, hcc_description, reason, contributing_factor, suspect_date, current_year_billed FROM s4
-UNION ALL
-SELECT DISTINCT person_id, payer, data_source, model_version, hcc_code, hcc_description, reason, contributing_factor, suspect_date, current_year_billed FROM s5
+{{suspect_list_all}}
 )
 SELECT DISTINCT person_id, payer, data_source, CAST(NULL AS VARCHAR) AS claim_id,
        suspect_date AS recorded_date, model_version, hcc_code, hcc_description, reason,

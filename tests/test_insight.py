@@ -117,3 +117,13 @@ def test_panels_choose_the_provider_seen_most_then_last(spark):
     rollup = spark.createDataFrame([("a", "p", "s"), ("a", "p", "s"), ("c", "p", "s"), ("z", "p", "s")], member)
     found = {r.rendering_npi: (r.panel_members, r.avg_payment_risk_score, r.open_suspects, r.members_with_suspects) for r in ev.provider_panels(annual, lines, rollup).collect()}
     assert found == {"n1": (2, 2.0, 2, 1), None: (1, 5.0, 1, 1)}
+
+
+def test_factors_are_described(spark, rules):
+    excludes, lookup, _ = rules
+    held = spark.createDataFrame([("a", "p", "s", 2026, V28, [(DAY(2025, 3, 1), "37"), (DAY(2025, 3, 1), "226")])],
+                                 "person_id string, payer string, data_source string, payment_year int, model_version string, hcc_firsts array<struct<first_date:date,hcc_code:string>>")
+    ledger = fx.risk_factor_ledger(fx.factor_rows(fx.scored_rows(members(spark, "a"), held, excludes), lookup))
+    assert {r.risk_factor_description: float(r.coefficient) for r in ledger.collect()} == {
+        "Female, 70-74 Years, Continuing Enrollee, Non-Medicaid, Non Dual, Aged, Non-Institutional": 1.0,
+        "Condition 37 (HCC 37)": 0.3, "Condition 226 (HCC 226)": 0.4, "Pair": 0.1}
