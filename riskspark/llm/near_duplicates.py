@@ -6,8 +6,8 @@ first in a common order (their prefixes), which puts frequent shingles last:
 
 1. Documents with equal sets become one class, and classes with equal prefixes
    and sizes one group; only groups are indexed by the shingles of their prefixes.
-2. Groups that share one are expanded to their classes. These are compared by size and by a 512-bit
-   parity sketch, whose distance never exceeds the number of shingles in which
+2. Groups that share one are expanded to their classes. These are compared by size and by a sketch that
+   counts shingles in 128 bins, whose distance never exceeds the number of shingles in which
    two sets differ, so it drops no pair that links.
 3. The pairs left are verified on their whole sets.
 
@@ -36,6 +36,8 @@ BUCKETS = 1 << 22
 #: Rows of the table of frequent shingles, at most.
 COMMON = 1 << 16
 BLOCK = 256
+#: Bins of the sketch; the more there are, the longer the texts that it tells apart.
+BINS = 128
 #: Bits of the filter that tells which texts are read again; 64 are in each of its rows.
 SLOTS = 1 << 26
 
@@ -78,7 +80,7 @@ def _common_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
-    """Return a row for each document: set size, digest, prefix and parity sketch."""
+    """Return a row for each document: set size, digest, prefix and sketch."""
     levels = _common_shingles(docs, text, words)
 
     def sketch(texts: list[str | None]) -> list[list]:
@@ -90,7 +92,7 @@ def _sketches(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
             if 100 * n >= percent * (n + 1):  # else not even a set of one more shingle is similar enough
                 order = (levels[found >> np.uint64(42)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
                 prefix = np.sort(order)[:n - needed + 1].astype(np.int64)
-                bits = np.packbits(np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512) & 1 == 1).tobytes()
+                bits = np.bincount((found % np.uint64(BINS)).astype(np.int64), minlength=BINS).astype(np.uint8).tobytes()
             rows.append((n, _digest(found, 1), _digest(found, 2), prefix, bits))
         return list(zip(*rows, strict=True))
 
@@ -107,7 +109,7 @@ def _nearest(members: DataFrame, percent: int, every: bool) -> DataFrame:
         held = None
         for batch in batches:
             lists, node, size, component = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
-            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(-1, 8)
+            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, BINS)
             now = [lists, node, size, component, bits]
             old = 0
             if held is not None:
@@ -125,7 +127,8 @@ def _nearest(members: DataFrame, percent: int, every: bool) -> DataFrame:
                 b = a - lag
                 fits = (component[a] != component[b]) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
                 a, b = a[fits], b[fits]
-                apart = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+                more = bits[a] - bits[b]  # counts are kept modulo 256, and so are their differences
+                apart = np.minimum(more, -more).sum(1, dtype=np.int64)
                 fits = apart * (100 + percent) <= (100 - percent) * (size[a] + size[b])
                 a, b, apart = a[fits], b[fits], apart[fits]
                 if every:
