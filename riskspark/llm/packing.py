@@ -10,15 +10,19 @@ of a shard is not full, and that one is cut into windows whose lengths are power
 
 from __future__ import annotations
 
+import json
 import os
 import re
-import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,74 +39,115 @@ SHARD = 3_000_000
 #: Words whose tokens each worker remembers.
 REMEMBERED = 400_000
 K1, B = 1.2, 0.75
+#: Terms in more than one of so many documents of a shard are stored as rows.
+OFTEN = 16
 #: Terms by which documents are ordered, those that count most first.
 SUBJECT_TERMS = 4
-MARKS = ".,;:!?"
+#: Code points among which words are read quickly: ASCII, Latin, Greek and Cyrillic.
+SIMPLE = range(0x21, 0x7F), range(0xC0, 0x250), range(0x370, 0x530)
 #: Characters that split() takes for white space and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class WordTokens(dict):
-    """Token ids of words as bytes, encoded when first asked for.
+class WordTokens:
+    """Token ids of texts, put together from those of their words.
 
-    For tokenizers that drop white space, where a text's tokens are those of its words one after another.
+    For tokenizers that drop white space, lower case, split words by a pattern and then merge the bytes of each part,
+    whose last one is marked. Words that a worker meets for the first time are merged together,
+    by tiktoken: a space after each part is the mark, and merging it into the byte before comes first.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
         added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
-        apart = self._encode("a ." * 2) == (self._encode("a") + self._encode(".")) * 2
-        if not apart:
-            raise ValueError("packing needs a tokenizer that drops white space")
-        self.marks = {m for m in MARKS if self._encode("a" + m) == self._encode("a") + self._encode(m)}
-        letters = string.ascii_lowercase
-        self.folds = self._encode(letters.upper()) == self._encode(letters)
-        # a run of these letters then is one piece, which the merges alone take apart
-        self.whole = [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letters)] == [letters]
-        # further Latin letters as the merges see them, if lower case is all that the tokenizer changes
-        self.seen = {}
-        for letter in map(chr, range(0xDF, 0x250)):
-            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)
-            if letter.isalpha() and letter.islower() and len(parts) == 1 and self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str(letter) == letter:
-                self.seen[ord(letter)] = parts[0][0]
+        settings = json.loads(self.tokenizer.to_str())
+        end = settings["model"].get("end_of_word_suffix")
+        if not end or self._encode("a ." * 2) != (self._encode("a") + self._encode(".")) * 2:
+            raise ValueError("packing needs a tokenizer that drops white space and marks the ends of words")
+
+        # letters and signs that the tokenizer only lowers, whatever stands beside them; the lower case of sigma depends on that
+        lowered = [x for x in map(chr, chain(*SIMPLE)) if len(x.lower()) == 1 and x != "Σ" and not unicodedata.combining(x)
+                   and self.tokenizer.normalizer.normalize_str(x) == x.lower()]
+        self.simple = re.compile("[" + re.escape("".join(lowered)) + "]+")
+        self.parts = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\n")
+
+        byte_of = _byte_letters()
+        raw = lambda token: bytes(map(byte_of.get, token.removesuffix(end))) + b" " * token.endswith(end)
+        single = [bytes([b]) for b in range(256)]
+        ranks = dict.fromkeys(single + [b + b" " for b in single] + [raw(a + b) for a, b in settings["model"]["merges"]])
+        ranks = {token: i for i, token in enumerate(ranks)}
+        self.ids = np.zeros(len(ranks), "<u4")
+        for token, i in settings["model"]["vocab"].items():
+            self.ids[ranks[raw(token)]] = i
+        self.merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.between = ranks[b"\n "]
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:  # keep the last words and drop those before them
-            self.before = dict(self)
-            self.clear()
-        found = self.before.get(word)
-        if found is None:
-            if len(word) > 1 and word[-1] in self.marks and word[-2].isalpha():
-                found = self[word[:-1]] + self[word[-1]]
-            elif self.folds and word.isascii() and word != word.lower():
-                found = self[word.lower()]
-            elif self.whole and word.isascii() and word.isalpha() and word.islower():
-                found = np.array([x.id for x in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-            elif self.whole and word.isalpha() and word.islower() and all(x.isascii() or ord(x) in self.seen for x in word):
-                found = np.array([x.id for x in self.tokenizer.model.tokenize(word.translate(self.seen))], "<u4").tobytes()
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) >= REMEMBERED:  # keep the last words and drop those before them
+            self.before, self.known = self.known, {}
+        again = words & self.before.keys()
+        self.known.update((w, self.before[w]) for w in again)
+        simple = []
+        for word in words - again:
+            if self.simple.fullmatch(word):
+                simple.append(word)
             else:
-                found = self._encode(word)
-        self[word] = found
-        return found
-
-    def ids(self, text: str | None) -> np.ndarray:
-        """Return the text's ids and the one that ends a document."""
-        text = text or ""
-        if any(x in text for x in SEPARATORS) or self.added.search(text):  # its words alone may give other ids
-            found = self._encode(text)
-        else:
-            found = b"".join(map(self.__getitem__, text.split()))
-        return np.frombuffer(found + END_OF_DOCUMENT.to_bytes(4, "little"), "<u4")
+                self.known[word] = self._encode(word)
+        if simple:
+            parts = self.parts.findall("\n".join(simple).lower())
+            found = self.merges.encode_to_numpy(" ".join(parts) + " ", disallowed_special=())
+            ends = np.append(np.flatnonzero(found == self.between), len(found)).tolist()
+            raw, start = self.ids[found].tobytes(), 0
+            for word, end in zip(simple, ends, strict=True):
+                self.known[word] = raw[4 * start:4 * end]
+                start = end + 1
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Return each text's ids and the one that ends a document."""
+        # the words alone of a text with separators or special tokens may give other ids
+        whole = {i: x for i, x in enumerate(texts) if x and (any(c in x for c in SEPARATORS) or self.added.search(x))}
+        words = pc.utf8_split_whitespace(pa.array(["" if i in whole else x or "" for i, x in enumerate(texts)], pa.string()))
+        flat = words.flatten().dictionary_encode()
+        distinct, word = flat.dictionary.to_numpy(zero_copy_only=False).tolist(), flat.indices.to_numpy()
+        new = set(distinct).difference(self.known)
+        if new:
+            self._learn(set(distinct) if len(self.known) >= REMEMBERED else new)
+        found = list(map(self.known.__getitem__, distinct))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        ends = np.cumsum(sizes[word])
+        ids = np.frombuffer(b"".join(found), "<u4")[ragged(starts[word], sizes[word])]
+        bounds = np.concatenate(([0], ends))[words.offsets.to_numpy()]
+        last = np.array([END_OF_DOCUMENT], "<u4")
+        return [np.concatenate((np.frombuffer(self._encode(whole[i]), "<u4") if i in whole else ids[start:end], last))
+                for i, (start, end) in enumerate(pairwise(bounds.tolist()))]
+
+
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Return the positions of consecutive runs, each from its start on."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def _byte_letters() -> dict[str, int]:
+    """Return the byte that each letter of a byte-level vocabulary stands for.
+
+    Printable Latin-1 letters stand for themselves, and those from U+0100 on for the other bytes in order.
+    """
+    shown = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD]
+    other = sorted(set(range(256)) - set(shown))
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
 @lru_cache(maxsize=1)
@@ -127,20 +172,28 @@ class Index:
         pairs, times = np.unique(pairs, return_counts=True)
         terms, docs = pairs >> 32, pairs & 0xFFFFFFFF
         self.terms, self.starts, self.spread = np.unique(terms, return_index=True, return_counts=True)
-        self.docs = docs
         weight = _rarity(self.spread, len(ids)) if rarity is None else rarity[self.terms]
-        self.gain = np.repeat(weight, self.spread) * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[docs] / sizes.mean()))
+        gain = np.repeat(weight, self.spread) * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[docs] / sizes.mean()))
         self.size = len(ids)
+        # a term of many documents has a row with a gain for each, which is added up faster than a list
+        often = self.spread * OFTEN > self.size
+        self.row = np.where(often, np.cumsum(often) - 1, -1)
+        listed = np.repeat(self.row, self.spread)
+        self.rows = np.zeros((np.count_nonzero(often), self.size), np.float32)
+        self.rows[listed[listed >= 0], docs[listed >= 0]] = gain[listed >= 0]
+        self.docs, self.gain = docs, gain
 
     def neighbours(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
         """Return the unused documents that share terms with ``ids``, best first."""
-        at = np.searchsorted(self.terms, np.unique(ids))
-        at = at[self.spread[at] > 1]
-        if not len(at):
-            return at
-        n = self.spread[at]
-        lists = np.arange(n.sum()) + np.repeat(self.starts[at] - np.cumsum(n) + n, n)
-        scores = np.bincount(self.docs[lists], self.gain[lists], self.size) * unused
+        asked = np.zeros(max(self.terms[-1], ids.max()) + 1, bool)
+        asked[ids] = True
+        at = np.flatnonzero(asked[self.terms] & (self.spread > 1))
+        rows, at = self.row[at], at[self.row[at] < 0]
+        lists = ragged(self.starts[at], self.spread[at])
+        scores = np.bincount(self.docs[lists], self.gain[lists], self.size).astype(float)
+        for row in rows[rows >= 0]:
+            scores += self.rows[row]
+        scores *= unused
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
 
@@ -239,7 +292,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     """
     ensure_checkpoint_dir(docs.sparkSession)
     encoded = map_texts(docs.select(docs[doc_id].alias("doc"), docs[text].alias("text")), "text", ["doc"], "ids binary",
-                        lambda texts: [[_stored(_word_tokens(tokenizer).ids(x)) for x in texts]]).checkpoint()
+                        lambda texts: [list(map(_stored, _word_tokens(tokenizer).encode(texts)))]).checkpoint()
     rarity = corpus_rarity(encoded)
     made = T.StructType.fromDDL(PIECES)
     result = T.StructType([docs.schema[doc_id]] + made.fields)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -41,7 +42,14 @@ def test_word_tokens_equal_the_tokenizer(tokenizer_dir):
     encode, tokens = Tokenizer.from_file(path), packing.WordTokens(path)
     # made up for the test: separators and the tokenizer's own marks within text
     for text in ("a\x1cb", "a \x1f b\x85c\u2003d", "One<|endoftext|>two", "End. <|endoftext|>", "<|ENDOFTEXT|> It's", "Plain text, it's."):
-        assert tokens.ids(text).tolist() == encode.encode(text, add_special_tokens=False).ids + [2]
+        assert tokens.encode([text])[0].tolist() == encode.encode(text, add_special_tokens=False).ids + [2]
+
+    # made up for the test: letters of several scripts, signs and digits in any order
+    letters = [chr(c) for c in (*range(0x21, 0x250), *range(0x370, 0x530), 0x300, 0x345, 0x4E1C, 0x1F642)] + list(" \t\n''sStTlLrRdD019") * 20
+    drawn = random.Random(5)
+    texts = ["".join(drawn.choices(letters, k=drawn.randrange(40))) for _ in range(3000)] + [None, ""]
+    for text, ids in zip(texts, tokens.encode(texts), strict=True):
+        assert ids.tolist() == encode.encode(text or "", add_special_tokens=False).ids + [2]
 
 
 def test_packing_places_like_documents_together():
