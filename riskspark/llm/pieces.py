@@ -46,7 +46,8 @@ class Vocabulary:
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.control = {i for i in ids if model.is_control(i) or model.is_unknown(i)}
-        self.longest = max(map(len, self.ids))
+        self.begins = {x[:n] for x in self.ids for n in range(1, len(x) + 1)}
+        self.steps: dict[str, tuple[str, list[tuple[str, int]]]] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
@@ -74,21 +75,42 @@ class Vocabulary:
             found = self.fits[key] = self.merge(left + right) == [left, right]
         return found
 
+    def _step(self, seen: str) -> tuple[str, list[tuple[str, int]]]:
+        """Return the longest end of ``seen`` that begins a piece, and the pieces that it ends with, longest first."""
+        if len(self.steps) >= REMEMBERED:
+            self.steps.clear()
+        ends = [seen[i:] for i in range(len(seen))]
+        tail = next((x for x in ends if x in self.begins), "")
+        found = self.steps[seen] = tail, [(x, len(x)) for x in ends if x in self.ids or len(x) == 1]
+        return found
+
     def segment(self, words: list[str]) -> dict[str, list[int]]:
         """Return the ids of each of the sorted distinct ``words``."""
         found, before = {}, ""
         last: list[str] = [""]  # the last piece of each prefix of the word
+        tails: list[str] = [""]  # the longest end of each prefix that begins a piece
+        fits = self.fits
         for word in words:
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
             del last[shared + 1:]
+            del tails[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and (start == 0 or self._fit(last[start], piece)):
-                        last.append(piece)
+                seen = tails[-1] + word[end - 1]
+                step = self.steps.get(seen)
+                if step is None:
+                    step = self._step(seen)
+                tail, candidates = step
+                tails.append(tail)
+                for piece, size in candidates:
+                    before_it = last[end - size]
+                    if not before_it:
+                        break
+                    fit = fits.get((before_it, piece))
+                    if fit or fit is None and self._fit(before_it, piece):
                         break
+                last.append(piece)
             ids, end = [], len(word)
             while end:
                 piece = last[end]
