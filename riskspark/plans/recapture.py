@@ -15,7 +15,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import diagnoses as dx
 from ..operators import recapture as rc
+from ..operators.members import at_last_cutoff
 from ..session import ensure_checkpoint_dir
 from ..sources.readers import Inputs
 from .output import materialize
@@ -62,8 +64,8 @@ class Recapture:
 
     @cached_property
     def coded(self) -> DataFrame:
-        return rc.coded_hccs(self.suspecting.coded,
-                             self.scoring.eligible_diagnoses)
+        diagnoses = dx.eligible_diagnoses(self.scoring.line_copies, self.inputs.conditions, distinct=False)
+        return rc.coded_hccs(self.suspecting.coded, diagnoses)
 
     @cached_property
     def suspects(self) -> DataFrame:
@@ -73,7 +75,7 @@ class Recapture:
     def evidence(self) -> DataFrame:
         ev = rc.recapture_evidence(
             self.coded.unionByName(self.suspects), rc.category_facts(self.catalog, self.chronic),
-            rc.member_year_facts(self.scoring.demographic, self.beneficiaries), self.inputs.medical_claim)
+            rc.member_year_facts(at_last_cutoff(self.scoring.demographic), self.beneficiaries), self.inputs.medical_claim)
         return self._cut(ev)
 
     @cached_property

@@ -11,6 +11,7 @@ from riskspark.operators import quality as qa
 from riskspark.operators import recapture as rc
 from riskspark.operators import scores as sc
 from riskspark.operators import suspecting as su
+from riskspark.plans import scoring
 from riskspark.sources.value_sets import adjustment_rates
 
 D = dt.date
@@ -301,3 +302,18 @@ def test_reconcile_labels_both_sides(spark):
     got = sorted((r["person_id"], r["difference"])
                  for r in qa.reconcile(actual, expected, "score").collect())
     assert got == [("b", "score missing"), ("b", "score not expected"), ("c", "score missing")]
+
+
+def test_member_months_count_each_month_once(spark):
+    """Months are put into one number a year before rows move; texts of another form count as they stand."""
+    texts = ["202401", "202401", "202412", "2024-02", "2024-02", "202413", "202501", None]
+    out = mb.member_months_by_year(spark.createDataFrame([("m", None, "s", t) for t in texts], "person_id string, payer string, data_source string, year_month string"))
+    assert {r.year: r.member_months for r in out.collect()} == {2024: 4, 2025: 1, None: 0}
+    assert "partial_bit_or" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_claim_lines_are_dealt_out_before_copies_are_dropped(spark, sf0001):
+    """A task that reads claims keeps none of them in memory."""
+    plan = scoring.eligible_claim_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    _, read = plan.split("Exchange hashpartitioning(person_id", 1)
+    assert "HashAggregate(keys=[claim_id" in plan and "HashAggregate(keys=[claim_id" not in read

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from riskspark.operators import factors as fx
+from riskspark.operators import members as mb
 from riskspark.operators import scores as sc
 from riskspark.plans import scoring
 
@@ -43,3 +45,12 @@ def test_annual_scoring_pushes_the_year_to_the_claim_scan(spark, sf0001):
     plan = s.annual(2026)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(claim_end_date,2025-01-01)" in plan
     assert "LessThanOrEqual(claim_end_date,2025-12-31)" in plan
+
+
+def test_members_are_scored_once_for_each_state(spark, sf0001):
+    """Scoring every cutoff apart gives the same ledger from many times the rows."""
+    s = scoring.scoring(spark, sf0001)
+    by_cutoff = fx.scored_rows(mb.at_each_cutoff(s.demographic), s.year_hccs, s.excludes)
+    slow = fx.risk_factor_ledger(fx.factor_rows(by_cutoff, s.factor_lookup))
+    assert _rows(s.ledger.select(*slow.columns)) == _rows(slow)
+    assert s.scored.count() * 3 < by_cutoff.count()
