@@ -87,7 +87,7 @@ def score_reconciliation(computed: DataFrame, official: DataFrame, tolerance: st
         .otherwise(F.col("computed") != F.col("official"))
     difference = (F.when(F.col("theirs") & F.col("official").isNull(), None).when(F.col("theirs").isNull(), "only computed")
                   .when(F.col("ours").isNull(), "only official").when(apart, "differs"))
-    found = rows.withColumn("difference", difference).where("difference is not null").drop("ours", "theirs")
+    found = rows.withColumn("difference", difference).where("difference is not null").drop("ours", "theirs").persist()  # read twice below
     absent = found.where("subject = 'member'").select(*MEMBER).alias("a")
     theirs = found.where("subject <> 'member'").alias("f").join(absent, [F.col(f"f.{c}").eqNullSafe(F.col(f"a.{c}")) for c in MEMBER], "left_anti")
     return found.where("subject = 'member'").unionByName(theirs)

@@ -75,7 +75,8 @@ def score_reconciliation(spark: SparkSession, root: str, payment_year: int = DEF
     """
     s = scoring(spark, root)
     demo = s.latest_demographic(payment_year).where(F.col("model_version") == model_version)
-    scored = fx.scored_rows(demo, s.year_hccs_for(payment_year), s.excludes)
+    # a row a member, read for its scores, categories and pairs
+    scored = fx.scored_rows(demo, s.year_hccs_for(payment_year), s.excludes).persist()
     factors = fx.factor_rows(scored, s.factor_lookup)
     total = (factors.join(F.broadcast(s.rates), ["model_version", "payment_year"])  # a row a version and year
              .groupBy(*MEMBER, "risk_model_code", "normalization_factor").agg(F.sum("coefficient").alias("raw")))
