@@ -315,5 +315,6 @@ def test_member_months_count_each_month_once(spark):
 def test_claim_lines_are_dealt_out_before_copies_are_dropped(spark, sf0001):
     """A task that reads claims keeps none of them in memory."""
     plan = scoring.eligible_claim_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    _, read = plan.split("Exchange hashpartitioning(person_id", 1)
-    assert "HashAggregate(keys=[claim_id" in plan and "HashAggregate(keys=[claim_id" not in read
+    dealt, read = plan.split("Exchange hashpartitioning(person_id", 1)
+    drops_copies = lambda steps: any("HashAggregate" in x and "claim_line_number" in x for x in steps.splitlines())
+    assert drops_copies(dealt) and not drops_copies(read)
