@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["patient", "eligibility", "member_month", "medical_claim", "conditions", "lab_result",
           "observation", "pharmacy_claim", "icd_hcc_map", "hcc_coefficients", "hcc_catalog",
-          "code_lists"]
+          "code_lists", "medication"]
 
 
 def _norm(v):
