@@ -54,3 +54,11 @@ def test_members_are_scored_once_for_each_state(spark, sf0001):
     slow = fx.risk_factor_ledger(fx.factor_rows(by_cutoff, s.factor_lookup))
     assert _rows(s.ledger.select(*slow.columns)) == _rows(slow)
     assert s.scored.count() * 3 < by_cutoff.count()
+
+
+def test_states_stay_small(spark, sf0001):
+    """Their cutoffs are plain dates, and only states with several categories carry the exclusion map."""
+    s = scoring.scoring(spark, sf0001)
+    assert s.segments.schema["cutoffs"].dataType.simpleString() == "array<date>"
+    plan = s.scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "size(hcc_firsts" in plan
