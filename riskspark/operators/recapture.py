@@ -80,10 +80,12 @@ def eligible_beneficiaries(segments: DataFrame) -> DataFrame:
             .distinct())
 
 
-def coded_hccs(cwh: DataFrame, eligible_diagnoses: DataFrame) -> DataFrame:
-    """Billed HCCs as evidence, flagged when the claim is eligible for risk adjustment."""
-    claims = eligible_diagnoses.select(*MEMBER, "claim_id").distinct() \
-        .withColumn("_eligible", F.lit(1))
+def coded_hccs(cwh: DataFrame, eligible_claims: DataFrame) -> DataFrame:
+    """Billed HCCs as evidence, flagged when the claim is eligible for risk adjustment.
+
+    ``eligible_claims`` has each such claim once.
+    """
+    claims = eligible_claims.withColumn("_eligible", F.lit(1))
     billed = cwh.where(F.col("condition_type").isin("billing_diagnosis", "discharge_diagnosis"))
     j = billed.join(claims, [*MEMBER, "claim_id"], "left")
     return j.select(*MEMBER, "claim_id", "recorded_date", "model_version", "hcc_code",
@@ -133,17 +135,17 @@ def recapture_evidence(evidence: DataFrame, categories: DataFrame, member_years:
     """
     year = F.year("recorded_date").cast("int")
     rows = evidence.where(F.col("hcc_code").isNotNull()).withColumn("collection_year", year).where((F.col("model_version") != V24) | (year < 2025) | year.isNull())
-    providers = medical_claim.groupBy(*MEMBER, "claim_id").agg(F.collect_set(F.struct("rendering_npi")).alias("providers"))  # also of lines without one
+    providers = medical_claim.select(*MEMBER, "claim_id", "rendering_npi").repartition(*MEMBER, "claim_id").distinct()  # also of lines without one
     rows = (rows.join(categories, ["model_version", "hcc_code"], "left").join(member_years, [*MEMBER, "collection_year"], "left")
             .join(providers, [*MEMBER, "claim_id"], "left"))
     ungrouped = F.array(F.struct(F.lit(NO_HIERARCHY).alias("hcc_hierarchy_group"), F.lit(1).alias("hcc_hierarchy_group_rank")))
     groups = F.when(F.size("groups") > 0, F.col("groups")).otherwise(ungrouped)
-    rows = rows.withColumn("group", F.explode(groups)).withColumn("provider", F.explode_outer("providers"))
+    rows = rows.withColumn("group", F.explode(groups))
     counts = F.coalesce((F.col("hcc_chronic_flag") == 1) & (F.col("eligible_claim_flag") == 1), F.lit(False))
     return rows.select(
         *MEMBER, "collection_year", "recorded_date", "model_version", "claim_id", "hcc_code", "hcc_description", "hcc_chronic_flag", "group.*",
         F.try_element_at("codes", F.col("model_version")).alias("risk_model_code"), F.coalesce("eligible", F.lit(0)).alias("eligible_bene_flag"),
-        "eligible_claim_flag", "provider.rendering_npi", "suspect_hcc_flag", "reason", counts.cast("int").alias("recapturable_flag"), "hcc_type", "hcc_source")
+        "eligible_claim_flag", "rendering_npi", "suspect_hcc_flag", "reason", counts.cast("int").alias("recapturable_flag"), "hcc_type", "hcc_source")
 
 
 def recapturable_hccs(evidence: DataFrame) -> DataFrame:

@@ -64,19 +64,22 @@ class Recapture:
 
     @cached_property
     def coded(self) -> DataFrame:
-        diagnoses = dx.eligible_diagnoses(self.scoring.line_copies, self.inputs.conditions, distinct=False)
-        return rc.coded_hccs(self.suspecting.coded, diagnoses)
+        return rc.coded_hccs(self.suspecting.coded, dx.eligible_claims(self.scoring.line_copies, self.inputs.conditions))
 
     @cached_property
     def suspects(self) -> DataFrame:
         return rc.suspect_hcc_evidence(self.suspecting.list_all, self.external_suspects)
 
+    @cached_property
+    def member_years(self) -> DataFrame:
+        """What evidence asks of its member; segments are kept, as codes, eligibility and later the gaps all read them."""
+        self.scoring.segments.persist()
+        return rc.member_year_facts(at_last_cutoff(self.scoring.demographic), self.beneficiaries)
+
     @cached_property
     def evidence(self) -> DataFrame:
-        ev = rc.recapture_evidence(
-            self.coded.unionByName(self.suspects), rc.category_facts(self.catalog, self.chronic),
-            rc.member_year_facts(at_last_cutoff(self.scoring.demographic), self.beneficiaries), self.inputs.medical_claim)
-        return self._cut(ev)
+        return self._cut(rc.recapture_evidence(self.coded.unionByName(self.suspects), rc.category_facts(self.catalog, self.chronic),
+                                               self.member_years, self.inputs.medical_claim))
 
     @cached_property
     def recapturable(self) -> DataFrame:

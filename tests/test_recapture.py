@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from riskspark.operators import diagnoses as dx
 from riskspark.operators import recapture as rc
 
 DAY = dt.date
@@ -110,3 +111,15 @@ def test_a_category_keeps_one_gap(spark):
     assert resolved.count() == 5
     assert sorted(r.hcc_code for r in rc.gap_status(resolved).collect()) == ["1", "263", "264", "37"]
     assert rc.resolve_gaps(gaps, eligible.where("collection_year = 2023")).count() == 0
+
+
+def test_claims_count_with_an_eligible_line_and_a_diagnosis(spark):
+    """Lines and diagnoses of a claim are not paired, as only their claims are asked for."""
+    claims = [("a", "p", "both"), ("a", "p", "both"), ("a", "p", "line only"), (None, "p", "no person"), ("a", None, "no payer"), ("b", "p", "other member")]
+    lines = spark.createDataFrame(claims, "person_id string, payer string, claim_id string").selectExpr("*", "'s' AS data_source")
+    codes = [("a", "p", "both", "icd-10-cm", "E119"), ("a", "p", "both", "icd-10-cm", "I10"), ("a", "p", "line only", "ICD-10-CM", "E119"), (None, "p", "no person", "icd-10-cm", "E119"),
+             ("a", None, "no payer", "icd-10-cm", "E119"), ("a", "p", "other member", "icd-10-cm", "E119"), ("a", "p", "diagnosis only", "icd-10-cm", "E119")]
+    conditions = spark.createDataFrame(codes, "person_id string, payer string, claim_id string, code_system string, normalized_code string").selectExpr("*", "'s' AS data_source")
+    found = dx.eligible_claims(lines, conditions)
+    assert [tuple(r) for r in found.collect()] == [("a", "p", "s", "both")]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
