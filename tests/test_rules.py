@@ -318,3 +318,10 @@ def test_claim_lines_are_dealt_out_before_copies_are_dropped(spark, sf0001):
     dealt, read = plan.split("Exchange hashpartitioning(person_id", 1)
     drops_copies = lambda steps: any("HashAggregate" in x and "claim_line_number" in x for x in steps.splitlines())
     assert drops_copies(dealt) and not drops_copies(read)
+
+
+def test_member_years_move_enrollment_once(spark, sf0001):
+    """Spans are dealt out by person before each becomes several years; the years then lie where they are needed."""
+    years = scoring.scoring(spark, sf0001).member_years
+    plan = years._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
