@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
+from riskspark.operators import diagnoses as dx
 from riskspark.plans import scoring
 
+CLAIM = "person_id string, payer string, data_source string, claim_id string"
+DAY = dt.date(2025, 3, 1)
+
 
 def _plan(df, mode: str = "formatted") -> str:
     text = io.StringIO()
@@ -34,3 +39,13 @@ def test_java_compiles_the_steps_of_scoring(spark, sf0001):
         text = _plan(scoring.patient_risk_scores_by_factor_type(spark, sf0001), "codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text)]
     assert sizes and max(sizes) < 8000
+
+
+def test_only_diagnoses_of_hccs_are_matched_with_claims(spark):
+    lines = spark.createDataFrame([("p", "a", "s", "c", DAY, 2025)], f"{CLAIM}, service_date date, collection_year int")
+    codes = spark.createDataFrame([("p", "a", "s", "c", "icd-10-cm", code) for code in ("E11", "Z00")],
+                                  f"{CLAIM}, code_system string, normalized_code string")
+    hccs = spark.createDataFrame([(2026, "E11", "HCC-V28", "37")], "payment_year int, diagnosis_code string, model_version string, hcc_code string")
+    out = dx.hcc_first_dates(lines, codes, hccs)
+    assert "LeftSemi" in _plan(out)
+    assert [(r.hcc_code, r.first_date) for r in out.collect()] == [("37", DAY)]
