@@ -49,3 +49,14 @@ def test_only_diagnoses_of_hccs_are_matched_with_claims(spark):
     out = dx.hcc_first_dates(lines, codes, hccs)
     assert "LeftSemi" in _plan(out)
     assert [(r.hcc_code, r.first_date) for r in out.collect()] == [("37", DAY)]
+
+
+def test_pairs_of_lines_and_diagnoses_are_not_gathered(spark):
+    line = ("p", "a", "s", "c")
+    lines = spark.createDataFrame([(*line, n, DAY, 2025) for n in ("1", "1", "2")] + [("p", None, "s", "d", "1", DAY, 2025)],
+                                  f"{CLAIM}, claim_line_number string, service_date date, collection_year int")
+    codes = spark.createDataFrame([(*line, "icd-10-cm", code) for code in ("E11", "E11", "Z00")] + [("p", None, "s", "d", "icd-10-cm", "E11")],
+                                  f"{CLAIM}, code_system string, normalized_code string")
+    out = dx.eligible_diagnoses(lines, codes)
+    assert "Join" not in _plan(out)
+    assert sorted((r.claim_line_number, r.diagnosis_code) for r in out.collect()) == [("1", "E11"), ("1", "Z00"), ("2", "E11"), ("2", "Z00")]
