@@ -8,6 +8,7 @@ import io
 import re
 
 from riskspark.operators import diagnoses as dx
+from riskspark.operators import quality as qa
 from riskspark.plans import scoring
 
 CLAIM = "person_id string, payer string, data_source string, claim_id string"
@@ -60,3 +61,11 @@ def test_pairs_of_lines_and_diagnoses_are_not_gathered(spark):
     out = dx.eligible_diagnoses(lines, codes)
     assert "Join" not in _plan(out)
     assert sorted((r.claim_line_number, r.diagnosis_code) for r in out.collect()) == [("1", "E11"), ("1", "Z00"), ("2", "E11"), ("2", "Z00")]
+
+
+def test_rows_are_not_moved_to_find_repeated_keys(spark):
+    rows = spark.createDataFrame([(1, None, "x"), (1, None, "y"), (2, "b", "x"), (None, "b", "x")], "k int, l string, v string")
+    with _settings(spark, autoBroadcastJoinThreshold="-1"):
+        out = qa.duplicate_keys(rows, "t", ["k", "l"])
+        assert "SortMergeJoin" not in _plan(out)
+        assert [(r.key_value, r.copies, r.distinct_rows) for r in out.collect()] == [("1|", 2, 2)]
