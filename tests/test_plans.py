@@ -69,3 +69,12 @@ def test_rows_are_not_moved_to_find_repeated_keys(spark):
         out = qa.duplicate_keys(rows, "t", ["k", "l"])
         assert "SortMergeJoin" not in _plan(out)
         assert [(r.key_value, r.copies, r.distinct_rows) for r in out.collect()] == [("1|", 2, 2)]
+
+
+def test_too_many_repeated_keys_are_not_sent_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(qa, "BROADCAST_KEYS", 0)
+    rows = spark.createDataFrame([(1, "x"), (1, "y"), (1, "y"), (2, "x")], "k int, v string")
+    with _settings(spark, autoBroadcastJoinThreshold="-1"):
+        out = qa.duplicate_keys(rows, "t", ["k"])
+        assert "SortMergeJoin" in _plan(out)
+        assert [(r.key_value, r.copies, r.distinct_rows) for r in out.collect()] == [("1", 3, 2)]
